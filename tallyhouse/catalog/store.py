@@ -70,7 +70,7 @@ class StagedVersion:
     version: int
     path: str
     schema: StructType
-    row_count: int
+    row_count: int | None
 
 
 class SummaryStore:
@@ -182,29 +182,38 @@ class SummaryStore:
         return stats["rows"]
 
     def stage(self, table: str, df: DataFrame, spec: TableSpec | None = None, append: bool = False,
-              check_key: bool = True) -> StagedVersion:
+              check_key: bool = True, unique_by_construction: bool = False) -> StagedVersion:
         """Write ``df`` as the next version of ``table`` and check it; nothing is published yet.
 
         With ``append`` the new version is the current one plus a new folder
         holding ``df``: only the new rows are written. Writing first and
         checking the written files means the input lineage is computed once;
-        the check reads back only the key columns.
+        the check reads back only the key columns. ``unique_by_construction``
+        (the rows come from a ``groupBy`` on the key) skips that read-back:
+        a null key then fails the write itself, so nothing is published.
         """
         if spec is not None:
             df = conform(df, spec)
+        inline = bool(unique_by_construction and spec is not None and spec.key and check_key)
+        if inline and not spec.null_key:
+            df = df.select(*[
+                F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{table}: null key {c}"))).otherwise(F.col(c)).alias(c)
+                if c in spec.key else F.col(c) for c in df.columns])
         last = self._latest(table)
         version = (last["version"] + 1) if last is not None else 1
         folder = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
         written = self.spark.read.schema(df.schema).parquet(folder)
         previous = json.loads(last["path"]) if (append and last is not None and last["action"] != "drop") else []
-        key = list(spec.key) if (spec is not None and check_key) else []
-        if key:
+        key = list(spec.key) if (spec is not None and check_key and not inline) else []
+        if inline:
+            row_count = None
+        elif key:
             existing = self.spark.read.schema(df.schema).parquet(*previous) if previous else None
             row_count = self._check_key(table, written, key, existing, null_key=spec.null_key)
         else:
             row_count = written.count()
-        if previous:
+        if previous and row_count is not None:
             row_count += last["row_count"] or 0
         return StagedVersion(table, version, json.dumps([*previous, folder]), df.schema, row_count)
 
@@ -214,8 +223,10 @@ class SummaryStore:
                          staged.path, staged.schema, staged.row_count)
 
     def publish(self, table: str, df: DataFrame, spec: TableSpec | None = None, batch_id: str | None = None,
-                action: str = "publish", append: bool = False, check_key: bool = True) -> StagedVersion:
-        staged = self.stage(table, df, spec, append=append, check_key=check_key)
+                action: str = "publish", append: bool = False, check_key: bool = True,
+                unique_by_construction: bool = False) -> StagedVersion:
+        staged = self.stage(table, df, spec, append=append, check_key=check_key,
+                            unique_by_construction=unique_by_construction)
         self.commit(staged, batch_id, action)
         return staged
 
@@ -265,7 +276,8 @@ class SummaryStore:
             return False
         target = self.read_or_empty(spec)
         merged = merge_additive(target, conform(delta, spec), list(spec.key), spec.measures, strict=strict)
-        self.publish(spec.name, merged, spec, batch_id)
+        # The merge is a groupBy on the key, so keys are unique; only a null key can break the rule.
+        self.publish(spec.name, merged, spec, batch_id, unique_by_construction=True)
         return True
 
     def drop(self, table: str, if_exists: bool = False) -> bool:

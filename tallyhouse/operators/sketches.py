@@ -61,15 +61,15 @@ def count_min(df: DataFrame, column: str, eps: float = 1e-4, delta: float = 1e-4
 
 def _misra_gries(capacity: int):
     def summarize_partition(batches):
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         for pdf in batches:
-            for value, n in pdf[_TOKEN].value_counts(sort=False).items():
-                counters[value] = counters.get(value, 0) + int(n)
+            counters = counters.add(pdf[_TOKEN].value_counts(sort=False), fill_value=0).astype("int64")
             if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {v: n - cut for v, n in counters.items() if n > cut}
-        yield pd.DataFrame({_TOKEN: list(counters.keys()), "n": list(counters.values())},
-                           columns=[_TOKEN, "n"]).astype({"n": "int64"})
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        # Explicit dtypes: an empty summary must still be a string and an int64 column.
+        yield pd.DataFrame({_TOKEN: pd.Series(counters.index.astype(object), dtype=object),
+                            "n": pd.Series(counters.to_numpy(), dtype="int64")})
     return summarize_partition
 
 

@@ -38,3 +38,9 @@ def test_top_frequent(spark):
     exact = df.groupBy("k").agg(F.count(F.lit(1)).alias("c")).orderBy(F.desc("c")).limit(2).collect()
     assert [c for _, c in got] == [r["c"] for r in exact]
     assert got[0][0] == 1
+
+
+def test_summary_of_a_partition_can_be_empty(spark):
+    # Many distinct values and a tiny capacity: Misra-Gries cuts every counter in some partitions.
+    df = spark.createDataFrame([(i,) for i in range(5000)], "k bigint").repartition(4)
+    assert frequent_values(df, "k", 0.5, capacity=2).count() == 0

@@ -106,3 +106,12 @@ def test_log_entries_are_dated(spark, store):
     store.create(SPEC)
     committed = store.history("totals").collect()[0]["committed_at"]
     assert abs(committed - dt.datetime.now()) < dt.timedelta(days=1)
+
+
+def test_add_with_null_key_fails_and_keeps_old_version(spark, store):
+    store.add(SPEC, spark.createDataFrame([(1, 1)], "k bigint, n bigint"), "a")
+    with pytest.raises(Exception):
+        store.add(SPEC, spark.createDataFrame([(None, 1)], "k bigint, n bigint"), "b")
+    assert rows(store) == [(1, 1)]
+    assert store.add(SPEC, spark.createDataFrame([(2, 1)], "k bigint, n bigint"), "b")
+    assert rows(store) == [(1, 1), (2, 1)]
