@@ -9,6 +9,7 @@ from tallyhouse.operators.checks import (
     orphans,
     rows_with_key_violations,
 )
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import merge_additive
 from tallyhouse.operators.rank import most_frequent, top_k, top_k_per_group
 from tallyhouse.operators.replay import (
@@ -30,6 +31,7 @@ __all__ = [
     "fold_runs",
     "key_violations",
     "key_violations_with_copies",
+    "lookup",
     "merge_additive",
     "missed_by_runs",
     "most_frequent",

@@ -36,15 +36,22 @@ def key_violations_with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``n_distinct_rows == 1`` means the key was loaded as exact copies of one
     row; more means genuinely conflicting rows. Rows are compared on all
-    columns with nulls equal, via a first ``groupBy`` on every column (which
-    also folds the copies before the second shuffle).
+    columns with nulls equal. Only the key columns are shuffled to find the
+    bad keys; whole rows are compared for those keys alone, which are few.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(*keys).agg(
+    bad = key_violations(df, keys)
+    suspects = rows_with_keys(df, bad, keys)
+    per_row = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(*keys).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
     )
-    return per_key.where((F.col("n_rows") > 1) | _any_null(keys))
+
+
+def rows_with_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key (nulls equal) is among ``key_rows``; a semi-join, each row once."""
+    ks = key_rows.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    return df.join(ks, [df[k].eqNullSafe(ks[f"_k{i}"]) for i, k in enumerate(keys)], "left_semi")
 
 
 def rows_with_key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "n_rows") -> DataFrame:
@@ -87,7 +94,14 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str | Sequence[str],
     return child.join(bad, [child[c] == bad[f"_ok{i}"] for i, c in enumerate(ck)], "left_semi")
 
 
-def exact_copies(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Distinct rows that occur two or more times (all columns compared, nulls equal)."""
+def exact_copies(df: DataFrame, count_name: str = "copies", narrow_by: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows that occur two or more times (all columns compared, nulls equal).
+
+    Copies agree on every column, so they also share the ``narrow_by``
+    columns: when given, only rows whose ``narrow_by`` value repeats are
+    compared whole, and the first shuffle carries just those columns.
+    """
+    if narrow_by:
+        df = rows_with_keys(df, key_violations(df, list(narrow_by)).where(F.col("n_rows") > 1), list(narrow_by))
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
     return counted.where(F.col(count_name) > 1)

@@ -108,11 +108,31 @@ def late_missed(orders: DataFrame, window: str = "closed") -> DataFrame:
 
 def repeated_rows(orders: DataFrame) -> DataFrame:
     """Order rows loaded more than once as exact copies, with the number of copies."""
-    return exact_copies(orders.select("order_id", "order_date", "total_amount", "channel", "loaded_at"))
+    return exact_copies(orders.select("order_id", "order_date", "total_amount", "channel", "loaded_at"),
+                        narrow_by=["order_id"])
+
+
+def channel_totals(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per sales channel, with spellings folded.
+
+    The feed writes one channel several ways ("web", "Web ", ...); they are
+    folded by trimming and lower-casing, and ``n_spellings`` tells how many raw
+    spellings each channel had. A null channel is its own group.
+    """
+    folded = orders.select(F.lower(F.trim(F.col("channel"))).alias("channel_key"), "channel", "total_amount")
+    return summarize(folded, ["channel_key"], {
+        "total_orders": F.count(F.lit(1)),
+        "total_revenue": F.sum("total_amount").cast(MONEY),
+        "n_spellings": F.countDistinct("channel"),
+    }).withColumnRenamed("channel_key", "channel")
 
 
 # -- jobs over a folder of source tables ------------------------------------
 
+def channel_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return channel_totals(_orders(spark, source_dir))
+
+
 def window_delta_job(spark: SparkSession, source_dir: str, ds=LAST_RUN) -> DataFrame:
     """One run's per-date aggregate over the closed two-day window."""
     return window_delta(_orders(spark, source_dir), ds)
@@ -222,3 +242,9 @@ REPEATED_ROWS_SQL = """
 SELECT order_id, order_date, total_amount, channel, loaded_at, COUNT(*)::BIGINT AS copies
 FROM shop_orders GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+CHANNEL_TOTALS_SQL = """
+SELECT lower(trim(channel)) AS channel, COUNT(*)::BIGINT AS total_orders,
+       CAST(SUM(total_amount) AS DECIMAL(18,2)) AS total_revenue, COUNT(DISTINCT channel)::BIGINT AS n_spellings
+FROM shop_orders GROUP BY lower(trim(channel))
+"""

@@ -35,6 +35,8 @@ from tallyhouse.operators import (
     summarize,
     top_k,
 )
+from tallyhouse.operators.checks import rows_with_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import RUN
 from tallyhouse.operators.sketches import count_min
 from tallyhouse.plans.orders import FIRST_RUN, LAST_RUN, SPAN_END, SPAN_START
@@ -68,11 +70,8 @@ def through_regions(per_rep: DataFrame, reps: DataFrame, regions: DataFrame) ->
     Inner joins: reps without a region row drop out, and a region id listed
     twice yields two rows per rep.
     """
-    rep_regions = reps.select(F.col("id").alias("_rep"), "region_id")
-    region_rows = regions.select(F.col("id").alias("_region"), F.col("name").alias("country"))
-    return (per_rep.join(rep_regions, per_rep["sales_rep_id"] == rep_regions["_rep"], "inner")
-            .join(region_rows, F.col("region_id") == region_rows["_region"], "inner")
-            .drop("_rep", "_region"))
+    with_region = lookup(per_rep, reps, "sales_rep_id", "id", {"region_id": "region_id"})
+    return lookup(with_region, regions, "region_id", "id", {"country": "name"})
 
 
 def _per_rep_region(per_rep: DataFrame, reps: DataFrame, regions: DataFrame, extra_keys=()) -> DataFrame:
@@ -110,6 +109,23 @@ def rep_region_totals(transactions: DataFrame, reps: DataFrame, regions: DataFra
     return _per_rep_region(per_rep, reps, regions)
 
 
+def without_copies(transactions: DataFrame) -> DataFrame:
+    """Transactions with rows loaded more than once kept once (all columns compared).
+
+    Only rows whose id repeats are compared whole; the rest pass through
+    untouched, so the full-row shuffle is limited to the repeated ids.
+    """
+    repeated = key_violations(transactions, ["id"])
+    single = transactions.join(repeated.select(F.col("id").alias("_id")),
+                               transactions["id"].eqNullSafe(F.col("_id")), "left_anti")
+    return single.unionByName(rows_with_keys(transactions, repeated, ["id"]).distinct())
+
+
+def deduplicated_totals(transactions: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
+    """Count and amount per (rep, region) over all history, each repeated load counted once."""
+    return rep_region_totals(without_copies(transactions), reps, regions)
+
+
 def region_totals(transactions: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
     """All-time sales per region row (region_id, name as stored)."""
     per_rep = summarize(transactions.where(F.col("sales_rep_id").isNotNull()), ["sales_rep_id"], {
@@ -165,11 +181,9 @@ def rep_report(transactions: DataFrame, reps: DataFrame, regions: DataFrame) ->
         "total_sales": F.sum("amount").cast(MONEY),
         "no_transactions": F.count("amount"),
     })
-    named = reps.select(F.col("id").alias("_rep"), "name", "region_id")
-    region_rows = regions.select(F.col("id").alias("_region"), F.col("name").alias("country"))
-    return (totals.join(named, totals["sales_rep_id"] == named["_rep"], "inner")
-            .join(region_rows, F.col("region_id") == region_rows["_region"], "inner")
-            .select("sales_rep_id", "name", "country", "total_sales", "no_transactions"))
+    named = lookup(totals, reps, "sales_rep_id", "id", {"name": "name", "region_id": "region_id"})
+    return lookup(named, regions, "region_id", "id", {"country": "name"}).select(
+        "sales_rep_id", "name", "country", "total_sales", "no_transactions")
 
 
 def publish_rep_report(store: SummaryStore, transactions: DataFrame, reps: DataFrame, regions: DataFrame,
@@ -251,6 +265,10 @@ def rep_region_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep_region_totals(*_tables(spark, source_dir))
 
 
+def deduplicated_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deduplicated_totals(*_tables(spark, source_dir))
+
+
 def region_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return region_totals(*_tables(spark, source_dir))
 
@@ -416,3 +434,11 @@ REGIONS_KEY_VIOLATIONS_SQL = """
 SELECT id, name, COUNT(*) OVER (PARTITION BY id)::BIGINT AS n_rows FROM regions
 QUALIFY COUNT(*) OVER (PARTITION BY id) > 1 OR id IS NULL
 """
+
+DEDUPLICATED_TOTALS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM transactions)
+SELECT t.sales_rep_id, g.id AS region_id, COUNT(*)::BIGINT AS num_transactions,
+       CAST(SUM(t.amount) AS DECIMAL(18,2)) AS total_amount
+FROM once t JOIN sales_reps p ON t.sales_rep_id = p.id JOIN regions g ON p.region_id = g.id
+GROUP BY t.sales_rep_id, g.id
+"""

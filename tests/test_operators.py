@@ -151,3 +151,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = replay(df.coalesce(1), "day", ["k"], m, "2023-05-01", "2023-05-04")
     many = replay(df.repartition(13), "day", ["k"], m, "2023-05-01", "2023-05-04")
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_exact_copies_narrowed_equals_plain(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d"), (3, None),
+                                (3, None)], "id bigint, v string")
+    plain = sorted(exact_copies(df).collect(), key=str)
+    narrowed = sorted(exact_copies(df, narrow_by=["id"]).collect(), key=str)
+    assert plain == narrowed and len(plain) == 3
