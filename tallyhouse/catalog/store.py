@@ -50,6 +50,15 @@ LOG_SCHEMA = StructType([
 ])
 
 
+_PART = "_part"
+
+
+def _partition_of(folder: str) -> str | None:
+    """The partition value a folder holds, for folders written by ``add_to_partitions``."""
+    leaf = folder.rstrip("/").rsplit("/", 1)[-1]
+    return leaf[len(_PART) + 1:] if leaf.startswith(_PART + "=") else None
+
+
 class TableMissing(LookupError):
     pass
 
@@ -280,6 +289,44 @@ class SummaryStore:
         self.publish(spec.name, merged, spec, batch_id, unique_by_construction=True)
         return True
 
+    def add_to_partitions(self, spec: TableSpec, delta: DataFrame, partition_col: str, batch_id: str | None = None,
+                          strict: bool = True) -> bool:
+        """Additive upsert that rewrites only the partitions ``delta`` touches.
+
+        The table is kept as one folder per value of ``partition_col`` (a date,
+        say). A change reads the touched partitions, merges the delta into them,
+        writes them as new folders and publishes a version naming those plus
+        the untouched folders of the previous version -- so a late row changes
+        its own date and nothing else is read or written. Once per
+        ``batch_id``, like :meth:`add`.
+        """
+        if batch_id is not None and self.is_applied(spec.name, batch_id):
+            return False
+        if not self.exists(spec.name):
+            self.create(spec)
+        last = self._latest(spec.name)
+        current = {_partition_of(f): f for f in json.loads(last["path"]) if _partition_of(f) is not None}
+        delta = conform(delta, spec)
+        # One value per touched partition (dates of one batch): bounded metadata.
+        touched = sorted({r[0].isoformat() if hasattr(r[0], "isoformat") else str(r[0])
+                          for r in delta.select(partition_col).distinct().collect()})
+        if "None" in touched:
+            raise KeyViolation(f"{spec.name}: null {partition_col} cannot name a partition")
+        old_folders = [current[v] for v in touched if v in current]
+        target = (self.spark.read.schema(spec.struct).parquet(*old_folders) if old_folders
+                  else self.spark.createDataFrame([], spec.struct))
+        merged = merge_additive(target, delta, list(spec.key), spec.measures, strict=strict)
+        version = last["version"] + 1
+        folder = f"{self.root}/{spec.name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        part = F.col(partition_col).cast("string").alias(_PART)
+        (merged.select(*merged.columns, part).repartition(_PART)
+         .write.mode("errorifexists").partitionBy(_PART).parquet(folder))
+        kept = [f for v, f in current.items() if v not in touched]
+        folders = sorted(kept + [f"{folder}/{_PART}={v}" for v in touched])
+        self._append_log(spec.name, version, "publish", None if batch_id is None else str(batch_id),
+                         json.dumps(folders), merged.schema, None)
+        return True
+
     def drop(self, table: str, if_exists: bool = False) -> bool:
         """``DROP TABLE [IF EXISTS]``. Readers no longer find the table; its files are kept."""
         last = self._latest(table)

@@ -112,9 +112,16 @@ def store_visits_summary(spark: SparkSession, source: str, schema: StructType, r
 
 def store_day_visits(spark: SparkSession, source: str, schema: StructType, root: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per (store, visit date): late readings add to the store-day they belong to when they arrive."""
+    """Per (store, visit date): late readings add to the store-day they belong to when they arrive.
+
+    The table is kept per visit date; a micro-batch rewrites only the dates
+    its readings carry, so a late reading touches its own date alone.
+    """
+    def merge(store: SummaryStore, spec: TableSpec, delta: DataFrame, key: str) -> None:
+        store.add_to_partitions(spec, delta, "visit_date", batch_id=key, strict=False)
+
     return _run(spark, source, schema, root, STORE_DAY_VISITS, store_visits.daily_visits_per_store,
-                max_files_per_trigger)
+                max_files_per_trigger, merge=merge)
 
 
 def top_occupations(spark: SparkSession, source: str, schema: StructType, root: str, report_path: str,

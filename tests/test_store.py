@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import KeyViolation, SummaryStore, TableExists, TableMissing, TableSpec
 
@@ -115,3 +116,23 @@ def test_add_with_null_key_fails_and_keeps_old_version(spark, store):
     assert rows(store) == [(1, 1)]
     assert store.add(SPEC, spark.createDataFrame([(2, 1)], "k bigint, n bigint"), "b")
     assert rows(store) == [(1, 1), (2, 1)]
+
+
+def test_partitioned_add_rewrites_only_touched_partitions(spark, store):
+    import json
+
+    spec = TableSpec("per_day", "k bigint, day date, n bigint", key=("k", "day"))
+    d1, d2, d3 = dt.date(2023, 5, 1), dt.date(2023, 5, 2), dt.date(2023, 5, 3)
+    def df(data):
+        return spark.createDataFrame(data, "k bigint, day date, n bigint")
+
+    store.add_to_partitions(spec, df([(1, d1, 1), (2, d1, 1), (1, d2, 5)]), "day", "b1")
+    first = json.loads(store.history("per_day").orderBy(F.desc("version")).first()["path"])
+    store.add_to_partitions(spec, df([(1, d1, 2), (3, d3, 7)]), "day", "b2")
+    second = json.loads(store.history("per_day").orderBy(F.desc("version")).first()["path"])
+    kept = [f for f in first if f.endswith("=2023-05-02")]
+    assert kept and kept[0] in second and len(second) == 3
+    assert [f for f in first if f.endswith("=2023-05-01")][0] not in second
+    assert store.add_to_partitions(spec, df([(1, d1, 100)]), "day", "b2") is False
+    assert sorted(tuple(r) for r in store.read("per_day").collect()) == [
+        (1, d1, 3), (1, d2, 5), (2, d1, 1), (3, d3, 7)]
