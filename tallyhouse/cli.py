@@ -33,13 +33,13 @@ def _daily(args, spark) -> None:
     elif args.job == "product-sales-summary":
         aside = product_sales.run_daily_summary(store, t("product_sales"), t("products"), ds, args.window)
         if args.set_aside:
-            aside.write.mode("overwrite").parquet(args.set_aside)
+            aside.write.mode("errorifexists").parquet(args.set_aside)
     elif args.job == "rep-region-summary":
         rep_sales.run_daily_summary(store, t("transactions"), t("sales_reps"), t("regions"), ds, args.window)
     elif args.job == "store-visits-snapshot":
         aside = store_visits.run_snapshot(store, t("daily_visits"), ds)
         if args.set_aside:
-            aside.write.mode("overwrite").parquet(args.set_aside)
+            aside.write.mode("errorifexists").parquet(args.set_aside)
     elif args.job == "rep-report":
         rep_sales.publish_rep_report(store, t("transactions"), t("sales_reps"), t("regions"), refresh=args.refresh)
 
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         _daily(args, spark)
     elif args.job == "replay-orders":
         out = orders.replayed_summary(read_table(spark, args.source, "shop_orders"), args.first, args.last)
-        out.write.mode("overwrite").parquet(args.out)
+        out.write.mode("errorifexists").parquet(args.out)
     elif args.job == "account-summary-csv":
         accounts.csv_handoff(SummaryStore(spark, args.store), read_table(spark, args.source, "trans"), args.out)
     elif args.job == "top-occupations":

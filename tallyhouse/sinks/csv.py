@@ -27,7 +27,7 @@ def export_csv(df: DataFrame, path: str, header: bool = False, mode: str = "erro
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column], columns: Sequence[str] | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write a small result as one CSV file with a header, rows in ``order_by`` order.
 
     ``columns`` picks the written columns (the sort may use others, such as a

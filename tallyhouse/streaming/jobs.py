@@ -10,6 +10,8 @@ published summary.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from tallyhouse.plans import accounts, orders, product_sales, rep_sales, store_v
 from tallyhouse.plans.occupations import read_report
 from tallyhouse.plans.rep_sales import through_regions
 from tallyhouse.sinks import write_report
-from tallyhouse.streaming.summaries import file_stream, maintain_summary, merge_counts_and_first
+from tallyhouse.streaming.summaries import batch_key, file_stream, maintain_summary, merge_counts_and_first
 
 STORE_DAY_VISITS = TableSpec(
     "store_day_visits", "store_id bigint, visit_date date, total_visits bigint, store_visitor_count bigint",
@@ -36,6 +38,8 @@ PRODUCT_QUARANTINE = TableSpec(
 VISITS_SET_ASIDE = TableSpec(
     "visits_without_store", "visit_id bigint, store_id bigint, visit_date date, visitor_count int, loaded_at timestamp")
 
+REPORT_LOCATION = TableSpec("occupation_report", "folder string")
+
 OCCUPATION_STATE = TableSpec(
     "occupation_counts", "occupation string, count bigint, "
     "first_seen struct<batch: bigint, file: string, row: bigint>", key=("occupation",))
@@ -126,10 +130,15 @@ def store_day_visits(spark: SparkSession, source: str, schema: StructType, root:
 
 def top_occupations(spark: SparkSession, source: str, schema: StructType, root: str, report_path: str,
                     k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counts per category with each value's first arrival; rewrites the top-k CSV report after each batch.
+    """Counts per category with each value's first arrival; a fresh top-k CSV report after each batch.
 
     A row's arrival position is (micro-batch, file, row in file), so equal
     counts rank by earlier first arrival however the files were batched.
+    Each micro-batch writes its report to a new folder under ``report_path``
+    (nothing is overwritten) and then publishes that folder's location in the
+    store table ``occupation_report``; the published location is the current
+    report, and the function returns it. A batch replayed after a crash
+    writes a fresh folder, so a half-written one is never published.
     """
     def delta(batch: DataFrame) -> DataFrame:
         seen = F.struct(F.col("_batch").alias("batch"), F.col("_file").alias("file"), F.col("_row").alias("row"))
@@ -139,11 +148,14 @@ def top_occupations(spark: SparkSession, source: str, schema: StructType, root:
     def report(store: SummaryStore, batch_id: int) -> None:
         order = [F.col("count").desc(), F.col("first_seen").asc()]
         best = store.read(OCCUPATION_STATE.name).orderBy(*order).limit(k)
-        write_report(best, report_path, order, columns=["occupation", "count"])
+        folder = f"{report_path}/{batch_key(batch_id)}-{uuid.uuid4().hex[:8]}"
+        write_report(best, folder, order, columns=["occupation", "count"])
+        store.replace(REPORT_LOCATION, spark.createDataFrame([(folder,)], REPORT_LOCATION.struct),
+                      batch_id=batch_key(batch_id))
 
     store = SummaryStore(spark, root)
     stream = file_stream(spark, source, schema, max_files_per_trigger).select(
         "category", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     maintain_summary(stream, store, OCCUPATION_STATE, delta, f"{root}/_checkpoints/{OCCUPATION_STATE.name}",
                      merge=merge_counts_and_first, after_batch=report, batch_column="_batch")
-    return read_report(spark, report_path)
+    return read_report(spark, store.read(REPORT_LOCATION.name).first()["folder"])
