@@ -34,3 +34,17 @@ def test_no_python_in_batch_jobs(spark, data_dir):
                store_visits.top_stores_job(spark, src), rep_sales.region_totals_job(spark, src)]:
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
+
+
+def test_date_partitioned_facts_are_pruned(spark):
+    import datetime as dt
+
+    from tallyhouse.session import workspace
+
+    path = workspace(spark, "partitioned_orders")
+    rows = [(i, dt.date(2023, 4, 20) + dt.timedelta(days=i % 20), None, "web", dt.datetime(2023, 5, 1))
+            for i in range(200)]
+    spark.createDataFrame(rows, "order_id bigint, order_date date, total_amount decimal(18,2), channel string, "
+                                "loaded_at timestamp").write.partitionBy("order_date").parquet(path)
+    p = plan(orders.window_delta(spark.read.parquet(path), "2023-05-04"))
+    assert "PartitionFilters: [isnotnull(order_date" in p and "(order_date#" in p
