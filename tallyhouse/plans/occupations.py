@@ -67,7 +67,7 @@ def approx_top_occupations_job(spark: SparkSession, source_dir: str) -> DataFram
     return approx_top_occupations(read_table(spark, source_dir, "principals"))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
 OCCUPATION_COUNTS_SQL = """

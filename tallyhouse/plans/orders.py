@@ -180,7 +180,7 @@ def repeated_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_rows(_orders(spark, source_dir))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
 _RUNS_SQL = """runs AS (

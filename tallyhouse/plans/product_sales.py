@@ -210,7 +210,7 @@ def orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphans(sales, products, "product_id", "id")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
 WINDOW_DELTA_SQL = """

@@ -331,7 +331,7 @@ def regions_key_violations_job(spark: SparkSession, source_dir: str) -> DataFram
     return regions.join(bad, regions["id"].eqNullSafe(bad["_id"]), "inner").select("id", "name", "n_rows")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
 _JOINED_SQL = """joined AS (
