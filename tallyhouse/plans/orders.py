@@ -96,6 +96,24 @@ def overcount(summary: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def late_corrections(orders: DataFrame, first_ds, last_ds, window: str = "closed") -> DataFrame:
+    """Per date, what the daily runs would have stored had every order been loaded in time, minus
+    what they stored seeing only the orders loaded before each run -- the corrections to re-apply.
+
+    Dates where the two agree are left out. A null revenue on either side
+    makes the revenue correction null.
+    """
+    full = replayed_summary(orders, first_ds, last_ds, window)
+    seen = replayed_summary(orders, first_ds, last_ds, window, as_loaded=True)
+    joined = full.alias("f").join(seen.alias("s"), "summary_date", "left")
+    return joined.select(
+        "summary_date",
+        (F.col("f.total_orders") - F.coalesce(F.col("s.total_orders"), F.lit(0))).alias("missing_orders"),
+        (F.col("f.total_revenue") - F.coalesce(F.col("s.total_revenue"), F.lit(0))).cast(MONEY)
+        .alias("missing_revenue"),
+    ).where((F.col("missing_orders") != 0) | ~F.col("missing_revenue").eqNullSafe(F.lit(0)))
+
+
 def late_missed(orders: DataFrame, window: str = "closed") -> DataFrame:
     """Per order date, the orders no daily run counts because they were loaded too late."""
     missed = orders.where(missed_by_runs("order_date", "loaded_at", window))
@@ -172,6 +190,10 @@ def overcount_job(spark: SparkSession, source_dir: str, first_ds=FIRST_RUN, last
     return overcount(replayed_summary(orders, first_ds, last_ds), orders)
 
 
+def late_corrections_job(spark: SparkSession, source_dir: str, first_ds=SPAN_START, last_ds=SPAN_END) -> DataFrame:
+    return late_corrections(_orders(spark, source_dir), first_ds, last_ds)
+
+
 def late_missed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_missed(_orders(spark, source_dir))
 
@@ -248,3 +270,13 @@ SELECT lower(trim(channel)) AS channel, COUNT(*)::BIGINT AS total_orders,
        CAST(SUM(total_amount) AS DECIMAL(18,2)) AS total_revenue, COUNT(DISTINCT channel)::BIGINT AS n_spellings
 FROM shop_orders GROUP BY lower(trim(channel))
 """
+
+LATE_CORRECTIONS_SQL = """
+WITH full_runs AS (""" + REPLAY_SQL + """),
+seen_runs AS (""" + RUNS_SUMMARY_SQL.format(first="2022-05-01", last="2023-06-30", window=CLOSED, visible=VISIBLE) + """)
+SELECT f.summary_date, (f.total_orders - COALESCE(s.total_orders, 0))::BIGINT AS missing_orders,
+       CAST(f.total_revenue - COALESCE(s.total_revenue, 0) AS DECIMAL(18,2)) AS missing_revenue
+FROM full_runs f LEFT JOIN seen_runs s USING (summary_date)
+WHERE f.total_orders - COALESCE(s.total_orders, 0) <> 0
+   OR (f.total_revenue - COALESCE(s.total_revenue, 0)) IS DISTINCT FROM 0
+"""

@@ -21,6 +21,7 @@ from tallyhouse.catalog import SummaryStore, TableSpec, conform
 from tallyhouse.functions import in_window, run_dates, utc_midnight
 from tallyhouse.operators import (
     key_violations,
+    run_deltas,
     missed_by_runs,
     orphans,
     replay,
@@ -29,6 +30,7 @@ from tallyhouse.operators import (
     summarize,
     top_k,
 )
+from tallyhouse.operators.replay import RUN
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.plans.orders import FIRST_RUN, LAST_RUN, SPAN_END, SPAN_START
 from tallyhouse.session import workspace
@@ -82,6 +84,23 @@ def run_daily_summary(store: SummaryStore, sales: DataFrame, products: DataFrame
     return set_aside(sales.where(in_window("sale_date", ds, window=window)), products)
 
 
+def set_aside_per_run(sales: DataFrame, products: DataFrame, first_ds, last_ds, window: str = "closed") -> DataFrame:
+    """The daily job's run report: per run date, the lines it set aside and why.
+
+    One job for all runs: lines are aggregated per (product_id, run) first,
+    so the products lookup sees product ids, never sale lines.
+    """
+    per_run = run_deltas(sales, "sale_date", ["product_id"], {"n": rows()}, first_ds, last_ds, window)
+    ids = products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known")).distinct()
+    flagged = per_run.join(ids, per_run["product_id"] == ids["_pid"], "left")
+    return flagged.groupBy(RUN).agg(
+        F.sum(F.when(F.col("product_id").isNull(), F.col("n")).otherwise(0)).alias("n_null_product"),
+        F.sum(F.when(F.col("product_id").isNotNull() & F.col("_known").isNull(), F.col("n")).otherwise(0))
+        .alias("n_unknown_product"),
+    ).select(RUN, (F.col("n_null_product") + F.col("n_unknown_product")).alias("n_set_aside"),
+             "n_null_product", "n_unknown_product")
+
+
 def quantity_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """All-time quantity and line count per known product, with its name and price."""
     per_product = summarize(sales.where(F.col("product_id").isNotNull()), ["product_id"], {
@@ -199,6 +218,10 @@ def key_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return key_violations(sales, ["id"])
 
 
+def set_aside_per_run_job(spark: SparkSession, source_dir: str, first_ds=FIRST_RUN, last_ds=LAST_RUN) -> DataFrame:
+    return set_aside_per_run(*_tables(spark, source_dir), first_ds, last_ds)
+
+
 def heavy_hitters_job(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
     """Products (null included) holding at least ``min_share`` of all sale lines, in bounded memory."""
     sales, _ = _tables(spark, source_dir)
@@ -274,3 +297,18 @@ HEAVY_HITTERS_SQL = """
 SELECT product_id, COUNT(*)::BIGINT AS n_lines FROM product_sales GROUP BY product_id
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM product_sales)
 """
+
+SET_ASIDE_PER_RUN_SQL = """
+WITH runs AS (
+    SELECT CAST(r.range AS DATE) AS ds
+    FROM range(TIMESTAMP '2023-04-28', TIMESTAMP '2023-05-04' + INTERVAL 1 DAY, INTERVAL 1 DAY) r),
+hits AS (SELECT r.ds, s.product_id FROM product_sales s JOIN runs r ON s.sale_date BETWEEN r.ds - 1 AND r.ds)
+SELECT ds AS run_date,
+       (COUNT(*) FILTER (WHERE product_id IS NULL)
+        + COUNT(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)))::BIGINT
+           AS n_set_aside,
+       COUNT(*) FILTER (WHERE product_id IS NULL)::BIGINT AS n_null_product,
+       COUNT(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products))::BIGINT
+           AS n_unknown_product
+FROM hits GROUP BY ds
+"""
