@@ -1,6 +1,6 @@
 """Operators: plain functions from DataFrames to DataFrames, built on built-in Spark expressions."""
 
-from tallyhouse.operators.aggregate import cast_columns, summarize, value_counts
+from tallyhouse.operators.aggregate import summarize, value_counts
 from tallyhouse.operators.checks import (
     exact_copies,
     key_violations,
@@ -24,7 +24,6 @@ from tallyhouse.operators.replay import (
 )
 
 __all__ = [
-    "cast_columns",
     "count_of",
     "exact_copies",
     "first_null_run",

@@ -24,8 +24,3 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
 def value_counts(df: DataFrame, column: str | Column, name: str = "value", count_name: str = "count") -> DataFrame:
     """Exact frequency of every value of a column (null counts as a value)."""
     return df.groupBy(as_col(column).alias(name)).agg(F.count(F.lit(1)).alias(count_name))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns, keep the others and the column order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

@@ -12,13 +12,11 @@ holds about a tenth of all lines) and only that result meets ``products``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec, conform
-from tallyhouse.functions import in_window, run_dates, utc_midnight
+from tallyhouse.functions import in_window, run_dates
 from tallyhouse.operators import (
     key_violations,
     run_deltas,
@@ -164,11 +162,6 @@ def append_batch(store: SummaryStore, batch: DataFrame, products: DataFrame,
     return flagged.where(F.col("reason").isNotNull())
 
 
-def loaded_before(sales: DataFrame, instant: dt.date) -> DataFrame:
-    """Lines loaded before 00:00 UTC of ``instant``."""
-    return sales.where(F.col("loaded_at") < utc_midnight(instant))
-
-
 # -- jobs over a folder of source tables ------------------------------------
 
 def window_delta_job(spark: SparkSession, source_dir: str, ds=LAST_RUN) -> DataFrame:

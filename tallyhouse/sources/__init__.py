@@ -2,10 +2,9 @@
 
 from tallyhouse.sources.csv import file_position, load_csv, read_csv_text, read_csv_text_with_position
 from tallyhouse.sources.jdbc import column_bounds, query_jdbc, read_jdbc
-from tallyhouse.sources.tables import Tables, read_table, table_path
+from tallyhouse.sources.tables import read_table, table_path
 
 __all__ = [
-    "Tables",
     "column_bounds",
     "file_position",
     "load_csv",

@@ -27,19 +27,3 @@ def read_table(spark: SparkSession, source: str, name: str | None = None) -> Dat
     if "/" in source or ":" in source:
         return spark.read.parquet(source)
     return spark.table(source)
-
-
-class Tables:
-    """The tables of one source folder, read on demand."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
-
-    def path(self, name: str) -> str:
-        return table_path(self.source_dir, name)

@@ -90,3 +90,13 @@ def _parts(path):
     import glob
     local = path.replace("file:", "")
     return sorted(p for p in glob.glob(f"{local}/part-*"))
+
+
+def test_aggregate_runs_at_the_source(spark):
+    from tallyhouse.sources import query_jdbc
+
+    url = f"jdbc:derby:memory:q{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(spark.createDataFrame([(i, i % 2) for i in range(10)], "trans_id bigint, account_id bigint"),
+               url, "trans", mode="overwrite")
+    got = query_jdbc(spark, url, 'SELECT "account_id", COUNT(*) AS n FROM trans GROUP BY "account_id"').collect()
+    assert sorted((r[0], r[1]) for r in got) == [(0, 5), (1, 5)]

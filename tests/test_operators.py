@@ -159,3 +159,20 @@ def test_exact_copies_narrowed_equals_plain(spark):
     plain = sorted(exact_copies(df).collect(), key=str)
     narrowed = sorted(exact_copies(df, narrow_by=["id"]).collect(), key=str)
     assert plain == narrowed and len(plain) == 3
+
+
+def test_rows_with_key_violations(spark):
+    from tallyhouse.operators import rows_with_key_violations
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id bigint, v string")
+    got = sorted((r["v"], r["n_rows"]) for r in rows_with_key_violations(df, ["id"]).collect())
+    assert got == [("a", 2), ("b", 2), ("d", 1)]
+
+
+def test_insert_by_position_casts_to_the_spec(spark):
+    from tallyhouse.catalog import TableSpec, conform_by_position
+
+    spec = TableSpec("t", "id bigint, qty int, day date")
+    df = spark.createDataFrame([("7", 3, "2023-05-01")], "a string, b bigint, c string")
+    row = conform_by_position(df, spec).collect()[0]
+    assert tuple(row) == (7, 3, d("2023-05-01")) and conform_by_position(df, spec).columns == ["id", "qty", "day"]
