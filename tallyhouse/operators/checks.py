@@ -56,10 +56,10 @@ def rows_with_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str]) -> D
 
 def rows_with_key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "n_rows") -> DataFrame:
     """Every row whose key is repeated or null, with the number of rows sharing its key."""
-    bad = key_violations(df, keys, count_name)
-    return df.join(bad, [df[k].eqNullSafe(bad[k]) for k in keys], "inner").select(
-        *[df[c] for c in df.columns], bad[count_name]
-    )
+    bad = key_violations(df, keys, count_name).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], count_name)
+    return df.join(bad, [df[k].eqNullSafe(bad[f"_k{i}"]) for i, k in enumerate(keys)], "inner").select(
+        *df.columns, count_name)
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str | Sequence[str],
