@@ -35,7 +35,7 @@ from tallyhouse.operators import (
     summarize,
     top_k,
 )
-from tallyhouse.operators.checks import rows_with_keys
+from tallyhouse.operators.checks import rows_with_key_violations, rows_with_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import RUN
 from tallyhouse.operators.sketches import count_min
@@ -327,8 +327,7 @@ def region_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def regions_key_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region rows whose id is listed more than once (or is null), with that id's row count."""
     _, _, regions = _tables(spark, source_dir)
-    bad = key_violations(regions, ["id"]).withColumnRenamed("id", "_id")
-    return regions.join(bad, regions["id"].eqNullSafe(bad["_id"]), "inner").select("id", "name", "n_rows")
+    return rows_with_key_violations(regions, ["id"]).select("id", "name", "n_rows")
 
 
 # -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
