@@ -125,9 +125,11 @@ class SummaryStore:
     def _append_log(self, table: str, version: int, action: str, batch_id: str | None,
                     path: str | None, schema: StructType | None, row_count: int | None) -> None:
         entry = (version, action, batch_id, path, schema.json() if schema else None, row_count,
-                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path(table))
+                 dt.datetime.now(dt.timezone.utc))
+        # One literal row built in the JVM: no Python rows to serialise, a one-task write.
+        row = self.spark.range(1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(entry, LOG_SCHEMA.fields)])
+        row.write.mode("append").parquet(self._log_path(table))
         self._log(table).append(dict(zip(LOG_SCHEMA.fieldNames()[:-1], entry[:-1])))
 
     # -- reading ---------------------------------------------------------

@@ -9,8 +9,8 @@
     overcounts by more than ``eps * N`` with probability below ``delta``.
 
 ``frequent_values``
-    Misra-Gries summaries with ``capacity`` counters per partition (a pandas
-    pass over Arrow batches, memory bounded by the capacity and the batch),
+    Misra-Gries summaries with ``capacity`` counters per partition (a pass
+    over Arrow batches, memory bounded by the capacity and the batch),
     merged by summing and keeping the ``capacity`` largest. Every value
     holding more than ``2 N / (capacity + 1)`` rows survives as a candidate.
     A second scan counts the candidates exactly against a broadcast of that
@@ -22,6 +22,8 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,23 +62,27 @@ def count_min(df: DataFrame, column: str, eps: float = 1e-4, delta: float = 1e-4
 
 
 def _misra_gries(capacity: int):
+    """Per partition: Misra-Gries counters over Arrow batches (value counts computed by Arrow)."""
     def summarize_partition(batches):
         counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            counters = counters.add(pdf[_TOKEN].value_counts(sort=False), fill_value=0).astype("int64")
+        for batch in batches:
+            counts = pc.value_counts(batch.column(0))
+            batch_counts = pd.Series(counts.field("counts").to_numpy(zero_copy_only=False),
+                                     index=counts.field("values").to_pylist(), dtype="int64")
+            counters = counters.add(batch_counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        # Explicit dtypes: an empty summary must still be a string and an int64 column.
-        yield pd.DataFrame({_TOKEN: pd.Series(counters.index.astype(object), dtype=object),
-                            "n": pd.Series(counters.to_numpy(), dtype="int64")})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counters.index), type=pa.string()), pa.array(counters.to_numpy(), type=pa.int64())],
+            names=[_TOKEN, "n"])
     return summarize_partition
 
 
 def frequent_candidates(df: DataFrame, column: str | Column, capacity: int) -> DataFrame:
     """At most ``capacity`` value tokens that include every value above ``2 N / (capacity + 1)`` rows."""
     tokens = df.select(_token(as_col(column)).alias(_TOKEN))
-    partial = tokens.mapInPandas(_misra_gries(capacity), schema=f"{_TOKEN} string, n bigint")
+    partial = tokens.mapInArrow(_misra_gries(capacity), schema=f"{_TOKEN} string, n bigint")
     merged = partial.groupBy(_TOKEN).agg(F.sum("n").alias("n"))
     return merged.orderBy(F.col("n").desc(), F.col(_TOKEN)).limit(capacity).select(_TOKEN)
 
