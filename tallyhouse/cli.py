@@ -1,12 +1,17 @@
-"""Command line: run one job for one run date, as a scheduler would.
+"""Command line: run a job for a run date (or a range of them), as a scheduler would.
 
     python -m tallyhouse.cli orders-summary --source /data/raw --store /data/summaries --ds 2023-05-04
+    python -m tallyhouse.cli orders-summary --source /data/raw --store /data/summaries --first 2023-04-28 --last 2023-05-04
     python -m tallyhouse.cli store-visits-snapshot --source /data/raw --store /data/summaries --ds 2023-05-04
     python -m tallyhouse.cli replay-orders --source /data/raw --first 2022-05-01 --last 2023-06-30 --out /data/x
+    python -m tallyhouse.cli stream-orders --source '/data/incoming/orders/*.parquet' --store /data/summaries
 
-``--source`` is a folder holding one ``<table>.parquet`` per table; ``--store``
-is the summary store's root (shared storage). A run date already applied is
-skipped, so a scheduler may retry freely.
+``--source`` is a folder holding one ``<table>.parquet`` per table (for the
+stream jobs: the folder or glob where files arrive); ``--store`` is the
+summary store's root (shared storage). A run date already applied is
+skipped, so a scheduler may retry freely, and a range catches up missed
+days in order. A stream job processes the files that arrived since its last
+start and stops.
 """
 
 from __future__ import annotations
@@ -15,31 +20,44 @@ import argparse
 import sys
 
 from tallyhouse.catalog import SummaryStore
-from tallyhouse.functions import as_date
+from tallyhouse.functions import as_date, run_dates
 from tallyhouse.plans import accounts, occupations, orders, product_sales, rep_sales, store_visits
 from tallyhouse.session import build_session
 from tallyhouse.sources import read_table
 
 
+def _dates(args) -> list:
+    if args.ds:
+        return [as_date(args.ds)]
+    if args.first and args.last:
+        return run_dates(args.first, args.last)
+    raise SystemExit("give --ds, or --first and --last")
+
+
 def _daily(args, spark) -> None:
+    for ds in _dates(args):
+        _daily_run(args, spark, ds)
+
+
+def _daily_run(args, spark, ds) -> None:
     store = SummaryStore(spark, args.store)
 
     def t(name):
         return read_table(spark, args.source, name)
 
-    ds = as_date(args.ds)
+    aside_path = f"{args.set_aside}/{ds.isoformat()}" if args.set_aside else None
     if args.job == "orders-summary":
         orders.run_daily_summary(store, t("shop_orders"), ds, args.window)
     elif args.job == "product-sales-summary":
         aside = product_sales.run_daily_summary(store, t("product_sales"), t("products"), ds, args.window)
-        if args.set_aside:
-            aside.write.mode("errorifexists").parquet(args.set_aside)
+        if aside_path:
+            aside.write.mode("errorifexists").parquet(aside_path)
     elif args.job == "rep-region-summary":
         rep_sales.run_daily_summary(store, t("transactions"), t("sales_reps"), t("regions"), ds, args.window)
     elif args.job == "store-visits-snapshot":
         aside = store_visits.run_snapshot(store, t("daily_visits"), ds)
-        if args.set_aside:
-            aside.write.mode("errorifexists").parquet(args.set_aside)
+        if aside_path:
+            aside.write.mode("errorifexists").parquet(aside_path)
     elif args.job == "rep-report":
         rep_sales.publish_rep_report(store, t("transactions"), t("sales_reps"), t("regions"), refresh=args.refresh)
 
@@ -48,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("job", choices=["orders-summary", "product-sales-summary", "rep-region-summary",
                                         "store-visits-snapshot", "rep-report", "replay-orders",
-                                        "account-summary-csv", "top-occupations"])
+                                        "account-summary-csv", "top-occupations", *STREAMS])
     parser.add_argument("--source", required=True, help="folder of <table>.parquet files, or a CSV feed")
     parser.add_argument("--store", help="summary store root (shared storage)")
     parser.add_argument("--ds", help="run date, YYYY-MM-DD")
@@ -58,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--first")
     parser.add_argument("--last")
     parser.add_argument("--out", help="output folder")
+    parser.add_argument("--dims", help="stream jobs: folder of the dimension tables (products, sales_reps, regions)")
+    parser.add_argument("--max-files", type=int, help="stream jobs: files per micro-batch")
     args = parser.parse_args(argv)
     spark = build_session(f"tallyhouse-{args.job}")
     if args.job in ("orders-summary", "product-sales-summary", "rep-region-summary", "store-visits-snapshot",
@@ -70,8 +90,34 @@ def main(argv: list[str] | None = None) -> int:
         accounts.csv_handoff(SummaryStore(spark, args.store), read_table(spark, args.source, "trans"), args.out)
     elif args.job == "top-occupations":
         occupations.top_occupations_report(spark, args.source, args.out)
+    elif args.job in STREAMS:
+        _stream(args, spark)
     return 0
 
 
+STREAMS = ["stream-orders", "stream-product-sales", "stream-rep-region", "stream-accounts", "stream-store-visits",
+           "stream-store-day-visits"]
+
+
+def _stream(args, spark) -> None:
+    from tallyhouse.streaming import jobs
+
+    schema = spark.read.parquet(args.source).schema
+    if args.job == "stream-orders":
+        jobs.orders_daily_summary(spark, args.source, schema, args.store, args.max_files)
+    elif args.job == "stream-product-sales":
+        jobs.product_sales_summary(spark, args.source, schema, read_table(spark, args.dims, "products"), args.store,
+                                   args.max_files)
+    elif args.job == "stream-rep-region":
+        jobs.rep_region_sales_summary(spark, args.source, schema, read_table(spark, args.dims, "sales_reps"),
+                                      read_table(spark, args.dims, "regions"), args.store, args.max_files)
+    elif args.job == "stream-accounts":
+        jobs.account_totals(spark, args.source, schema, args.store, args.max_files)
+    elif args.job == "stream-store-visits":
+        jobs.store_visits_summary(spark, args.source, schema, args.store, args.max_files)
+    elif args.job == "stream-store-day-visits":
+        jobs.store_day_visits(spark, args.source, schema, args.store, args.max_files)
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -13,3 +13,26 @@ def test_daily_run_from_the_command_line(spark, data_dir):
     store = SummaryStore(spark, root)
     assert store.history("orders_summary").where("action = 'publish'").count() == 1
     assert store.read("orders_summary").count() >= 0
+
+
+def test_catch_up_range_applies_each_day_once(spark, data_dir):
+    from tallyhouse.plans import orders
+
+    root = workspace(spark, "cli")
+    main(["orders-summary", "--source", f"{data_dir}/odd", "--store", root, "--ds", "2023-04-30"])
+    main(["orders-summary", "--source", f"{data_dir}/odd", "--store", root, "--first", "2023-04-28",
+          "--last", "2023-05-04"])
+    got = sorted(SummaryStore(spark, root).read("orders_summary").collect())
+    want = sorted(orders.daily_summary_job(spark, f"{data_dir}/odd").collect())
+    assert got == want
+
+
+def test_stream_from_the_command_line(spark, data_dir):
+    root = workspace(spark, "cli_stream")
+    spark.read.parquet(f"{data_dir}/odd/trans.parquet").write.parquet(f"{root}/incoming/batch-1")
+    main(["stream-accounts", "--source", f"{root}/incoming/*/*.parquet", "--store", f"{root}/store"])
+    from tallyhouse.plans import accounts
+
+    got = sorted(SummaryStore(spark, f"{root}/store").read("account_summary").collect())
+    want = sorted(accounts.account_totals(spark.read.parquet(f"{data_dir}/odd/trans.parquet")).collect())
+    assert got == want
