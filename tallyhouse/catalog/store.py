@@ -307,16 +307,26 @@ class SummaryStore:
         if not self.exists(spec.name):
             self.create(spec)
         last = self._latest(spec.name)
-        current = {_partition_of(f): f for f in json.loads(last["path"]) if _partition_of(f) is not None}
+        folders_now = json.loads(last["path"])
+        current = {_partition_of(f): f for f in folders_now if _partition_of(f) is not None}
+        # Folders holding the whole table (its first version, or a compacted one) are folded
+        # into per-partition folders by this change: all their partitions count as touched.
+        loose = [f for f in folders_now if _partition_of(f) is None]
+        loose_rows = self.spark.read.schema(spec.struct).parquet(*loose) if loose else None
         delta = conform(delta, spec)
-        # One value per touched partition (dates of one batch): bounded metadata.
+        # One value per touched partition (e.g. the dates of one batch): bounded metadata.
+        values = delta.select(partition_col)
+        if loose_rows is not None:
+            values = values.unionByName(loose_rows.select(partition_col))
         touched = sorted({r[0].isoformat() if hasattr(r[0], "isoformat") else str(r[0])
-                          for r in delta.select(partition_col).distinct().collect()})
+                          for r in values.distinct().collect()})
         if "None" in touched:
             raise KeyViolation(f"{spec.name}: null {partition_col} cannot name a partition")
         old_folders = [current[v] for v in touched if v in current]
         target = (self.spark.read.schema(spec.struct).parquet(*old_folders) if old_folders
                   else self.spark.createDataFrame([], spec.struct))
+        if loose_rows is not None:
+            target = target.unionByName(loose_rows)
         merged = merge_additive(target, delta, list(spec.key), spec.measures, strict=strict)
         version = last["version"] + 1
         folder = f"{self.root}/{spec.name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -329,6 +339,21 @@ class SummaryStore:
                          json.dumps(folders), merged.schema, None)
         return True
 
+    def compact(self, table: str, spec: TableSpec | None = None, files: int | None = None) -> StagedVersion:
+        """Rewrite the current version as one folder (same rows), e.g. after many appends.
+
+        Appends and per-date rewrites leave a version spread over many folders;
+        reading it then lists every one. Compacting writes the rows once more,
+        into ``files`` files if given, and publishes that as the next version.
+        The old folders stay in place for readers that still hold them.
+        """
+        current = self.read(table)
+        if files:
+            current = current.repartition(files)
+        staged = self.stage(table, current, spec, check_key=False)
+        self.commit(staged, None, action="compact")
+        return staged
+
     def drop(self, table: str, if_exists: bool = False) -> bool:
         """``DROP TABLE [IF EXISTS]``. Readers no longer find the table; its files are kept."""
         last = self._latest(table)

@@ -136,3 +136,25 @@ def test_partitioned_add_rewrites_only_touched_partitions(spark, store):
     assert store.add_to_partitions(spec, df([(1, d1, 100)]), "day", "b2") is False
     assert sorted(tuple(r) for r in store.read("per_day").collect()) == [
         (1, d1, 3), (1, d2, 5), (2, d1, 1), (3, d3, 7)]
+
+
+def test_compact_keeps_rows_and_applied_batches(spark, store):
+    import json
+
+    for i in range(4):
+        store.append(SPEC, spark.createDataFrame([(i, i)], "k bigint, n bigint"), batch_id=f"b{i}")
+    assert len(json.loads(store.history("totals").orderBy(F.desc("version")).first()["path"])) == 5
+    store.compact("totals", SPEC, files=1)
+    assert rows(store) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert len(json.loads(store.history("totals").orderBy(F.desc("version")).first()["path"])) == 1
+    assert store.is_applied("totals", "b2")
+
+
+def test_partitioned_add_after_compact_keeps_every_row(spark, store):
+    spec = TableSpec("per_day", "k bigint, day date, n bigint", key=("k", "day"))
+    d1, d2 = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    schema = "k bigint, day date, n bigint"
+    store.add_to_partitions(spec, spark.createDataFrame([(1, d1, 1), (1, d2, 2)], schema), "day", "b1")
+    store.compact("per_day", spec, files=1)
+    store.add_to_partitions(spec, spark.createDataFrame([(1, d1, 10)], schema), "day", "b2")
+    assert sorted(tuple(r) for r in store.read("per_day").collect()) == [(1, d1, 11), (1, d2, 2)]
