@@ -217,13 +217,10 @@ class SummaryStore:
         written = self.spark.read.schema(df.schema).parquet(folder)
         previous = json.loads(last["path"]) if (append and last is not None and last["action"] != "drop") else []
         key = list(spec.key) if (spec is not None and check_key and not inline) else []
-        if inline:
-            row_count = None
-        elif key:
+        row_count = None  # known only where the key check counts the rows anyway
+        if key:
             existing = self.spark.read.schema(df.schema).parquet(*previous) if previous else None
             row_count = self._check_key(table, written, key, existing, null_key=spec.null_key)
-        else:
-            row_count = written.count()
         if previous and row_count is not None:
             row_count += last["row_count"] or 0
         return StagedVersion(table, version, json.dumps([*previous, folder]), df.schema, row_count)
