@@ -36,7 +36,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from pyspark.errors import AnalysisException
 
 from tallyhouse.catalog.spec import TableSpec, conform
-from tallyhouse.operators.checks import key_violations
+from tallyhouse.operators.checks import key_violations, orphan_keys
 from tallyhouse.operators.merge import merge_additive
 
 LOG_SCHEMA = StructType([
@@ -193,7 +193,8 @@ class SummaryStore:
         return stats["rows"]
 
     def stage(self, table: str, df: DataFrame, spec: TableSpec | None = None, append: bool = False,
-              check_key: bool = True, unique_by_construction: bool = False) -> StagedVersion:
+              check_key: bool = True, unique_by_construction: bool = False,
+              references: dict[str, tuple[DataFrame, str]] | None = None) -> StagedVersion:
         """Write ``df`` as the next version of ``table`` and check it; nothing is published yet.
 
         With ``append`` the new version is the current one plus a new folder
@@ -202,6 +203,8 @@ class SummaryStore:
         the check reads back only the key columns. ``unique_by_construction``
         (the rows come from a ``groupBy`` on the key) skips that read-back:
         a null key then fails the write itself, so nothing is published.
+        ``references`` maps a column to ``(parent, parent_key)``: a non-null
+        value naming no parent row is refused (``REFERENCES``).
         """
         if spec is not None:
             df = conform(df, spec)
@@ -221,6 +224,11 @@ class SummaryStore:
         if key:
             existing = self.spark.read.schema(df.schema).parquet(*previous) if previous else None
             row_count = self._check_key(table, written, key, existing, null_key=spec.null_key)
+        for column, (parent, parent_key) in (references or {}).items():
+            dangling = orphan_keys(written, parent, column, parent_key).limit(5).collect()
+            if dangling:
+                raise KeyViolation(f"{table}: {column} names no {parent_key} in its parent, "
+                                   f"e.g. {[r[0] for r in dangling]}")
         if previous and row_count is not None:
             row_count += last["row_count"] or 0
         return StagedVersion(table, version, json.dumps([*previous, folder]), df.schema, row_count)
@@ -232,9 +240,10 @@ class SummaryStore:
 
     def publish(self, table: str, df: DataFrame, spec: TableSpec | None = None, batch_id: str | None = None,
                 action: str = "publish", append: bool = False, check_key: bool = True,
-                unique_by_construction: bool = False) -> StagedVersion:
+                unique_by_construction: bool = False,
+                references: dict[str, tuple[DataFrame, str]] | None = None) -> StagedVersion:
         staged = self.stage(table, df, spec, append=append, check_key=check_key,
-                            unique_by_construction=unique_by_construction)
+                            unique_by_construction=unique_by_construction, references=references)
         self.commit(staged, batch_id, action)
         return staged
 
@@ -259,7 +268,7 @@ class SummaryStore:
         return True
 
     def append(self, spec: TableSpec, rows: DataFrame, batch_id: str | None = None,
-               check_key: bool = True) -> StagedVersion:
+               check_key: bool = True, references: dict[str, tuple[DataFrame, str]] | None = None) -> StagedVersion:
         """``INSERT INTO``: add rows cast to the table's types, writing only the new rows.
 
         With ``check_key`` the new rows must not repeat a key, hold a null key
@@ -267,13 +276,15 @@ class SummaryStore:
         """
         if not self.exists(spec.name):
             self.create(spec)
-        return self.publish(spec.name, rows, spec, batch_id, append=True, check_key=check_key)
+        return self.publish(spec.name, rows, spec, batch_id, append=True, check_key=check_key,
+                            references=references)
 
     def replace(self, spec: TableSpec, rows: DataFrame, batch_id: str | None = None) -> StagedVersion:
         """``DELETE FROM t; INSERT INTO t SELECT``: new contents, even when ``rows`` is empty."""
         return self.publish(spec.name, rows, spec, batch_id)
 
-    def add(self, spec: TableSpec, delta: DataFrame, batch_id: str | None = None, strict: bool = True) -> bool:
+    def add(self, spec: TableSpec, delta: DataFrame, batch_id: str | None = None, strict: bool = True,
+            references: dict[str, tuple[DataFrame, str]] | None = None) -> bool:
         """Additive upsert of ``delta`` into the table, once per ``batch_id``.
 
         Returns False without writing when ``batch_id`` was already applied,
@@ -285,7 +296,7 @@ class SummaryStore:
         target = self.read_or_empty(spec)
         merged = merge_additive(target, conform(delta, spec), list(spec.key), spec.measures, strict=strict)
         # The merge is a groupBy on the key, so keys are unique; only a null key can break the rule.
-        self.publish(spec.name, merged, spec, batch_id, unique_by_construction=True)
+        self.publish(spec.name, merged, spec, batch_id, unique_by_construction=True, references=references)
         return True
 
     def add_to_partitions(self, spec: TableSpec, delta: DataFrame, partition_col: str, batch_id: str | None = None,

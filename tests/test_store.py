@@ -158,3 +158,14 @@ def test_partitioned_add_after_compact_keeps_every_row(spark, store):
     store.compact("per_day", spec, files=1)
     store.add_to_partitions(spec, spark.createDataFrame([(1, d1, 10)], schema), "day", "b2")
     assert sorted(tuple(r) for r in store.read("per_day").collect()) == [(1, d1, 11), (1, d2, 2)]
+
+
+def test_references_are_enforced_before_publish(spark, store):
+    spec = TableSpec("by_product", "product_id bigint, q bigint", key=("product_id",))
+    products = spark.createDataFrame([(1,), (2,)], "id bigint")
+    refs = {"product_id": (products, "id")}
+    store.add(spec, spark.createDataFrame([(1, 5)], "product_id bigint, q bigint"), "a", references=refs)
+    with pytest.raises(KeyViolation):
+        store.add(spec, spark.createDataFrame([(9, 1)], "product_id bigint, q bigint"), "b", references=refs)
+    assert rows(store, "by_product") == [(1, 5)]
+    assert store.add(spec, spark.createDataFrame([(2, 1)], "product_id bigint, q bigint"), "b", references=refs)
