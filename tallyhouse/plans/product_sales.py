@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec, conform
-from tallyhouse.functions import in_window, run_dates
+from tallyhouse.functions import as_date, in_window, run_dates
 from tallyhouse.operators import (
     key_violations,
     run_deltas,
@@ -37,6 +37,12 @@ from tallyhouse.sources import read_table
 PRODUCT_SALES_SUMMARY = TableSpec(
     "product_sales_summary", "product_id bigint, total_quantity bigint", key=("product_id",))
 
+#: Sale lines a daily run set aside, with the run that did.
+SET_ASIDE = TableSpec(
+    "product_sales_set_aside",
+    "run_date date, id bigint, product_id bigint, quantity int, sale_date date, loaded_at timestamp",
+)
+
 PRODUCT_SALES = TableSpec(
     "product_sales",
     "id bigint, product_id bigint, quantity int, sale_date date, loaded_at timestamp",
@@ -71,15 +77,22 @@ def window_delta(sales: DataFrame, ds, window: str = "closed") -> DataFrame:
 
 
 def run_daily_summary(store: SummaryStore, sales: DataFrame, products: DataFrame, ds,
-                      window: str = "closed") -> DataFrame:
+                      window: str = "closed", record_set_aside: bool = True) -> DataFrame:
     """Daily job for run date ``ds``; returns the lines it set aside (null or unknown product).
 
     The kept lines are aggregated and added into ``product_sales_summary``
-    once per run date (a retried run writes nothing).
+    once per run date (a retried run writes nothing). With
+    ``record_set_aside`` the set-aside lines are also appended, tagged with
+    the run date, to ``product_sales_set_aside`` -- the run's report, kept
+    once per run date as well.
     """
+    aside = set_aside(sales.where(in_window("sale_date", ds, window=window)), products)
+    if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
+        store.append(SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))), batch_id=str(ds),
+                     check_key=False)
     delta = known_products(window_delta(sales, ds, window), products)
     store.add(PRODUCT_SALES_SUMMARY, delta, batch_id=str(ds))
-    return set_aside(sales.where(in_window("sale_date", ds, window=window)), products)
+    return aside
 
 
 def set_aside_per_run(sales: DataFrame, products: DataFrame, first_ds, last_ds, window: str = "closed") -> DataFrame:

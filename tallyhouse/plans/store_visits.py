@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec
-from tallyhouse.functions import loaded_before_run, on_date
+from tallyhouse.functions import as_date, loaded_before_run, on_date
 from tallyhouse.operators import rows, run_deltas, sum_of, summarize, top_k_per_group
 from tallyhouse.operators.replay import RUN
 from tallyhouse.plans.orders import LAST_RUN
@@ -26,6 +26,12 @@ from tallyhouse.sources import read_table
 STORE_VISITS_SUMMARY = TableSpec(
     "store_visits_summary", "store_id bigint, total_visits bigint, store_visitor_count bigint", key=("store_id",))
 
+#: Readings a daily snapshot set aside for having no store, with the run that did.
+SET_ASIDE = TableSpec(
+    "visits_without_store",
+    "run_date date, visit_id bigint, store_id bigint, visit_date date, visitor_count int, loaded_at timestamp",
+)
+
 INT32_MAX = 2147483647
 
 #: The month a snapshot backfill replays unless told otherwise.
@@ -55,10 +61,21 @@ def null_store_rows(visits: DataFrame, ds) -> DataFrame:
     return visits.where(on_date("visit_date", ds) & F.col("store_id").isNull())
 
 
-def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = False) -> DataFrame:
-    """Daily job for ``ds``: replace ``store_visits_summary`` in full; return the set-aside readings."""
+def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = False,
+                 record_set_aside: bool = True) -> DataFrame:
+    """Daily job for ``ds``: replace ``store_visits_summary`` in full; return the set-aside readings.
+
+    With ``record_set_aside`` the readings without a store are appended,
+    tagged with the run date, to ``visits_without_store`` (once per run date).
+    """
+    aside = null_store_rows(visits, ds)
+    if as_loaded:
+        aside = aside.where(loaded_before_run("loaded_at", ds))
+    if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
+        store.append(SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))), batch_id=str(ds),
+                     check_key=False)
     store.replace(STORE_VISITS_SUMMARY, snapshot(visits, ds, as_loaded), batch_id=str(ds))
-    return null_store_rows(visits, ds)
+    return aside
 
 
 def daily_visits_per_store(visits: DataFrame) -> DataFrame:

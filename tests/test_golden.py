@@ -165,3 +165,14 @@ def test_duplicate_product_key_refuses_publish(spark, store):
     with pytest.raises(KeyViolation):
         store.create_as(spec.name, rows, spec, if_exists="error")
     assert not store.exists(spec.name)
+
+
+def test_set_aside_lines_are_recorded_once_per_run(spark, store, sales, products):
+    extra = spark.createDataFrame([(5, 9, 4, d("2023-04-26"), dt.datetime(2023, 4, 26)),
+                                   (6, None, 1, d("2023-04-26"), dt.datetime(2023, 4, 26))], sales.schema)
+    lines = sales.unionByName(extra)
+    product_sales.run_daily_summary(store, lines, products, d("2023-04-26"))
+    product_sales.run_daily_summary(store, lines, products, d("2023-04-26"))
+    product_sales.run_daily_summary(store, lines, products, d("2023-04-27"))
+    got = sorted((r["run_date"], r["id"]) for r in store.read("product_sales_set_aside").collect())
+    assert got == [(d("2023-04-26"), 5), (d("2023-04-26"), 6), (d("2023-04-27"), 5), (d("2023-04-27"), 6)]
