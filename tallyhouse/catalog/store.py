@@ -145,6 +145,11 @@ class SummaryStore:
         schema = StructType.fromJson(json.loads(last["schema_json"]))
         return self.spark.read.schema(schema).parquet(*json.loads(last["path"]))
 
+    def register_views(self, *tables: str) -> None:
+        """Expose the current versions as temporary views, for ``spark.sql`` queries by table name."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         if self.exists(spec.name):
             return self.read(spec.name)

@@ -169,3 +169,9 @@ def test_references_are_enforced_before_publish(spark, store):
         store.add(spec, spark.createDataFrame([(9, 1)], "product_id bigint, q bigint"), "b", references=refs)
     assert rows(store, "by_product") == [(1, 5)]
     assert store.add(spec, spark.createDataFrame([(2, 1)], "product_id bigint, q bigint"), "b", references=refs)
+
+
+def test_views_for_sql(spark, store):
+    store.publish("totals", spark.createDataFrame([(1, 10)], "k bigint, n bigint"), SPEC)
+    store.register_views("totals")
+    assert spark.sql("SELECT n FROM totals WHERE k = 1").collect()[0][0] == 10
