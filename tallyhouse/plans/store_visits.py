@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec
-from tallyhouse.functions import as_date, loaded_before_run, on_date
+from tallyhouse.functions import as_date, loaded_before_run, on_date, run_dates
 from tallyhouse.operators import rows, run_deltas, sum_of, summarize, top_k_per_group
 from tallyhouse.operators.replay import RUN
 from tallyhouse.plans.orders import LAST_RUN
@@ -26,6 +26,10 @@ from tallyhouse.sources import read_table
 STORE_VISITS_SUMMARY = TableSpec(
     "store_visits_summary", "store_id bigint, total_visits bigint, store_visitor_count bigint", key=("store_id",))
 
+SNAPSHOT_HISTORY = TableSpec(
+    "store_visits_history", "run_date date, store_id bigint, total_visits bigint, store_visitor_count bigint",
+    key=("run_date", "store_id"))
+
 #: Readings a daily snapshot set aside for having no store, with the run that did.
 SET_ASIDE = TableSpec(
     "visits_without_store",
@@ -78,6 +82,19 @@ def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = F
     return aside
 
 
+def run_snapshot_history(store: SummaryStore, visits: DataFrame, ds) -> bool:
+    """Daily job keeping history: append the run date's snapshot to ``store_visits_history``.
+
+    Keyed by (run_date, store_id); only the new day's rows are written, and a
+    run date already appended is skipped.
+    """
+    if store.is_applied(SNAPSHOT_HISTORY.name, str(ds)):
+        return False
+    rows = snapshot(visits, ds).select(F.lit(as_date(ds)).alias("run_date"), "*")
+    store.append(SNAPSHOT_HISTORY, rows, batch_id=str(ds))
+    return True
+
+
 def daily_visits_per_store(visits: DataFrame) -> DataFrame:
     """Backfill: the snapshot of every date at once, per (store_id, visit_date)."""
     known = visits.where(F.col("store_id").isNotNull() & F.col("visit_date").isNotNull())
@@ -128,6 +145,16 @@ def snapshot_as_loaded_job(spark: SparkSession, source_dir: str, ds=LAST_RUN) ->
     return snapshot_job(spark, source_dir, ds, as_loaded=True)
 
 
+def snapshot_history_job(spark: SparkSession, source_dir: str, first_ds=BACKFILL_START, last_ds=BACKFILL_END,
+                         root: str | None = None) -> DataFrame:
+    """Run the history-keeping snapshot for each run date in order; return the history table."""
+    store = SummaryStore(spark, root or workspace(spark, "store_visits_history"))
+    visits = _visits(spark, source_dir)
+    for ds in run_dates(first_ds, last_ds):
+        run_snapshot_history(store, visits, ds)
+    return store.read(SNAPSHOT_HISTORY.name)
+
+
 def daily_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_visits_per_store(_visits(spark, source_dir))
 
