@@ -5,7 +5,8 @@ cannot be overwritten while the same job reads it. Each table in a store is
 therefore a folder of immutable versions plus a log:
 
     <root>/<table>/v00000003-<id>/   rows written by one change
-    <root>/<table>/_log/             one small parquet file per change
+    <root>/<table>/_log/version=N/   one small parquet file per change
+    <root>/<table>/_log_checkpoint/  every 100 changes, all entries so far in one file
 
 A version is the list of folders its log entry names: a rewrite names one
 new folder, an append names the previous folders plus one holding only the
@@ -49,6 +50,9 @@ LOG_SCHEMA = StructType([
     StructField("committed_at", TimestampType()),
 ])
 
+#: A log checkpoint: every entry up to and including version ``upto``.
+CHECKPOINT_SCHEMA = StructType([*LOG_SCHEMA.fields, StructField("upto", LongType())])
+
 
 _PART = "_part"
 
@@ -85,9 +89,10 @@ class StagedVersion:
 class SummaryStore:
     """Tables under one root folder (shared storage), each with versions and a log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.checkpoint_every = checkpoint_every
         # Log entries read so far, per table. The store assumes one writer per
         # table, so after the first read it keeps the entries it commits itself
         # instead of listing the log folder again for every question.
@@ -97,6 +102,9 @@ class SummaryStore:
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
 
+    def _checkpoint_path(self, table: str) -> str:
+        return f"{self.root}/{table}/_log_checkpoint"
+
     def history(self, table: str) -> DataFrame:
         """The table's log, one row per change (empty if the table never existed)."""
         try:
@@ -105,10 +113,25 @@ class SummaryStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _log(self, table: str) -> list[dict]:
+        """The log entries as dicts, read once per table: the newest checkpoint plus later entries.
+
+        Entries are stored one folder per version, so the entries after the
+        checkpoint are found by partition pruning without reading the rest.
+        """
         if table not in self._entries:
-            # One entry per change: metadata whose size is the number of runs, not of data.
-            rows = self.history(table).drop("committed_at").collect()
-            self._entries[table] = sorted((r.asDict() for r in rows), key=lambda e: e["version"])
+            entries, upto = [], None
+            try:
+                checkpoints = self.spark.read.schema(CHECKPOINT_SCHEMA).parquet(self._checkpoint_path(table))
+                upto = checkpoints.agg(F.max("upto")).collect()[0][0]
+            except AnalysisException:
+                checkpoints = None
+            if upto is not None:
+                entries = [r.asDict() for r in checkpoints.where(F.col("upto") == upto).drop("upto").collect()]
+            newer = self.history(table)
+            if upto is not None:
+                newer = newer.where(F.col("version") > upto)
+            entries += [r.asDict() for r in newer.collect()]
+            self._entries[table] = sorted(entries, key=lambda e: e["version"])
         return self._entries[table]
 
     def refresh(self, table: str | None = None) -> None:
@@ -129,8 +152,14 @@ class SummaryStore:
         # One literal row built in the JVM: no Python rows to serialise, a one-task write.
         row = self.spark.range(1).select(
             *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(entry, LOG_SCHEMA.fields)])
-        row.write.mode("append").parquet(self._log_path(table))
-        self._log(table).append(dict(zip(LOG_SCHEMA.fieldNames()[:-1], entry[:-1])))
+        row.write.mode("append").partitionBy("version").parquet(self._log_path(table))
+        log = self._log(table)
+        log.append(dict(zip(LOG_SCHEMA.fieldNames(), entry)))
+        if self.checkpoint_every and version % self.checkpoint_every == 0:
+            # Every so many changes, all entries so far in one file: readers start from there.
+            snapshot = self.spark.createDataFrame([(*[e[f] for f in LOG_SCHEMA.fieldNames()], version) for e in log],
+                                                  CHECKPOINT_SCHEMA)
+            snapshot.coalesce(1).write.mode("append").partitionBy("upto").parquet(self._checkpoint_path(table))
 
     # -- reading ---------------------------------------------------------
     def exists(self, table: str) -> bool:

@@ -175,3 +175,18 @@ def test_views_for_sql(spark, store):
     store.publish("totals", spark.createDataFrame([(1, 10)], "k bigint, n bigint"), SPEC)
     store.register_views("totals")
     assert spark.sql("SELECT n FROM totals WHERE k = 1").collect()[0][0] == 10
+
+
+def test_log_checkpoints_do_not_change_what_readers_see(spark):
+    from tallyhouse.session import workspace
+
+    root = workspace(spark, "checkpointed")
+    store = SummaryStore(spark, root, checkpoint_every=3)
+    for i in range(8):
+        store.add(SPEC, spark.createDataFrame([(i % 3, 1)], "k bigint, n bigint"), batch_id=f"b{i}")
+    fresh = SummaryStore(spark, root, checkpoint_every=3)
+    assert rows(fresh) == [(0, 3), (1, 3), (2, 2)]
+    assert fresh.is_applied("totals", "b1") and fresh.is_applied("totals", "b7")
+    assert fresh.add(SPEC, spark.createDataFrame([(0, 1)], "k bigint, n bigint"), batch_id="b4") is False
+    assert spark.read.parquet(f"{root}/totals/_log_checkpoint").select("upto").distinct().count() == 2
+    assert fresh.history("totals").count() == 8
