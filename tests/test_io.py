@@ -100,3 +100,21 @@ def test_aggregate_runs_at_the_source(spark):
                url, "trans", mode="overwrite")
     got = query_jdbc(spark, url, 'SELECT "account_id", COUNT(*) AS n FROM trans GROUP BY "account_id"').collect()
     assert sorted((r[0], r[1]) for r in got) == [(0, 5), (1, 5)]
+
+
+def test_failed_jdbc_replace_keeps_the_old_table_and_a_rerun_loads_exactly_once(spark):
+    from pyspark.sql import functions as F
+
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    good = spark.createDataFrame([(i, i * 2) for i in range(20)], "account_id bigint, n bigint")
+    replace_jdbc_table(good.where("account_id < 5"), url, "account_summary")
+    # A load that breaks halfway: some rows are computed, one raises.
+    broken = good.repartition(4).select(
+        "account_id", F.when(F.col("account_id") == 17, F.raise_error(F.lit("load stopped"))).otherwise(F.col("n"))
+        .alias("n"))
+    with pytest.raises(Exception):
+        replace_jdbc_table(broken, url, "account_summary")
+    assert sorted(r[0] for r in read_jdbc(spark, url, "account_summary").collect()) == list(range(5))
+    replace_jdbc_table(good, url, "account_summary")
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, "account_summary").collect()) == sorted(
+        tuple(r) for r in good.collect())
