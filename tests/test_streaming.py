@@ -44,3 +44,26 @@ def test_batch_size_does_not_matter(spark):
     one = jobs.orders_daily_summary(spark, f"{source}/*/*.parquet", schema, f"{root}/a", 1)
     all_at_once = jobs.orders_daily_summary(spark, f"{source}/*/*.parquet", schema, f"{root}/b", None)
     assert sorted(one.collect()) == sorted(all_at_once.collect())
+
+
+def test_replayed_micro_batch_is_applied_once(spark):
+    import os
+
+    root = workspace(spark, "stream")
+    source = f"{root}/in"
+    for i in range(3):
+        _orders(spark, i * 10, i * 10 + 10).coalesce(1).write.parquet(f"{source}/c{i}")
+    schema = _orders(spark, 0, 1).schema
+    first = jobs.orders_daily_summary(spark, f"{source}/*/*.parquet", schema, f"{root}/state", 1)
+    before = sorted(first.collect())
+    # Forget that the last micro-batch finished, as after a crash right after its publish:
+    # the restarted stream runs that batch again under the same id.
+    commits = f"{root}/state/_checkpoints/orders_summary/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")  # the local file system's checksum of that file
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = jobs.orders_daily_summary(spark, f"{source}/*/*.parquet", schema, f"{root}/state", 1)
+    assert os.path.exists(os.path.join(commits, last))  # the batch ran again and committed
+    assert sorted(again.collect()) == before
