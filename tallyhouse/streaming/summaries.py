@@ -45,9 +45,13 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
                      quarantine: BatchFn | None = None, quarantine_spec: TableSpec | None = None,
                      after_batch: Callable[[SummaryStore, int], None] | None = None,
                      merge: Callable[[SummaryStore, TableSpec, DataFrame, str], object] | None = None,
-                     batch_column: str | None = None, query_name: str | None = None) -> StreamingQuery:
+                     batch_column: str | None = None, query_name: str | None = None,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Process every file available now into ``spec`` (additive merge per micro-batch), then stop.
 
+    With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps running,
+    starting a micro-batch at that interval, and is returned while running.
+
     ``delta`` turns a micro-batch of rows into per-key measures; sums merge
     skipping nulls, so the result does not depend on batch sizes. With
     ``quarantine``, rows it selects are appended to ``quarantine_spec`` (once
@@ -79,12 +83,16 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start()
-    query.awaitTermination()
+    if not processing_time:
+        query.awaitTermination()
     return query
 
 

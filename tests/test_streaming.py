@@ -67,3 +67,26 @@ def test_replayed_micro_batch_is_applied_once(spark):
     again = jobs.orders_daily_summary(spark, f"{source}/*/*.parquet", schema, f"{root}/state", 1)
     assert os.path.exists(os.path.join(commits, last))  # the batch ran again and committed
     assert sorted(again.collect()) == before
+
+
+def test_continuous_mode_runs_until_stopped(spark):
+    from tallyhouse.catalog import SummaryStore
+    from tallyhouse.plans.orders import ORDERS_SUMMARY, daily_totals
+    from tallyhouse.streaming import file_stream, maintain_summary
+
+    root = workspace(spark, "stream")
+    _orders(spark, 0, 20).coalesce(1).write.parquet(f"{root}/in/c0")
+    schema = _orders(spark, 0, 1).schema
+    store = SummaryStore(spark, f"{root}/state")
+    query = maintain_summary(file_stream(spark, f"{root}/in/*/*.parquet", schema), store, ORDERS_SUMMARY,
+                             daily_totals, f"{root}/checkpoint", processing_time="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        _orders(spark, 20, 40).coalesce(1).write.parquet(f"{root}/in/c1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store.refresh()
+    want = daily_totals(_orders(spark, 0, 40))
+    assert sorted(store.read("orders_summary").collect()) == sorted(want.collect())
