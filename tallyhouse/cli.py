@@ -66,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("job", choices=["orders-summary", "product-sales-summary", "rep-region-summary",
                                         "store-visits-snapshot", "rep-report", "replay-orders",
-                                        "account-summary-csv", "top-occupations", *STREAMS])
+                                        "account-summary-csv", "top-occupations", "check-key", "check-reference",
+                                        *STREAMS])
     parser.add_argument("--source", required=True, help="folder of <table>.parquet files, or a CSV feed")
     parser.add_argument("--store", help="summary store root (shared storage)")
     parser.add_argument("--ds", help="run date, YYYY-MM-DD")
@@ -78,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--dims", help="stream jobs: folder of the dimension tables (products, sales_reps, regions)")
     parser.add_argument("--max-files", type=int, help="stream jobs: files per micro-batch")
+    parser.add_argument("--table", help="checks: the table to check")
+    parser.add_argument("--key", help="checks: key column(s) of --table, or its referencing column(s), comma separated")
+    parser.add_argument("--parent", help="check-reference: the referenced table")
+    parser.add_argument("--parent-key", help="check-reference: its key column")
     args = parser.parse_args(argv)
     spark = build_session(f"tallyhouse-{args.job}")
     if args.job in ("orders-summary", "product-sales-summary", "rep-region-summary", "store-visits-snapshot",
@@ -92,9 +97,30 @@ def main(argv: list[str] | None = None) -> int:
         occupations.top_occupations_report(spark, args.source, args.out)
     elif args.job in STREAMS:
         _stream(args, spark)
+    elif args.job in ("check-key", "check-reference"):
+        return _check(args, spark)
     return 0
 
 
+def _check(args, spark) -> int:
+    """Write the violations to ``--out`` (if given); exit status 1 when there are any."""
+    from tallyhouse.operators import key_violations, orphans
+
+    table = read_table(spark, args.source, args.table)
+    keys = args.key.split(",")
+    if args.job == "check-key":
+        bad = key_violations(table, keys)
+    else:
+        bad = orphans(table, read_table(spark, args.source, args.parent), keys, args.parent_key.split(","))
+    if args.out:
+        bad.write.mode("errorifexists").parquet(args.out)
+        found = spark.read.parquet(args.out).limit(1).count()
+    else:
+        found = bad.limit(1).count()
+    print(f"{args.job} {args.table}: {'violations found' if found else 'ok'}")
+    return 1 if found else 0
+
+
 STREAMS = ["stream-orders", "stream-product-sales", "stream-rep-region", "stream-accounts", "stream-store-visits",
            "stream-store-day-visits"]
 

@@ -36,3 +36,13 @@ def test_stream_from_the_command_line(spark, data_dir):
     got = sorted(SummaryStore(spark, f"{root}/store").read("account_summary").collect())
     want = sorted(accounts.account_totals(spark.read.parquet(f"{data_dir}/odd/trans.parquet")).collect())
     assert got == want
+
+
+def test_checks_from_the_command_line(spark, data_dir):
+    out = workspace(spark, "cli_check")
+    src = f"{data_dir}/odd"
+    assert main(["check-key", "--source", src, "--table", "products", "--key", "id"]) == 0
+    assert main(["check-key", "--source", src, "--table", "regions", "--key", "id", "--out", f"{out}/k"]) == 1
+    assert spark.read.parquet(f"{out}/k").count() >= 1
+    assert main(["check-reference", "--source", src, "--table", "product_sales", "--key", "product_id",
+                 "--parent", "products", "--parent-key", "id", "--out", f"{out}/r"]) == 1
