@@ -176,3 +176,39 @@ def test_set_aside_lines_are_recorded_once_per_run(spark, store, sales, products
     product_sales.run_daily_summary(store, lines, products, d("2023-04-27"))
     got = sorted((r["run_date"], r["id"]) for r in store.read("product_sales_set_aside").collect())
     assert got == [(d("2023-04-26"), 5), (d("2023-04-26"), 6), (d("2023-04-27"), 5), (d("2023-04-27"), 6)]
+
+
+def test_append_batch_quarantines_rows_breaking_key_rules(spark, store, sales, products):
+    store.create_as("product_sales", sales, product_sales.PRODUCT_SALES, if_exists="error")
+    ts = dt.datetime(2023, 5, 1)
+    # Batch with text ids and bigint quantities: a stored id, a repeated id, an unknown product, a null product.
+    batch = spark.createDataFrame(
+        [("1", 1, 2, d("2023-05-01"), ts), ("7", 2, 1, d("2023-05-01"), ts), ("7", 3, 1, d("2023-05-01"), ts),
+         ("8", 99, 1, d("2023-05-01"), ts), ("9", None, 4, d("2023-05-01"), ts), ("10", 3, 5, d("2023-05-01"), ts)],
+        "id string, product_id bigint, quantity bigint, sale_date date, loaded_at timestamp")
+    quarantine = product_sales.append_batch(store, batch, products, batch_id="b1")
+    assert sorted((r["id"], r["reason"]) for r in quarantine.collect()) == [
+        (1, "stored_id"), (7, "repeated_id"), (7, "repeated_id"), (8, "unknown_product")]
+    stored = store.read("product_sales")
+    assert sorted(r["id"] for r in stored.collect()) == [1, 2, 3, 4, 9, 10]
+    assert dict(stored.dtypes)["quantity"] == "int"
+
+
+def test_top_occupations_report_file(spark):
+    from tallyhouse.plans import occupations
+    from tallyhouse.session import workspace
+    from tallyhouse.sinks import export_csv
+
+    feed = workspace(spark, "feed")
+    # Feed rows made up for the test, in file order; the empty value and \N are ordinary values.
+    values = ["writer", "actor", "actor", "director", "writer", "", "\\N", "Actor", "writer "]
+    rows = [(f"t{i}", str(i), f"p{i}", v, "\\N", "\\N") for i, v in enumerate(values)]
+    export_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in occupations.PRINCIPALS_COLUMNS))
+               .coalesce(1), feed, header=True)
+    report = workspace(spark, "report")
+    got = [tuple(r) for r in occupations.top_occupations_report(spark, feed, report, k=4).collect()]
+    assert got == [("writer", 2), ("actor", 2), ("director", 1), ("", 1)]
+    import glob
+
+    files = glob.glob(f"{report}/part-*.csv")
+    assert len(files) == 1 and open(files[0]).read().splitlines()[:2] == ["occupation,count", "writer,2"]
