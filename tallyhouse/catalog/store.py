@@ -134,6 +134,15 @@ class SummaryStore:
             self._entries[table] = sorted(entries, key=lambda e: e["version"])
         return self._entries[table]
 
+    def load(self, *tables: str) -> None:
+        """Read the logs of ``tables`` now (e.g. before changing several tables from parallel threads).
+
+        Different tables may then be changed concurrently from one process;
+        one table is changed by one writer at a time.
+        """
+        for table in tables:
+            self._log(table)
+
     def refresh(self, table: str | None = None) -> None:
         """Forget cached log entries (after another process changed the table)."""
         if table is None:

@@ -12,6 +12,8 @@ holds about a tenth of all lines) and only that result meets ``products``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,11 +89,16 @@ def run_daily_summary(store: SummaryStore, sales: DataFrame, products: DataFrame
     once per run date as well.
     """
     aside = set_aside(sales.where(in_window("sale_date", ds, window=window)), products)
-    if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
-        store.append(SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))), batch_id=str(ds),
-                     check_key=False)
     delta = known_products(window_delta(sales, ds, window), products)
-    store.add(PRODUCT_SALES_SUMMARY, delta, batch_id=str(ds))
+    store.load(SET_ASIDE.name, PRODUCT_SALES_SUMMARY.name)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # The two tables are independent: their Spark jobs run side by side.
+        pending = [pool.submit(store.add, PRODUCT_SALES_SUMMARY, delta, str(ds))]
+        if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
+            pending.append(pool.submit(store.append, SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))),
+                                       str(ds), False))
+        for job in pending:
+            job.result()
     return aside
 
 
