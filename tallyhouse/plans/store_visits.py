@@ -10,6 +10,8 @@ store-days whose totals would overflow the 32-bit columns older summaries used.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +77,15 @@ def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = F
     aside = null_store_rows(visits, ds)
     if as_loaded:
         aside = aside.where(loaded_before_run("loaded_at", ds))
-    if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
-        store.append(SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))), batch_id=str(ds),
-                     check_key=False)
-    store.replace(STORE_VISITS_SUMMARY, snapshot(visits, ds, as_loaded), batch_id=str(ds))
+    store.load(SET_ASIDE.name, STORE_VISITS_SUMMARY.name)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # The snapshot and the set-aside report are different tables: publish them side by side.
+        pending = [pool.submit(store.replace, STORE_VISITS_SUMMARY, snapshot(visits, ds, as_loaded), str(ds))]
+        if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
+            pending.append(pool.submit(store.append, SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))),
+                                       str(ds), False))
+        for job in pending:
+            job.result()
     return aside
 
 

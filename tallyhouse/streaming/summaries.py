@@ -17,6 +17,7 @@ keys, so a row dated long ago simply adds to its own key when it arrives.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,7 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
     """
     if not store.exists(spec.name):
         store.create(spec, if_exists="ignore")
+    store.load(*[t.name for t in (spec, quarantine_spec) if t is not None])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
@@ -71,13 +73,19 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
             batch = batch.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
         batch = batch.persist()
         try:
+            tasks = []
             if quarantine is not None and quarantine_spec is not None:
                 if not store.is_applied(quarantine_spec.name, key):
-                    store.append(quarantine_spec, quarantine(batch), batch_id=key, check_key=False)
+                    tasks.append(lambda: store.append(quarantine_spec, quarantine(batch), batch_id=key,
+                                                      check_key=False))
             if merge is None:
-                store.add(spec, delta(batch), batch_id=key, strict=False)
+                tasks.append(lambda: store.add(spec, delta(batch), batch_id=key, strict=False))
             elif not store.is_applied(spec.name, key):
-                merge(store, spec, delta(batch), key)
+                tasks.append(lambda: merge(store, spec, delta(batch), key))
+            # The quarantine and the summary are different tables: publish them side by side.
+            with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+                for done in [pool.submit(t) for t in tasks]:
+                    done.result()
             if after_batch is not None:
                 after_batch(store, batch_id)
         finally:
