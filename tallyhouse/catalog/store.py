@@ -87,7 +87,11 @@ class StagedVersion:
 
 
 class SummaryStore:
-    """Tables under one root folder (shared storage), each with versions and a log."""
+    """Tables under one root folder (shared storage), each with versions and a log.
+
+    ``checkpoint_every`` sets how many log entries are written between log
+    checkpoints (readers start from the newest checkpoint).
+    """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint_every: int = 100):
         self.spark = spark
