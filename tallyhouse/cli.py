@@ -35,6 +35,13 @@ def _dates(args) -> list:
 
 
 def _daily(args, spark) -> None:
+    if args.job == "rep-report":
+        # An all-time report: no run date.
+        store = SummaryStore(spark, args.store)
+        rep_sales.publish_rep_report(store, read_table(spark, args.source, "transactions"),
+                                     read_table(spark, args.source, "sales_reps"),
+                                     read_table(spark, args.source, "regions"), refresh=args.refresh)
+        return
     for ds in _dates(args):
         _daily_run(args, spark, ds)
 
@@ -58,8 +65,6 @@ def _daily_run(args, spark, ds) -> None:
         aside = store_visits.run_snapshot(store, t("daily_visits"), ds)
         if aside_path:
             aside.write.mode("errorifexists").parquet(aside_path)
-    elif args.job == "rep-report":
-        rep_sales.publish_rep_report(store, t("transactions"), t("sales_reps"), t("regions"), refresh=args.refresh)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -46,3 +46,19 @@ def test_checks_from_the_command_line(spark, data_dir):
     assert spark.read.parquet(f"{out}/k").count() >= 1
     assert main(["check-reference", "--source", src, "--table", "product_sales", "--key", "product_id",
                  "--parent", "products", "--parent-key", "id", "--out", f"{out}/r"]) == 1
+
+
+def test_report_once_or_refreshed_and_snapshot_set_aside(spark, data_dir):
+    root = workspace(spark, "cli_report")
+    src = f"{data_dir}/odd"
+    main(["rep-report", "--source", src, "--store", root])
+    main(["rep-report", "--source", src, "--store", root])
+    store = SummaryStore(spark, root)
+    assert store.history("sales_reps_final").count() == 1
+    main(["rep-report", "--source", src, "--store", root, "--refresh"])
+    store.refresh()
+    assert store.history("sales_reps_final").count() == 2
+    aside = f"{root}/aside"
+    main(["store-visits-snapshot", "--source", src, "--store", root, "--ds", "2023-05-04", "--set-aside", aside])
+    no_store = spark.read.parquet(f"{src}/daily_visits.parquet").where("store_id IS NULL AND visit_date = '2023-05-04'")
+    assert spark.read.parquet(f"{aside}/2023-05-04").count() == no_store.count()
