@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.shingles import shingle_set, word_hashes
-from tallyhouse.llm.signature_tree import bitmaps, connect
+from tallyhouse.llm.shingles import scramble, shingle_set, word_hashes
+from tallyhouse.llm.signature_tree import at_width, bitmap, connect, possible
 from tallyhouse.llm.tables import settled
 from tallyhouse.sources import read_table
 
@@ -68,15 +68,14 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     by_value = np.argsort(order)
     sent = docs.sparkSession.sparkContext.broadcast((order[by_value], by_value))
 
-    @F.pandas_udf("n_shingles long, set_id long, first array<long>, level int, bits binary")
+    @F.pandas_udf("n_shingles long, set_id long, first array<long>, bits binary")
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for elements in _sets(batch, width):
-                level, bits = bitmaps(elements)
-                set_id = hash_of_set(elements)
-                rows.append((len(elements), set_id, first_elements(elements, *sent.value, percent).view(np.int64), level, bits.tobytes()))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "first", "level", "bits"])
+                first = first_elements(elements, *sent.value, percent).view(np.int64)
+                rows.append((len(elements), hash_of_set(elements), first, bitmap(elements).tobytes()))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "first", "bits"])
 
     return docs.select("id", sketches("text").alias("s")).select("id", "s.*")
 
@@ -95,66 +94,102 @@ def _star(ids: np.ndarray, groups: np.ndarray) -> pd.DataFrame:
 
 def possible_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that tie together all classes that may be alike, a few per class."""
-    meetings = (
-        classes.select("set_id", F.explode("first").alias("element")).groupBy("element")
-        .agg(F.sort_array(F.collect_list("set_id")).alias("met")).where(F.size("met") > 1)
-        # Copies with few changes meet at dozens of elements in the same company: once is enough.
-        .select("met").distinct().select(F.xxhash64("met").alias("meeting"), F.explode("met").alias("set_id")))
-    company = (meetings.join(classes.select("set_id", "n_shingles", "level", "bits"), "set_id")
-               .groupBy("meeting").agg(F.collect_list(F.struct("set_id", "n_shingles", "level", "bits")).alias("met")).select("met"))
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, starts in _runs(batches, "element"):
+            ids, lengths = rows["set_id"].to_numpy(), np.diff(np.append(starts, len(rows)))
+            # Copies with few changes meet at dozens of elements in the same company: that is one meeting.
+            company = np.add.reduceat(scramble(ids.view(np.uint64)), starts).view(np.int64)
+            several = np.repeat(lengths > 1, lengths)
+            yield pd.DataFrame({"meeting": np.repeat(company, lengths)[several], "set_id": ids[several]}).drop_duplicates()
 
     def tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for met in batch["met"]:
-                ids, sizes, levels = (np.array([m[c] for m in met], dtype=np.int64) for c in ("set_id", "n_shingles", "level"))
-                bits = np.frombuffer(b"".join(m["bits"] for m in met), dtype=np.uint64).reshape(len(met), 2, -1)
-                yield _star(ids, connect(sizes, levels, bits, percent))
-
-    return company.mapInPandas(tie, "a long, b long").distinct()
+        for rows, starts in _runs(batches, "meeting"):
+            ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+            maps = [np.frombuffer(b, dtype=np.uint64) for b in rows["bits"]]
+            widths, ends = np.fromiter(map(len, maps), dtype=np.int64), np.append(starts[1:], len(rows))
+            # Most meetings are of two; they are looked at together, by width.
+            twos = starts[ends - starts == 2]
+            narrow, wide = (choose(widths[twos], widths[twos + 1]) for choose in (np.minimum, np.maximum))
+            for width in np.unique(narrow):
+                a = twos[(narrow == width) & (wide <= 2 * width)]
+                if len(a):
+                    left, right = (at_width((maps[i] for i in side), width) for side in (a, a + 1))
+                    a = a[possible(sizes[a], left, sizes[a + 1], right, percent)]
+                    yield pd.DataFrame({"a": ids[a], "b": ids[a + 1]})
+            for first, end in zip(starts, ends, strict=True):
+                if end - first > 2:
+                    met = slice(first, end)
+                    yield _star(ids[met], connect(sizes[met], maps[met], percent))
+
+    elements = classes.select("set_id", F.explode("first").alias("element"))
+    meetings = elements.repartition("element").sortWithinPartitions("element", "set_id").mapInPandas(meet, "meeting long, set_id long").distinct()
+    company = meetings.join(classes.select("set_id", "n_shingles", "bits"), "set_id")
+    return company.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(tie, "a long, b long").distinct()
 
 
 def exact_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that tie together the linked classes of each cluster; ``members`` holds (cluster, set_id, text)."""
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([s.view(np.int64) for s in _sets(batch, width)], dtype=object)
-
-    clusters = (members.select("cluster", "set_id", elements("text").alias("elements"))
-                .groupBy("cluster").agg(F.collect_list(F.struct("set_id", "elements")).alias("sets")).select("sets"))
+            yield pd.Series([s.tobytes() for s in _sets(batch, width)], dtype=object)
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cluster in batch["sets"]:
-                ids = np.array([m["set_id"] for m in cluster], dtype=np.int64)
-                sets = [np.asarray(m["elements"], dtype=np.int64).view(np.uint64) for m in cluster]
-                yield _star(ids, connect_exactly(sets, percent))
-
-    return clusters.mapInPandas(join, "a long, b long")
+        for rows, starts in _runs(batches, "cluster"):
+            for cluster in np.split(np.arange(len(rows)), starts[1:]):
+                sets = [np.frombuffer(e, dtype=np.uint64) for e in rows["elements"].iloc[cluster]]
+                yield _star(rows["set_id"].to_numpy()[cluster], connect_exactly(sets, percent))
+
+    sets = members.select("cluster", "set_id", elements("text").alias("elements"))
+    return sets.repartition("cluster").sortWithinPartitions("cluster").mapInPandas(join, "a long, b long")
+
+
+def _runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows sorted by a key, with the place where each key starts; no key is spread over two tables."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        values = batch[key].to_numpy()
+        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(batch) else []
+        if len(starts) and held and held[-1][key].iloc[-1] != values[0] or len(starts) > 1:
+            # The last key of this batch may go on in the next one.
+            held.append(batch.iloc[:starts[-1]])
+            rows = pd.concat(held, ignore_index=True)
+            values = rows[key].to_numpy()
+            yield rows, np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+            held = [batch.iloc[starts[-1]:]]
+        elif len(batch):
+            held.append(batch)
+    if held:
+        rows = pd.concat(held, ignore_index=True)
+        values = rows[key].to_numpy()
+        yield rows, np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
 def connect_exactly(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group number per set, linking exactly those with 100 * common elements >= percent * all elements."""
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
-    levels, bits = zip(*map(bitmaps, sets), strict=True)
-
     # Elements that two sets or more hold are numbered; no other can be common.
     _, number, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = holders > 1
     columns = np.cumsum(shared) - 1
     held = [columns[n[shared[n]]] for n in np.split(number, np.cumsum(sizes)[:-1])]
 
-    def table(rows: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(rows), int(shared.sum())), dtype=np.float32)
+    place = np.full(int(shared.sum()) + 1, -1)
+
+    def table(rows: np.ndarray, width: int) -> np.ndarray:
+        out = np.zeros((len(rows), width + 1), dtype=np.float32)
         for row, i in zip(out, rows, strict=True):
-            row[held[i]] = 1
-        return out
+            row[place[held[i]]] = 1
+        return out[:, :-1]
 
     def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        common = (table(a) @ table(b).T).astype(np.int64)
+        both = np.unique(np.concatenate([held[i] for i in a]))
+        place[both] = np.arange(len(both))
+        common = (table(a, len(both)) @ table(b, len(both)).T).astype(np.int64)
+        place[both] = -1
         return 100 * common >= percent * (sizes[a][:, None] + sizes[b] - common)
 
-    return connect(sizes, np.array(levels), np.stack(bits), percent, alike)
+    return connect(sizes, [bitmap(s) for s in sets], percent, alike)
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -169,7 +204,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     sketches = settled(sketch(plain, width, percent), "sketches")
     filled = sketches.where("n_shingles > 0")
     classes = settled(filled.groupBy("set_id").agg(
-        F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "first", "level", "bits"))), "classes")
+        F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "first", "bits"))), "classes")
     clusters = settled(components(possible_links(classes, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "clusters")
     members = clusters.join(classes.select("set_id", "id"), "set_id").join(plain, "id").select("cluster", "set_id", "text")
     linked = components(exact_links(members, width, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("linked"))

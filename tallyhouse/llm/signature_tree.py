@@ -9,28 +9,25 @@ connected, the whole pair of subtrees is passed over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-_BITS = 512
 _LEAF = 32
 _FANOUT = 8
 
 
-def bitmaps(elements: np.ndarray) -> tuple[int, np.ndarray]:
-    """A level and two bitmaps of a set, the second one of the next level.
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """A set's bitmap, as 64-bit words: at least two bits per element, so that it stays sparse."""
+    width = 1 << max(6, (2 * len(elements)).bit_length())
+    bits = np.zeros(width, dtype=bool)
+    bits[elements % np.uint64(width)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
-    A level keeps a quarter of the elements of the one before, picked by hash,
-    so that bitmaps stay sparse. Sets of comparable size share at least one level.
-    """
-    level = max(0, (int(max(len(elements), 1)).bit_length() - 7) // 2)
-    out = np.zeros((2, _BITS // 64), dtype=np.uint64)
-    for i in range(2):
-        picked = elements[(elements >> np.uint64(9)) % np.uint64(4 ** (level + i)) == 0]
-        places = np.unique(picked % np.uint64(_BITS))
-        np.bitwise_or.at(out[i], (places // np.uint64(64)).astype(np.int64), np.uint64(1) << (places % np.uint64(64)))
-    return level, out
+
+def at_width(maps: Iterable[np.ndarray], words: int) -> np.ndarray:
+    """Bitmaps of ``words`` words each; those of twice the width are folded."""
+    return np.stack([m if len(m) == words else m[:words] | m[words:] for m in maps])
 
 
 class Links:
@@ -46,34 +43,34 @@ class Links:
                 self.group[self.group == max(x, y)] = min(x, y)
 
 
-def _missing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Bits of each row of a that are not in each row of b."""
-    return np.bitwise_count(a[:, None, :] & ~b[None, :, :]).sum(axis=2, dtype=np.int64)
-
-
 def possible(sizes_a: np.ndarray, bits_a: np.ndarray, sizes_b: np.ndarray, bits_b: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs may be ``percent`` alike, by size and bitmaps of one level; never rules out a pair that is."""
-    small, large = np.minimum(sizes_a[:, None], sizes_b), np.maximum(sizes_a[:, None], sizes_b)
-    # Sets that alike have at least this many elements in common; whatever one lacks of the other is bounded so.
-    common = -(-percent * (sizes_a[:, None] + sizes_b) // (100 + percent))
-    return ((100 * small >= percent * large) & (_missing(bits_a, bits_b) <= sizes_a[:, None] - common)
-            & (_missing(bits_b, bits_a).T <= sizes_b - common))
+    """Which pairs may be ``percent`` alike, by size and bitmaps of one level; never rules out a pair that is.
+
+    Each common element needs its bit on both sides, so a bit on one side alone
+    is an element that the other side lacks.
+    """
+    common = -(-percent * (sizes_a + sizes_b) // (100 + percent))  # fewer than these are not enough
+    lacking_b = np.bitwise_count(bits_a & ~bits_b).sum(axis=-1, dtype=np.int64)
+    lacking_a = np.bitwise_count(bits_b & ~bits_a).sum(axis=-1, dtype=np.int64)
+    return (common <= np.minimum(sizes_a, sizes_b)) & (lacking_b <= sizes_a - common) & (lacking_a <= sizes_b - common)
 
 
-def connect(sizes: np.ndarray, levels: np.ndarray, bits: np.ndarray, percent: int,
+def connect(sizes: np.ndarray, maps: Sequence[np.ndarray], percent: int,
             check: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Group number per set, after linking all pairs that pass ``check``, or that may be alike if there is none.
 
-    ``check`` gets the numbers of two lists of sets and returns which pairs are linked.
+    ``check`` gets the numbers of two lists of sets and returns which pairs are
+    linked. ``percent`` is over 50, so bitmaps of linked sets differ by one width at most.
     """
     links = Links(len(sizes))
-    for level in np.unique(np.concatenate([levels, levels + 1])):
-        # Pairs are compared at their highest common level: there their bitmaps are sparsest.
-        own = np.flatnonzero((levels == level) | (levels + 1 == level))
+    widths = np.fromiter(map(len, maps), dtype=np.int64, count=len(maps))
+    for width in np.unique(widths):
+        # A pair is compared at the width of the smaller set.
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
         if len(own) < 2:
             continue
-        of_level = bits[own, level - levels[own]]
-        order = np.lexsort((*of_level.T, sizes[own]))
+        of_level = at_width((maps[i] for i in own), width)
+        order = np.lexsort((*of_level.T[:4], sizes[own]))
         own, of_level = own[order], of_level[order]
         leaves = [np.arange(i, min(i + _LEAF, len(own))) for i in range(0, len(own), _LEAF)]
         tree = [(np.bitwise_or.reduce(of_level[x]), int(np.bitwise_count(of_level[x]).sum(axis=1).min()), sizes[own[x]].min(), sizes[own[x]].max(), x)
@@ -96,7 +93,8 @@ def connect(sizes: np.ndarray, levels: np.ndarray, bits: np.ndarray, percent: in
             x, y = own[a[4]], own[b[4]]
             if len(np.unique(links.group[np.concatenate([x, y])])) == 1:
                 continue
-            linked = possible(sizes[x], of_level[a[4]], sizes[y], of_level[b[4]], percent)
+            linked = possible(sizes[x][:, None], of_level[a[4]][:, None], sizes[y], of_level[b[4]], percent)
+            linked &= np.minimum(widths[x][:, None], widths[y]) == width
             linked &= links.group[x][:, None] != links.group[y]
             if check is not None and linked.any():
                 linked &= check(x, y)
