@@ -87,7 +87,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for k in range(len(levels) - 1, -1, -1):
         jump = levels[k].where("back is not null").select("tree", "node", "back")
         further = paths.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("back").alias("node"), (F.col("step") + 2 ** k).alias("step"))
-        paths = paths.unionByName(further)
+        paths = settled(paths.unionByName(further), "paths")
     return paths
 
 
