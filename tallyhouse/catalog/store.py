@@ -113,7 +113,9 @@ class SummaryStore:
         """The table's log, one row per change (empty if the table never existed)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _log(self, table: str) -> list[dict]:
@@ -127,7 +129,9 @@ class SummaryStore:
             try:
                 checkpoints = self.spark.read.schema(CHECKPOINT_SCHEMA).parquet(self._checkpoint_path(table))
                 upto = checkpoints.agg(F.max("upto")).collect()[0][0]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 checkpoints = None
             if upto is not None:
                 entries = [r.asDict() for r in checkpoints.where(F.col("upto") == upto).drop("upto").collect()]

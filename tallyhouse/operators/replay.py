@@ -64,8 +64,10 @@ def run_deltas(df: DataFrame, date_col: str, keys: Sequence[str], measures: Mapp
     (``run_date + 1`` 00:00 UTC). Null dates are read by no run.
     """
     first, last = as_date(first_ds), as_date(last_ds)
+    # Dates that no run reads are left out before the rows multiply, so the scan can skip them.
+    earliest = first - dt.timedelta(days=1) if window == "closed" else first
     exploded = (
-        df.where(F.col(date_col).isNotNull())
+        df.where(F.col(date_col).between(F.lit(earliest), F.lit(last)))
         .select("*", F.explode(runs_reading(date_col, window)).alias(RUN))
         .where(F.col(RUN).between(F.lit(first), F.lit(last)))
     )

@@ -8,34 +8,18 @@
     ``width = ceil(e / eps)`` and ``depth = ceil(ln(1 / delta))`` it
     overcounts by more than ``eps * N`` with probability below ``delta``.
 
-``frequent_values``
-    Misra-Gries summaries with ``capacity`` counters per partition (a pass
-    over Arrow batches, memory bounded by the capacity and the batch),
-    merged by summing and keeping the ``capacity`` largest. Every value
-    holding more than ``2 N / (capacity + 1)`` rows survives as a candidate.
-    A second scan counts the candidates exactly against a broadcast of that
-    bounded set, so reported counts are exact.
+``frequent_values``, ``top_frequent``
+    Spark's own ``approx_top_k``: one pass, memory fixed by the number of
+    values it keeps track of.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_col
-
-_TOKEN = "_token"
-
-
-def _token(c: Column) -> Column:
-    """Values as text with null kept distinct: ``v:<value>`` or ``null``."""
-    return F.coalesce(F.concat(F.lit("v:"), c.cast("string")), F.lit("null"))
-
 
 def count_min(df: DataFrame, column: str, eps: float = 1e-4, delta: float = 1e-4,
               estimate_name: str = "est_rows") -> DataFrame:
@@ -61,62 +45,26 @@ def count_min(df: DataFrame, column: str, eps: float = 1e-4, delta: float = 1e-4
     return joined.groupBy(c).agg(F.min("n").alias(estimate_name))
 
 
-def _misra_gries(capacity: int):
-    """Per partition: Misra-Gries counters over Arrow batches (value counts computed by Arrow)."""
-    def summarize_partition(batches):
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = pc.value_counts(batch.column(0))
-            batch_counts = pd.Series(counts.field("counts").to_numpy(zero_copy_only=False),
-                                     index=counts.field("values").to_pylist(), dtype="int64")
-            counters = counters.add(batch_counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counters.index), type=pa.string()), pa.array(counters.to_numpy(), type=pa.int64())],
-            names=[_TOKEN, "n"])
-    return summarize_partition
-
-
-def frequent_candidates(df: DataFrame, column: str | Column, capacity: int) -> DataFrame:
-    """At most ``capacity`` value tokens that include every value above ``2 N / (capacity + 1)`` rows."""
-    tokens = df.select(_token(as_col(column)).alias(_TOKEN))
-    partial = tokens.mapInArrow(_misra_gries(capacity), schema=f"{_TOKEN} string, n bigint")
-    merged = partial.groupBy(_TOKEN).agg(F.sum("n").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col(_TOKEN)).limit(capacity).select(_TOKEN)
-
-
-def exact_counts_of(df: DataFrame, column: str, candidates: DataFrame, count_name: str = "count") -> DataFrame:
-    """Exact row counts of the candidate values, plus the total row count ``_total`` on every row."""
-    c = F.col(column)
-    tagged = df.select(c, _token(c).alias(_TOKEN))
-    # candidates is bounded by the sketch capacity, so broadcasting it is safe.
-    marked = tagged.join(F.broadcast(candidates.withColumn("_hit", F.lit(True))), _TOKEN, "left")
-    grouped = marked.groupBy(F.when(F.col("_hit"), F.col(_TOKEN)).alias("_key")).agg(
-        F.first(F.when(F.col("_hit"), c), ignorenulls=True).alias(column),
-        F.count(F.lit(1)).alias(count_name))
-    # At most capacity + 1 groups (the candidates and "all others"): one window partition is bounded.
-    with_total = grouped.withColumn("_total", F.sum(count_name).over(Window.partitionBy()))
-    return with_total.where(F.col("_key").isNotNull()).drop("_key")
-
-
-def frequent_values(df: DataFrame, column: str, min_share: float, capacity: int | None = None,
-                    count_name: str = "count") -> DataFrame:
-    """Values holding at least ``min_share`` of all rows, with exact counts."""
-    capacity = capacity or int(math.ceil(2.0 / min_share))
-    counted = exact_counts_of(df, column, frequent_candidates(df, column, capacity), count_name)
-    return counted.where(F.col(count_name) >= F.lit(min_share) * F.col("_total")).select(column, count_name)
+def _most_frequent(df: DataFrame, column: str, k: int, tracked: int, count_name: str) -> DataFrame:
+    """Up to k values with their estimated counts, and the number of all rows as ``_total``."""
+    top = F.expr(f"approx_top_k(`{column}`, {k}, {max(k, tracked)})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("_total")).select(F.explode("top").alias("top"), "_total")
+    return found.select(F.col("top.item").alias(column), F.col("top.count").alias(count_name), "_total")
 
 
-def top_frequent(df: DataFrame, column: str, k: int, error_share: float = 1e-3,
-                 count_name: str = "count") -> DataFrame:
-    """The k most frequent values with exact counts, found in bounded memory.
+def frequent_values(df: DataFrame, column: str, min_share: float, tracked: int = 20_000,
+                    count_name: str = "count") -> DataFrame:
+    """Values holding at least ``min_share`` of all rows, null included, with estimated counts.
 
-    Exact for every value holding more than ``error_share`` of all rows;
-    smaller values may be missed only when the k-th count is itself that small.
+    Counts are exact while there are fewer than ``tracked`` values, and off by
+    a few rows in ``tracked`` otherwise. Values up to 5% below the share may be
+    reported; none above it is missed.
     """
-    capacity = max(k, int(math.ceil(2.0 / error_share)))
-    counted = exact_counts_of(df, column, frequent_candidates(df, column, capacity), count_name)
-    return counted.orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_last()).limit(k).select(
-        column, count_name)
+    found = _most_frequent(df, column, math.ceil(1 / (0.95 * min_share)), tracked, count_name)
+    return found.where(F.col(count_name) >= 0.95 * min_share * F.col("_total")).select(column, count_name)
+
+
+def top_frequent(df: DataFrame, column: str, k: int, tracked: int = 20_000, count_name: str = "count") -> DataFrame:
+    """The k most frequent values with estimated counts, found in bounded memory."""
+    found = _most_frequent(df, column, k, tracked, count_name).select(column, count_name)
+    return found.orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_last())

@@ -53,7 +53,7 @@ def scan_feed(spark: SparkSession, feed_path: str) -> DataFrame:
 
 def approx_top_occupations(principals: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent categories found in bounded memory (exact counts for what it returns)."""
-    out = top_frequent(principals, "category", k, error_share=1e-3)
+    out = top_frequent(principals, "category", k)
     return out.withColumnRenamed("category", "occupation")
 
 

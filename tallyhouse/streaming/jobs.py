@@ -42,7 +42,7 @@ REPORT_LOCATION = TableSpec("occupation_report", "folder string")
 
 OCCUPATION_STATE = TableSpec(
     "occupation_counts", "occupation string, count bigint, "
-    "first_seen struct<batch: bigint, file: string, row: bigint>", key=("occupation",))
+    "first_seen struct<arrived: timestamp, file: string, row: bigint>", key=("occupation",))
 
 
 def _run(spark: SparkSession, source: str, schema: StructType, root: str, spec: TableSpec, delta,
@@ -132,7 +132,7 @@ def top_occupations(spark: SparkSession, source: str, schema: StructType, root:
                     k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counts per category with each value's first arrival; a fresh top-k CSV report after each batch.
 
-    A row's arrival position is (micro-batch, file, row in file), so equal
+    A row's arrival position is (file's time, file, row in file), so equal
     counts rank by earlier first arrival however the files were batched.
     Each micro-batch writes its report to a new folder under ``report_path``
     (nothing is overwritten) and then publishes that folder's location in the
@@ -141,21 +141,21 @@ def top_occupations(spark: SparkSession, source: str, schema: StructType, root:
     writes a fresh folder, so a half-written one is never published.
     """
     def delta(batch: DataFrame) -> DataFrame:
-        seen = F.struct(F.col("_batch").alias("batch"), F.col("_file").alias("file"), F.col("_row").alias("row"))
+        seen = F.struct(F.col("_arrived").alias("arrived"), F.col("_file").alias("file"), F.col("_row").alias("row"))
         return batch.groupBy(F.col("category").alias("occupation")).agg(
             F.count(F.lit(1)).alias("count"), F.min(seen).alias("first_seen"))
 
-    def report(store: SummaryStore, batch_id: int) -> None:
+    def report(store: SummaryStore, key: str) -> None:
         order = [F.col("count").desc(), F.col("first_seen").asc()]
         best = store.read(OCCUPATION_STATE.name).orderBy(*order).limit(k)
-        folder = f"{report_path}/{batch_key(batch_id)}-{uuid.uuid4().hex[:8]}"
+        folder = f"{report_path}/{key}-{uuid.uuid4().hex[:8]}"
         write_report(best, folder, order, columns=["occupation", "count"])
         store.replace(REPORT_LOCATION, spark.createDataFrame([(folder,)], REPORT_LOCATION.struct),
-                      batch_id=batch_key(batch_id))
+                      batch_id=key)
 
     store = SummaryStore(spark, root)
     stream = file_stream(spark, source, schema, max_files_per_trigger).select(
-        "category", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        "category", F.col("_metadata.file_modification_time").alias("_arrived"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     maintain_summary(stream, store, OCCUPATION_STATE, delta, f"{root}/_checkpoints/{OCCUPATION_STATE.name}",
-                     merge=merge_counts_and_first, after_batch=report, batch_column="_batch")
+                     merge=merge_counts_and_first, after_batch=report)
     return read_report(spark, store.read(REPORT_LOCATION.name).first()["folder"])

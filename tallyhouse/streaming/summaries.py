@@ -38,15 +38,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.load(path)
 
 
-def batch_key(batch_id: int) -> str:
-    return f"microbatch-{batch_id:012d}"
+def batch_key(stream_id: str, batch_id: int) -> str:
+    """Names a micro-batch of one stream; batches of other streams into the same table have other names."""
+    return f"{stream_id}-microbatch-{batch_id:012d}"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark gives a stream at its first start and keeps in its checkpoint."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
 
 
 def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, delta: BatchFn, checkpoint: str,
                      quarantine: BatchFn | None = None, quarantine_spec: TableSpec | None = None,
-                     after_batch: Callable[[SummaryStore, int], None] | None = None,
+                     after_batch: Callable[[SummaryStore, str], None] | None = None,
                      merge: Callable[[SummaryStore, TableSpec, DataFrame, str], object] | None = None,
-                     batch_column: str | None = None, query_name: str | None = None,
+                     query_name: str | None = None,
                      processing_time: str | None = None) -> StreamingQuery:
     """Process every file available now into ``spec`` (additive merge per micro-batch), then stop.
 
@@ -59,18 +65,14 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
     per micro-batch) and ``delta`` should leave them out. ``merge`` replaces
     the additive merge for summaries that keep other measures (e.g. a first
     position). ``after_batch`` runs after each publish (e.g. to rewrite a
-    report). ``batch_column`` adds the micro-batch id to the rows as that
-    column, for measures that depend on arrival order. Returns the finished
-    query.
+    report), with the key of the micro-batch. Returns the finished query.
     """
     if not store.exists(spec.name):
         store.create(spec, if_exists="ignore")
     store.load(*[t.name for t in (spec, quarantine_spec) if t is not None])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch_id)
-        if batch_column is not None:
-            batch = batch.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
+        key = batch_key(stream_id(batch.sparkSession, checkpoint), batch_id)
         batch = batch.persist()
         try:
             tasks = []
@@ -87,7 +89,7 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, spec: TableSpec, de
                 for done in [pool.submit(t) for t in tasks]:
                     done.result()
             if after_batch is not None:
-                after_batch(store, batch_id)
+                after_batch(store, key)
         finally:
             batch.unpersist()
 

@@ -48,3 +48,9 @@ def test_date_partitioned_facts_are_pruned(spark):
                                 "loaded_at timestamp").write.partitionBy("order_date").parquet(path)
     p = plan(orders.window_delta(spark.read.parquet(path), "2023-05-04"))
     assert "PartitionFilters: [isnotnull(order_date" in p and "(order_date#" in p
+
+
+def test_replay_of_a_week_skips_other_dates(spark, data_dir):
+    p = plan(orders.as_loaded_job(spark, f"{data_dir}/sf0.01"))
+    assert "GreaterThanOrEqual(order_date," in p[p.index("PushedFilters"):]
+    assert "LessThanOrEqual(order_date," in p[p.index("PushedFilters"):]

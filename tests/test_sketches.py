@@ -28,19 +28,18 @@ def test_frequent_values_exact(spark):
     n = df.count()
     exact = {r["k"]: r["c"] for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     want = {k: c for k, c in exact.items() if c >= 0.01 * n}
-    got = {r["k"]: r["count"] for r in frequent_values(df, "k", 0.01, capacity=50).collect()}
+    got = {r["k"]: r["count"] for r in frequent_values(df, "k", 0.01).collect()}
     assert got == want
 
 
 def test_top_frequent(spark):
     df = _skewed(spark)
-    got = [tuple(r) for r in top_frequent(df, "k", 2, error_share=0.01).collect()]
+    got = [tuple(r) for r in top_frequent(df, "k", 2).collect()]
     exact = df.groupBy("k").agg(F.count(F.lit(1)).alias("c")).orderBy(F.desc("c")).limit(2).collect()
     assert [c for _, c in got] == [r["c"] for r in exact]
     assert got[0][0] == 1
 
 
-def test_summary_of_a_partition_can_be_empty(spark):
-    # Many distinct values and a tiny capacity: Misra-Gries cuts every counter in some partitions.
+def test_no_value_is_frequent(spark):
     df = spark.createDataFrame([(i,) for i in range(5000)], "k bigint").repartition(4)
-    assert frequent_values(df, "k", 0.5, capacity=2).count() == 0
+    assert frequent_values(df, "k", 0.5).count() == 0

@@ -90,3 +90,15 @@ def test_continuous_mode_runs_until_stopped(spark):
     store.refresh()
     want = daily_totals(_orders(spark, 0, 40))
     assert sorted(store.read("orders_summary").collect()) == sorted(want.collect())
+
+
+def test_two_streams_into_one_summary_count_every_row(spark, store):
+    from tallyhouse.plans.orders import ORDERS_SUMMARY, daily_totals
+    from tallyhouse.streaming import file_stream, maintain_summary
+
+    root = workspace(spark, "stream")
+    for name, lo in (("north", 0), ("south", 100)):
+        _orders(spark, lo, lo + 100).write.parquet(f"{root}/{name}")
+        maintain_summary(file_stream(spark, f"{root}/{name}", _orders(spark, 0, 1).schema), store, ORDERS_SUMMARY,
+                         daily_totals, f"{root}/checkpoint-{name}")
+    assert store.read("orders_summary").agg(F.sum("total_orders")).first()[0] == 200
