@@ -16,6 +16,7 @@ from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class Vocabulary:
 class Cuts(dict):
     """Cuts by word. So many words, the first ones met, are kept; frequent words are among them."""
 
-    KEPT = 600_000
+    KEPT = 150_000
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -149,7 +150,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", o
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _shared(*sent.value)
         for batch in batches:
-            yield pd.Series([own.encode(text) for text in batch], dtype=object)
+            # Arrays hold an id in four bytes, lists in eight and more.
+            yield pd.Series([np.array(own.encode(text), dtype=np.int32) for text in batch], dtype=object)
 
     return docs.withColumn(output, encode(F.col(text)))
 
