@@ -18,8 +18,10 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.sources import read_table
 
@@ -30,6 +32,8 @@ _UNUSED = -1e8
 #: A byte piece scores less than any cut made of pieces.
 _BYTE_SCORE = -1e7
 _NONE = float("-inf")
+#: Results go back to Spark in parts of so many rows, which bounds a worker's memory.
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -146,14 +150,18 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", o
     """
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.byte_ids))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    rest = [c for c in docs.columns if c.lower() != output.lower()]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _shared(*sent.value)
         for batch in batches:
-            # Arrays hold an id in four bytes, lists in eight and more.
-            yield pd.Series([np.array(own.encode(text), dtype=np.int32) for text in batch], dtype=object)
+            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(first, _ROWS_AT_ONCE)
+                ids = [np.array(own.encode(t), dtype=np.int32) for t in part.column(text).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(ids, pa.list_(pa.int32()))], [*rest, output])
 
-    return docs.withColumn(output, encode(F.col(text)))
+    schema = T.StructType([docs.schema[c] for c in rest]).add(output, T.ArrayType(T.IntegerType()))
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_pieces(docs: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", output: str = "decoded") -> DataFrame:
