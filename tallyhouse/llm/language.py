@@ -106,7 +106,7 @@ class PhraseCounter:
         return phrases * self.bits
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _counters(samples: Samples) -> list[PhraseCounter]:
     return [PhraseCounter(sample) for _, sample in samples]
 

@@ -137,7 +137,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _shared(pieces: tuple, byte_ids: tuple) -> Vocabulary:
     """One vocabulary per worker process, with its automaton and remembered words."""
     return Vocabulary(pieces, byte_ids)
