@@ -4,97 +4,93 @@ Two n-gram models of the same form share one vocabulary: one learned from text
 of the target domain, one from the whole corpus. A document scores by how much
 better, per word, the target model predicts it than the background model does.
 General fluency and length cancel out; what remains is likeness to the domain.
+
+The models hold every word and word pair of the corpus, so they grow with it and
+no task could load them. Documents are therefore dealt into blocks of bounded
+size. A block counts its own words and pairs, the counts of all blocks are added
+up, and each block gets back only the entries that its documents need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import scramble, word_hashes
+from tallyhouse.llm.tables import settled
 from tallyhouse.sources import read_table
 
 
-def slots(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of each word, and of each word with the one before it, in tables of ``size`` places."""
+def grams(words: np.ndarray) -> np.ndarray:
+    """Hashes of each word (even), then of each word with the one before it (odd)."""
     before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]]) if len(words) else words
     pairs = scramble(before * np.uint64(3) + words)
-    return (words % np.uint64(size)).astype(np.int64), (pairs % np.uint64(size)).astype(np.int64) + size
-
+    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]).view(np.int64)
 
-@dataclass(frozen=True)
-class DomainModel:
-    """Counts of words (first half) and word pairs (second half), in the target text and in all text."""
 
-    target: np.ndarray
-    background: np.ndarray
-    pair_weight: float = 0.5
+def _count(block: pa.Table) -> pa.Table:
+    """How often each gram stands in a block's documents, and in those of the target."""
+    found = [grams(words) for words in word_hashes(block["text"].to_pylist())]
+    wanted = [own for own, target in zip(found, block["target"].to_pylist(), strict=True) if target]
+    seen, background = np.unique(np.concatenate(found), return_counts=True)
+    target = np.zeros_like(background)
+    if wanted:
+        places, counts = np.unique(np.concatenate(wanted), return_counts=True)
+        target[np.searchsorted(seen, places)] = counts
+    return pa.table({"block": np.full(len(seen), block["block"][0].as_py()), "gram": seen, "target": target, "background": background})
 
-    def log_ratio(self) -> tuple[np.ndarray, np.ndarray]:
-        """Log of target over background probability, per word place and per pair place."""
-        halves = []
-        for part in np.split(np.arange(len(self.target)), 2):
-            # One more of everything seen anywhere: both models know the same vocabulary.
-            known = np.count_nonzero(self.background[part])
-            target, background = (np.log((counts[part] + 1.0) / (counts[part].sum() + known + 1)) for counts in (self.target, self.background))
-            halves.append(target - background)
-        return halves[0], halves[1]
 
+def _log_ratio(counts: DataFrame) -> Column:
+    """Log of target over background probability of a gram, from its counts in the whole corpus.
 
-def learn_domain(docs: DataFrame, text: str = "text", in_target: str = "in_target", size: int = 2 ** 19) -> DomainModel:
-    """Count words and pairs of all documents, and of those marked ``in_target``.
-
-    Counts cover every row. Words share ``size`` places by hash, pairs as many,
-    so the model has a fixed size however large the corpus grows.
+    Both models count one more of everything in the vocabulary. Its size only
+    sets how much that weighs, so an estimate within about 1% will do.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, 2 * size), dtype=np.int64)
-        for batch in batches:
-            for target, words in zip(batch["target"], word_hashes(batch["text"]), strict=True):
-                for places in slots(words, size):
-                    np.add.at(totals[1], places, 1)
-                    if target:
-                        np.add.at(totals[0], places, 1)
-        seen = np.flatnonzero(totals[1])
-        yield pd.DataFrame({"slot": seen, "target": totals[0][seen], "background": totals[1][seen]})
-
-    rows = docs.select(F.coalesce(F.col(in_target), F.lit(False)).alias("target"), F.col(text).alias("text"))
-    counted = rows.mapInPandas(count, "slot int, target long, background long").groupBy("slot").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background"))
-    found = counted.toPandas()  # at most one row per place
-    tables = np.zeros((2, 2 * size), dtype=np.int64)
-    tables[:, found["slot"].to_numpy(dtype=np.int64)] = found[["target", "background"]].to_numpy(dtype=np.int64).T
-    return DomainModel(*tables)
-
-
-def score_domain(docs: DataFrame, model: DomainModel, text: str = "text", output: str = "domain_score") -> DataFrame:
-    """Add the mean log ratio per word of every whole text; above 0 speaks for the target domain.
-
-    Null texts and texts without words score 0. A column of the same name is replaced.
+    ratio = F.lit(0.0)
+    totals = counts.groupBy((F.col("gram") % 2 != 0).alias("pair")).agg(
+        F.sum("target").alias("target"), F.sum("background").alias("background"), F.approx_count_distinct("gram", 0.01).alias("known"))
+    for kind in totals.collect():  # words and pairs: at most two rows
+        own = F.log((F.col("target") + 1) / F.lit(float(kind["target"] + kind["known"])))
+        general = F.log((F.col("background") + 1) / F.lit(float(kind["background"] + kind["known"])))
+        ratio = F.when((F.col("gram") % 2 != 0) == F.lit(kind["pair"]), own - general).otherwise(ratio)
+    return ratio
+
+
+def score_domain(docs: DataFrame, key: str = "doc_id", text: str = "text", in_target: str = "in_target",
+                 pair_weight: float = 0.5, block_bytes: int = 2 ** 24) -> DataFrame:
+    """Score every whole text for likeness to those marked ``in_target``: (<key>, domain_score).
+
+    The score is the mean log ratio per word; above 0 speaks for the target
+    domain. All documents count for the background model. Null texts and texts
+    without words score 0, and a null mark means no. Rows that repeat a key each
+    get a score. ``block_bytes`` is about how much text one task holds at once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((*(t.astype(np.float32) for t in model.log_ratio()), model.pair_weight))
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        by_word, by_pair, weight = sent.value
-        for batch in batches:
-            found = []
-            for words in word_hashes(batch):
-                single, pair = slots(words, len(by_word))
-                ratio = (1 - weight) * by_word[single] + weight * by_pair[pair - len(by_word)]
-                found.append(float(ratio.mean(dtype=np.float64)) if len(words) else 0.0)
-            yield pd.Series(found, dtype="float64")
-
-    return docs.withColumn(output, score(F.col(text)))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(size // block_bytes + 1)).alias("block"), F.col(key).alias("key"),
+                        F.coalesce(F.col(in_target), F.lit(False)).alias("target"), F.col(text).alias("text"))
+    counts = settled(dealt.groupBy("block").applyInArrow(_count, "block long, gram long, target long, background long"), "grams")
+    everywhere = W.partitionBy("gram")
+    added = counts.select("block", "gram", F.sum("target").over(everywhere).alias("target"), F.sum("background").over(everywhere).alias("background"))
+    model = added.select("block", "gram", _log_ratio(counts).cast("float").alias("ratio"))
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["gram"].to_numpy())
+        places, ratios = known["gram"].to_numpy()[order], known["ratio"].to_numpy()[order]
+        scores = []
+        for words in word_hashes(block["text"].to_pylist()):
+            single, pair = ratios[np.searchsorted(places, grams(words))].reshape(2, -1) if len(words) else np.zeros((2, 1))
+            scores.append((1 - pair_weight) * single.mean(dtype=np.float64) + pair_weight * pair.mean(dtype=np.float64))
+        return pa.table({key: block["key"], "domain_score": np.array(scores, dtype=np.float64)})
+
+    return dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+        score, docs.select(F.col(key), F.lit(0.0).alias("domain_score")).schema)
 
 
 def quality_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents scored for likeness to those labelled as good."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
-    return score_domain(docs, learn_domain(docs.join(good, "doc_id", "left"))).select("doc_id", "domain_score")
+    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
+    return score_domain(docs.join(good, "doc_id", "left"))

@@ -1,14 +1,15 @@
 """Corpus operators on small tables built here, against brute force, round trips and hand-worked cases."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.domain_scores import learn_domain, score_domain
+from tallyhouse.llm.domain_scores import score_domain
 from tallyhouse.llm.html import extract_text, page_text
 from tallyhouse.llm.language import identify_language, sample_languages
 from tallyhouse.llm.mixture import mix_sources, repeat_documents
@@ -159,6 +160,17 @@ def test_components_of_a_long_path(spark):
 
 def test_domain_scores_tell_the_target_apart(spark):
     rnd = random.Random(5)
-    docs = table(spark, [words(rnd, 50, "abcd" if i % 2 else "wxyz") for i in range(60)] + [None, ""]).withColumn("in_target", F.col("doc_id") % 2 == 1)
-    got = {r["doc_id"]: r["domain_score"] for r in score_domain(docs, learn_domain(docs, size=4096)).collect()}
-    assert all((got[i] > 0) == (i % 2 == 1) for i in range(60)) and got[60] == got[61] == 0
+    texts = [words(rnd, 50, "abcd" if i % 2 else "wxyz") for i in range(60)] + [None, ""]
+    docs = table(spark, texts).withColumn("in_target", F.when(F.col("doc_id") % 2 == 1, True))
+    got = {r["doc_id"]: r["domain_score"] for r in score_domain(docs, block_bytes=2000).collect()}
+    assert len(got) == 62 and all((got[i] > 0) == (i % 2 == 1) for i in range(60)) and got[60] == got[61] == 0
+    # The same from plain counts.
+    split = [(t or "").split() for t in texts]
+    models = []
+    for kind in (lambda w: w, lambda w: list(zip([""] + w, w))):
+        target, background = (Counter(g for i, w in enumerate(split) if i % 2 or everyone for g in kind(w)) for everyone in (False, True))
+        models.append((kind, target, background, target.total() + len(background), background.total() + len(background)))
+    for i in range(60):
+        want = np.mean([math.log((t[g] + 1) / t_all) - math.log((b[g] + 1) / b_all) for kind, t, b, t_all, b_all in models for g in kind(split[i])])
+        assert got[i] == pytest.approx(want, abs=0.02)
+    assert score_domain(docs.limit(0)).collect() == []
