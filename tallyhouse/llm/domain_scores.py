@@ -7,16 +7,17 @@ General fluency and length cancel out; what remains is likeness to the domain.
 
 The models hold every word and word pair of the corpus, so they grow with it and
 no task could load them. Documents are therefore dealt into blocks of bounded
-size. A block counts its own words and pairs, the counts of all blocks are added
-up, and each block gets back only the entries that its documents need.
+size. A block counts its own words and pairs; tasks that each own a range of
+them add up the counts of all blocks, and send every block the sums it needs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import scramble, word_hashes
@@ -24,69 +25,101 @@ from tallyhouse.llm.tables import settled
 from tallyhouse.sources import read_table
 
 
+#: Hashes of words and pairs have so many bits.
+_BITS = 48
+_SUMS = ["n_target", "n_words", "known_words", "known_pairs"]
+
+
 def grams(words: np.ndarray) -> np.ndarray:
     """Hashes of each word (even), then of each word with the one before it (odd)."""
     before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]]) if len(words) else words
     pairs = scramble(before * np.uint64(3) + words)
-    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]).view(np.int64)
+    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]) & np.uint64(2 ** _BITS - 1)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, all lowest bytes first: small ones then compress well on their way."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _count(block: pa.Table) -> pa.Table:
-    """How often each gram stands in a block's documents, and in those of the target."""
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _block_grams(block: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The grams of each document, the distinct ones in rising order, and how often each occurs."""
     found = [grams(words) for words in word_hashes(block["text"].to_pylist())]
+    return found, *np.unique(np.concatenate(found), return_counts=True)
+
+
+def _count(ranges: int, block: pa.Table) -> pa.Table:
+    """The counts of one block, in one row per range of grams."""
+    found, seen, background = _block_grams(block)
     wanted = [own for own, target in zip(found, block["target"].to_pylist(), strict=True) if target]
-    seen, background = np.unique(np.concatenate(found), return_counts=True)
     target = np.zeros_like(background)
     if wanted:
         places, counts = np.unique(np.concatenate(wanted), return_counts=True)
         target[np.searchsorted(seen, places)] = counts
-    return pa.table({"block": np.full(len(seen), block["block"][0].as_py()), "gram": seen, "target": target, "background": background})
+    bounds = np.searchsorted(seen, np.array([i * 2 ** _BITS // ranges for i in range(1, ranges)], dtype=np.uint64))
+    rows = [(block["block"][0].as_py(), i, packed(np.diff(g, prepend=np.uint64(0))), packed(t), packed(b))
+            for i, (g, t, b) in enumerate(zip(*(np.split(x, bounds) for x in (seen, target, background)), strict=True)) if len(g)]
+    return pa.table(dict(zip(["block", "range", "grams", "target", "background"], zip(*rows), strict=True))) if rows else pa.table(
+        {"block": pa.array([], pa.int64()), "range": pa.array([], pa.int64()), **{c: pa.array([], pa.binary()) for c in ("grams", "target", "background")}})
 
 
-def _log_ratio(counts: DataFrame) -> Column:
-    """Log of target over background probability of a gram, from its counts in the whole corpus.
+def _add_up(rows: pa.Table) -> pa.Table:
+    """For every block that has grams of a range: their counts in the whole corpus, in the block's order.
 
-    Both models count one more of everything in the vocabulary. Its size only
-    sets how much that weighs, so an estimate within about 1% will do.
+    The first row also says how many words and distinct grams the range holds.
     """
-    ratio = F.lit(0.0)
-    totals = counts.groupBy((F.col("gram") % 2 != 0).alias("pair")).agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background"), F.approx_count_distinct("gram", 0.01).alias("known"))
-    for kind in totals.collect():  # words and pairs: at most two rows
-        own = F.log((F.col("target") + 1) / F.lit(float(kind["target"] + kind["known"])))
-        general = F.log((F.col("background") + 1) / F.lit(float(kind["background"] + kind["known"])))
-        ratio = F.when((F.col("gram") % 2 != 0) == F.lit(kind["pair"]), own - general).otherwise(ratio)
-    return ratio
+    parts = [np.cumsum(unpacked(g)) for g in rows["grams"].to_pylist()]
+    seen, place = np.unique(np.concatenate(parts), return_inverse=True)
+    target, background = (np.bincount(place, np.concatenate([unpacked(c) for c in rows[name].to_pylist()])) for name in ("target", "background"))
+    words = seen % 2 == 0
+    of_range = [target[words].sum(), background[words].sum(), words.sum(), (~words).sum()]
+    places = np.split(place, np.cumsum([len(p) for p in parts])[:-1])
+    return pa.table({"block": rows["block"], "range": rows["range"], "target": [packed(target[p]) for p in places],
+                     "background": [packed(background[p]) for p in places],
+                     **{name: np.array([n] + [0] * (len(parts) - 1), dtype=np.int64) for name, n in zip(_SUMS, of_range, strict=True)}})
+
+
+def _log_counts(block: pa.Table, sums: pa.Table) -> pa.Table:
+    """Per document: mean log of target over background counts, of its words and of its pairs."""
+    found, seen, _ = _block_grams(block)
+    sums = sums.sort_by("range")
+    target, background = (np.concatenate([np.zeros(0, np.uint64), *map(unpacked, sums[name].to_pylist())]) for name in ("target", "background"))
+    ratio = np.log((target + 1.0) / (background + 1.0))
+    means = np.array([ratio[np.searchsorted(seen, own)].reshape(2, -1).mean(axis=1) if len(own) else (np.nan, np.nan) for own in found])
+    of_block = {name: np.array([sum(sums[name].to_pylist())] + [0] * (len(found) - 1), dtype=np.int64) for name in _SUMS}
+    return pa.table({"key": block["key"], "by_word": means[:, 0], "by_pair": means[:, 1], **of_block})
 
 
 def score_domain(docs: DataFrame, key: str = "doc_id", text: str = "text", in_target: str = "in_target",
                  pair_weight: float = 0.5, block_bytes: int = 2 ** 24) -> DataFrame:
     """Score every whole text for likeness to those marked ``in_target``: (<key>, domain_score).
 
-    The score is the mean log ratio per word; above 0 speaks for the target
-    domain. All documents count for the background model. Null texts and texts
-    without words score 0, and a null mark means no. Rows that repeat a key each
-    get a score. ``block_bytes`` is about how much text one task holds at once.
+    The score is the mean log ratio per word of the two models' probabilities;
+    above 0 speaks for the target domain. All documents count for the background
+    model, and both models count one more of everything in the vocabulary. Null
+    texts and texts without words score 0, and a null mark means no. Rows that
+    repeat a key each get a score. ``block_bytes`` is about how much text one
+    task holds at once.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(size // block_bytes + 1)).alias("block"), F.col(key).alias("key"),
+    blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // block_bytes + 1
+    dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).alias("key"),
                         F.coalesce(F.col(in_target), F.lit(False)).alias("target"), F.col(text).alias("text"))
-    counts = settled(dealt.groupBy("block").applyInArrow(_count, "block long, gram long, target long, background long"), "grams")
-    everywhere = W.partitionBy("gram")
-    added = counts.select("block", "gram", F.sum("target").over(everywhere).alias("target"), F.sum("background").over(everywhere).alias("background"))
-    model = added.select("block", "gram", _log_ratio(counts).cast("float").alias("ratio"))
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["gram"].to_numpy())
-        places, ratios = known["gram"].to_numpy()[order], known["ratio"].to_numpy()[order]
-        scores = []
-        for words in word_hashes(block["text"].to_pylist()):
-            single, pair = ratios[np.searchsorted(places, grams(words))].reshape(2, -1) if len(words) else np.zeros((2, 1))
-            scores.append((1 - pair_weight) * single.mean(dtype=np.float64) + pair_weight * pair.mean(dtype=np.float64))
-        return pa.table({key: block["key"], "domain_score": np.array(scores, dtype=np.float64)})
-
-    return dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
-        score, docs.select(F.col(key), F.lit(0.0).alias("domain_score")).schema)
+    counts = dealt.groupBy("block").applyInArrow(
+        lambda block: _count(blocks, block), "block long, range long, grams binary, target binary, background binary")
+    numbers = ", ".join(f"{name} long" for name in _SUMS)
+    sums = counts.groupBy("range").applyInArrow(_add_up, f"block long, range long, target binary, background binary, {numbers}")
+    key_type = docs.schema[key].dataType.simpleString()
+    means = settled(dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        _log_counts, f"key {key_type}, by_word double, by_pair double, {numbers}"), "domain-scores")
+    # What the two models' totals add is the same for every document.
+    target, words, known_words, known_pairs = (n or 0 for n in means.agg(*map(F.sum, _SUMS)).first())
+    by_word, by_pair = (math.log((words + known + 1) / (target + known + 1)) for known in (known_words, known_pairs))
+    score = (1 - pair_weight) * (F.col("by_word") + by_word) + pair_weight * (F.col("by_pair") + by_pair)
+    return means.select(F.col("key").alias(key), F.when(F.isnan("by_word"), 0.0).otherwise(score).alias("domain_score"))
 
 
 def quality_score_job(spark: SparkSession, source_dir: str) -> DataFrame:

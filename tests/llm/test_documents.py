@@ -169,8 +169,8 @@ def test_domain_scores_tell_the_target_apart(spark):
     models = []
     for kind in (lambda w: w, lambda w: list(zip([""] + w, w))):
         target, background = (Counter(g for i, w in enumerate(split) if i % 2 or everyone for g in kind(w)) for everyone in (False, True))
-        models.append((kind, target, background, target.total() + len(background), background.total() + len(background)))
+        models.append((kind, target, background, target.total() + len(background) + 1, background.total() + len(background) + 1))
     for i in range(60):
         want = np.mean([math.log((t[g] + 1) / t_all) - math.log((b[g] + 1) / b_all) for kind, t, b, t_all, b_all in models for g in kind(split[i])])
-        assert got[i] == pytest.approx(want, abs=0.02)
+        assert got[i] == pytest.approx(want, abs=1e-9)
     assert score_domain(docs.limit(0)).collect() == []
