@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,20 +47,24 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _block_grams(block: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The grams of each document, the distinct ones in rising order, and how often each occurs."""
-    found = [grams(words) for words in word_hashes(block["text"].to_pylist())]
-    return found, *np.unique(np.concatenate(found), return_counts=True)
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *parts])
+
+
+def _documents(block: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys and grams of a block's documents, the distinct grams in rising order, and how often each occurs."""
+    docs = block.filter(pc.invert(block["is_mark"]))
+    found = [grams(words) for words in word_hashes(docs["text"].to_pylist())]
+    return docs["key"], found, *np.unique(_joined(found), return_counts=True)
 
 
 def _count(ranges: int, block: pa.Table) -> pa.Table:
     """The counts of one block, in one row per range of grams."""
-    found, seen, background = _block_grams(block)
-    wanted = [own for own, target in zip(found, block["target"].to_pylist(), strict=True) if target]
+    keys, found, seen, background = _documents(block)
+    marked = set(block.filter(block["is_mark"])["key"].to_pylist())
+    places, counts = np.unique(_joined([own for own, key in zip(found, keys.to_pylist(), strict=True) if key in marked]), return_counts=True)
     target = np.zeros_like(background)
-    if wanted:
-        places, counts = np.unique(np.concatenate(wanted), return_counts=True)
-        target[np.searchsorted(seen, places)] = counts
+    target[np.searchsorted(seen, places)] = counts
     bounds = np.searchsorted(seen, np.array([i * 2 ** _BITS // ranges for i in range(1, ranges)], dtype=np.uint64))
     rows = [(block["block"][0].as_py(), i, packed(np.diff(g, prepend=np.uint64(0))), packed(t), packed(b))
             for i, (g, t, b) in enumerate(zip(*(np.split(x, bounds) for x in (seen, target, background)), strict=True)) if len(g)]
@@ -85,45 +90,46 @@ def _add_up(rows: pa.Table) -> pa.Table:
 
 def _log_counts(block: pa.Table, sums: pa.Table) -> pa.Table:
     """Per document: mean log of target over background counts, of its words and of its pairs."""
-    found, seen, _ = _block_grams(block)
+    keys, found, seen, _ = _documents(block)
     sums = sums.sort_by("range")
-    target, background = (np.concatenate([np.zeros(0, np.uint64), *map(unpacked, sums[name].to_pylist())]) for name in ("target", "background"))
+    target, background = (_joined([unpacked(c) for c in sums[name].to_pylist()]) for name in ("target", "background"))
     ratio = np.log((target + 1.0) / (background + 1.0))
-    means = np.array([ratio[np.searchsorted(seen, own)].reshape(2, -1).mean(axis=1) if len(own) else (np.nan, np.nan) for own in found])
-    of_block = {name: np.array([sum(sums[name].to_pylist())] + [0] * (len(found) - 1), dtype=np.int64) for name in _SUMS}
-    return pa.table({"key": block["key"], "by_word": means[:, 0], "by_pair": means[:, 1], **of_block})
+    means = np.array([ratio[np.searchsorted(seen, own)].reshape(2, -1).mean(axis=1) if len(own) else (np.nan, np.nan) for own in found]).reshape(-1, 2)
+    of_block = {name: np.array([sum(sums[name].to_pylist())] + [0] * (len(found) - 1), dtype=np.int64)[:len(found)] for name in _SUMS}
+    return pa.table({"key": keys, "by_word": means[:, 0], "by_pair": means[:, 1], **of_block})
 
 
-def score_domain(docs: DataFrame, key: str = "doc_id", text: str = "text", in_target: str = "in_target",
+def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text",
                  pair_weight: float = 0.5, block_bytes: int = 2 ** 24) -> DataFrame:
-    """Score every whole text for likeness to those marked ``in_target``: (<key>, domain_score).
-
-    The score is the mean log ratio per word of the two models' probabilities;
-    above 0 speaks for the target domain. All documents count for the background
-    model, and both models count one more of everything in the vocabulary. Null
-    texts and texts without words score 0, and a null mark means no. Rows that
-    repeat a key each get a score. ``block_bytes`` is about how much text one
-    task holds at once.
+    """Score every whole text for likeness to the target domain: (<key>, domain_score).
+
+    ``target`` holds the keys of the documents that stand for the domain; null,
+    unknown and repeated ones make no difference. The score is the mean log
+    ratio per word of the two models' probabilities; above 0 speaks for the
+    domain. All documents count for the background model, and both models count
+    one more of everything in the vocabulary. Null texts and texts without words
+    score 0. Rows that repeat a key each get a score. ``block_bytes`` is about
+    how much text one task holds at once.
     """
     blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // block_bytes + 1
-    dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).alias("key"),
-                        F.coalesce(F.col(in_target), F.lit(False)).alias("target"), F.col(text).alias("text"))
+    key_type = docs.schema[key].dataType
+    # Marks travel to the documents' blocks as rows of their own, so no join moves the texts.
+    marks = target.select(F.col(key).cast(key_type).alias("key"), F.lit(True).alias("is_mark"), F.lit(None).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.lit(False).alias("is_mark"), F.col(text).alias("text")).unionByName(marks.where("key is not null"))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
     counts = dealt.groupBy("block").applyInArrow(
         lambda block: _count(blocks, block), "block long, range long, grams binary, target binary, background binary")
     numbers = ", ".join(f"{name} long" for name in _SUMS)
     sums = counts.groupBy("range").applyInArrow(_add_up, f"block long, range long, target binary, background binary, {numbers}")
-    key_type = docs.schema[key].dataType.simpleString()
     means = settled(dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
-        _log_counts, f"key {key_type}, by_word double, by_pair double, {numbers}"), "domain-scores")
+        _log_counts, f"key {key_type.simpleString()}, by_word double, by_pair double, {numbers}"), "domain-scores")
     # What the two models' totals add is the same for every document.
-    target, words, known_words, known_pairs = (n or 0 for n in means.agg(*map(F.sum, _SUMS)).first())
-    by_word, by_pair = (math.log((words + known + 1) / (target + known + 1)) for known in (known_words, known_pairs))
+    in_target, words, known_words, known_pairs = (n or 0 for n in means.agg(*map(F.sum, _SUMS)).first())
+    by_word, by_pair = (math.log((words + known + 1) / (in_target + known + 1)) for known in (known_words, known_pairs))
     score = (1 - pair_weight) * (F.col("by_word") + by_word) + pair_weight * (F.col("by_pair") + by_pair)
     return means.select(F.col("key").alias(key), F.when(F.isnan("by_word"), 0.0).otherwise(score).alias("domain_score"))
 
 
 def quality_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents scored for likeness to those labelled as good."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    return score_domain(docs.join(good, "doc_id", "left"))
+    return score_domain(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels").where("quality = 1"))

@@ -161,8 +161,9 @@ def test_components_of_a_long_path(spark):
 def test_domain_scores_tell_the_target_apart(spark):
     rnd = random.Random(5)
     texts = [words(rnd, 50, "abcd" if i % 2 else "wxyz") for i in range(60)] + [None, ""]
-    docs = table(spark, texts).withColumn("in_target", F.when(F.col("doc_id") % 2 == 1, True))
-    got = {r["doc_id"]: r["domain_score"] for r in score_domain(docs, block_bytes=2000).collect()}
+    docs = table(spark, texts)
+    marked = docs.where("doc_id % 2 = 1").select("doc_id").unionByName(spark.createDataFrame([(1,), (999,), (None,)], "doc_id long"))
+    got = {r["doc_id"]: r["domain_score"] for r in score_domain(docs, marked, block_bytes=2000).collect()}
     assert len(got) == 62 and all((got[i] > 0) == (i % 2 == 1) for i in range(60)) and got[60] == got[61] == 0
     # The same from plain counts.
     split = [(t or "").split() for t in texts]
@@ -173,4 +174,4 @@ def test_domain_scores_tell_the_target_apart(spark):
     for i in range(60):
         want = np.mean([math.log((t[g] + 1) / t_all) - math.log((b[g] + 1) / b_all) for kind, t, b, t_all, b_all in models for g in kind(split[i])])
         assert got[i] == pytest.approx(want, abs=1e-9)
-    assert score_domain(docs.limit(0)).collect() == []
+    assert score_domain(docs.limit(0), marked).collect() == []
