@@ -52,19 +52,14 @@ def _daily_run(args, spark, ds) -> None:
     def t(name):
         return read_table(spark, args.source, name)
 
-    aside_path = f"{args.set_aside}/{ds.isoformat()}" if args.set_aside else None
     if args.job == "orders-summary":
         orders.run_daily_summary(store, t("shop_orders"), ds, args.window)
     elif args.job == "product-sales-summary":
-        aside = product_sales.run_daily_summary(store, t("product_sales"), t("products"), ds, args.window)
-        if aside_path:
-            aside.write.mode("errorifexists").parquet(aside_path)
+        product_sales.run_daily_summary(store, t("product_sales"), t("products"), ds, args.window)
     elif args.job == "rep-region-summary":
         rep_sales.run_daily_summary(store, t("transactions"), t("sales_reps"), t("regions"), ds, args.window)
     elif args.job == "store-visits-snapshot":
-        aside = store_visits.run_snapshot(store, t("daily_visits"), ds)
-        if aside_path:
-            aside.write.mode("errorifexists").parquet(aside_path)
+        store_visits.run_snapshot(store, t("daily_visits"), ds)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -78,7 +73,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--ds", help="run date, YYYY-MM-DD")
     parser.add_argument("--window", default="closed", choices=["closed", "disjoint"])
     parser.add_argument("--refresh", action="store_true", help="rep-report: replace instead of create once")
-    parser.add_argument("--set-aside", help="where to write rows set aside by the run")
     parser.add_argument("--first")
     parser.add_argument("--last")
     parser.add_argument("--out", help="output folder")

@@ -100,18 +100,20 @@ def late_corrections(orders: DataFrame, first_ds, last_ds, window: str = "closed
     """Per date, what the daily runs would have stored had every order been loaded in time, minus
     what they stored seeing only the orders loaded before each run -- the corrections to re-apply.
 
-    Dates where the two agree are left out. A null revenue on either side
-    makes the revenue correction null.
+    Dates where the two agree are left out, also when both have a null revenue.
+    A null revenue on one side makes the revenue correction null; a date that
+    no run saw is corrected by its full revenue.
     """
     full = replayed_summary(orders, first_ds, last_ds, window)
-    seen = replayed_summary(orders, first_ds, last_ds, window, as_loaded=True)
+    seen = replayed_summary(orders, first_ds, last_ds, window, as_loaded=True).withColumn("stored", F.lit(True))
     joined = full.alias("f").join(seen.alias("s"), "summary_date", "left")
     return joined.select(
         "summary_date",
         (F.col("f.total_orders") - F.coalesce(F.col("s.total_orders"), F.lit(0))).alias("missing_orders"),
-        (F.col("f.total_revenue") - F.coalesce(F.col("s.total_revenue"), F.lit(0))).cast(MONEY)
-        .alias("missing_revenue"),
-    ).where((F.col("missing_orders") != 0) | ~F.col("missing_revenue").eqNullSafe(F.lit(0)))
+        F.when(F.col("stored"), F.col("f.total_revenue") - F.col("s.total_revenue")).otherwise(F.col("f.total_revenue"))
+        .cast(MONEY).alias("missing_revenue"),
+        F.col("f.total_revenue").eqNullSafe(F.col("s.total_revenue")).alias("same_revenue"),
+    ).where((F.col("missing_orders") != 0) | ~F.col("same_revenue")).drop("same_revenue")
 
 
 def late_missed(orders: DataFrame, window: str = "closed") -> DataFrame:
@@ -275,8 +277,9 @@ LATE_CORRECTIONS_SQL = """
 WITH full_runs AS (""" + REPLAY_SQL + """),
 seen_runs AS (""" + RUNS_SUMMARY_SQL.format(first="2022-05-01", last="2023-06-30", window=CLOSED, visible=VISIBLE) + """)
 SELECT f.summary_date, (f.total_orders - COALESCE(s.total_orders, 0))::BIGINT AS missing_orders,
-       CAST(f.total_revenue - COALESCE(s.total_revenue, 0) AS DECIMAL(18,2)) AS missing_revenue
-FROM full_runs f LEFT JOIN seen_runs s USING (summary_date)
+       CAST(CASE WHEN s.summary_date IS NULL THEN f.total_revenue ELSE f.total_revenue - s.total_revenue END
+            AS DECIMAL(18,2)) AS missing_revenue
+FROM full_runs f LEFT JOIN seen_runs s ON f.summary_date = s.summary_date
 WHERE f.total_orders - COALESCE(s.total_orders, 0) <> 0
-   OR (f.total_revenue - COALESCE(s.total_revenue, 0)) IS DISTINCT FROM 0
+   OR f.total_revenue IS DISTINCT FROM s.total_revenue
 """

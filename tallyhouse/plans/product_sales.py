@@ -12,6 +12,7 @@ holds about a tenth of all lines) and only that result meets ``products``.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,10 @@ PRODUCT_SALES = TableSpec(
 )
 
 
+#: Lines that a batch append refused, and why.
+REJECTED = TableSpec("product_sales_rejected", f"{PRODUCT_SALES.schema}, reason string, batch_id string")
+
+
 def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source_dir, "product_sales"), read_table(spark, source_dir, "products")
 
@@ -161,9 +166,17 @@ def append_batch(store: SummaryStore, batch: DataFrame, products: DataFrame,
 
     The batch is cast to the table's types. Lines whose id is already stored
     or repeated within the batch, or whose non-null product_id names no
-    product, go to the returned quarantine (with a ``reason``); the rest are
-    appended and published atomically. Returns the quarantine.
+    product, are kept in the stored table ``product_sales_rejected`` with a
+    ``reason``; the rest are appended and published atomically. A batch id
+    already applied changes nothing. Returns the batch's rejected lines.
     """
+    batch_id = batch_id or uuid.uuid4().hex
+    if not store.is_applied(PRODUCT_SALES.name, batch_id):
+        _append_new_batch(store, batch, products, batch_id)
+    return store.read(REJECTED.name).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _append_new_batch(store: SummaryStore, batch: DataFrame, products: DataFrame, batch_id: str) -> None:
     typed = conform(batch, PRODUCT_SALES)
     stored_ids = store.read(PRODUCT_SALES.name).select(F.col("id").alias("_sid"))
     repeated = key_violations(typed, ["id"]).select(F.col("id").alias("_rid"))
@@ -177,9 +190,11 @@ def append_batch(store: SummaryStore, batch: DataFrame, products: DataFrame,
                     .when(F.col("_oid").isNotNull(), F.lit("unknown_product")))
         .drop("_sid", "_rid", "_oid")
     )
-    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-    store.append(PRODUCT_SALES, accepted, batch_id=batch_id, check_key=False)
-    return flagged.where(F.col("reason").isNotNull())
+    # Rejected lines first: an attempt that stops in between is completed by its retry.
+    if not store.is_applied(REJECTED.name, batch_id):
+        rejected = flagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        store.append(REJECTED, rejected, batch_id=batch_id, check_key=False)
+    store.append(PRODUCT_SALES, flagged.where(F.col("reason").isNull()).drop("reason"), batch_id=batch_id, check_key=False)
 
 
 # -- jobs over a folder of source tables ------------------------------------

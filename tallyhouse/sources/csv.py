@@ -6,7 +6,8 @@ Two readers, for the two ways CSV arrives:
   no type inference, no null marker -- an empty field is the empty string and
   ``\\N`` is a two-character value, spaces are kept;
 * a headerless hand-off file loaded by position into declared types
-  (``load_csv``), failing the whole load on the first malformed line.
+  (``load_csv``), failing the whole load on the first line that is malformed,
+  empty, or holds a value that its type cannot keep as written.
 
 Both read with double-quote quoting and doubled quotes inside quoted fields.
 Files are split across tasks, so a large file is read in parallel; only
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 QUOTING = {"quote": '"', "escape": '"'}
 
@@ -60,14 +61,25 @@ def read_csv_text_with_position(spark: SparkSession, path: str, position_col: st
                       file_position().alias(position_col))
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
-    """A CSV read by position into declared types; any malformed line fails the read.
+def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A headerless CSV read by position into declared types; any bad line fails the read.
 
-    An empty field is null. The failure surfaces when the rows are used (for
+    An empty field is null. An empty line is bad, and so is a value that would
+    change in its type, such as 2.999 in a column with two decimals. The failure surfaces when the rows are used (for
     example when they are written), so a load that writes them fails whole.
     """
-    return (spark.read.options(**QUOTING)
-            .option("header", header)
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    line = F.when(F.trim("value") == "", F.raise_error(F.lit("empty line in CSV"))).otherwise(F.col("value"))
+    as_text = ", ".join(f"`{f.name}` string" for f in schema)
+    fields = spark.read.text(path).select(F.from_csv(line, as_text, {**QUOTING, "mode": "FAILFAST"}).alias("line")).select("line.*")
+    return fields.select(*[_as_written(f.name, f.dataType).alias(f.name) for f in schema])
+
+
+def _as_written(name: str, kind: DataType) -> Column:
+    """A text column in another type; fails on a value that the type cannot hold exactly."""
+    text, typed = F.col(name), F.col(name).try_cast(kind)
+    kept = typed.isNotNull()
+    if isinstance(kind, DecimalType):
+        kept = kept & F.coalesce(typed == text.try_cast(DecimalType(38, 18)), F.lit(False))
+    return F.when(text.isNull() | kept, typed).otherwise(F.raise_error(F.concat(F.lit(f"{name} cannot hold "), text)))

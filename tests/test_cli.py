@@ -2,6 +2,7 @@
 
 from tallyhouse.catalog import SummaryStore
 from tallyhouse.cli import main
+from tallyhouse.plans import store_visits
 from tallyhouse.session import workspace
 
 
@@ -58,7 +59,8 @@ def test_report_once_or_refreshed_and_snapshot_set_aside(spark, data_dir):
     main(["rep-report", "--source", src, "--store", root, "--refresh"])
     store.refresh()
     assert store.history("sales_reps_final").count() == 2
-    aside = f"{root}/aside"
-    main(["store-visits-snapshot", "--source", src, "--store", root, "--ds", "2023-05-04", "--set-aside", aside])
+    for _ in range(2):  # a scheduler may retry
+        main(["store-visits-snapshot", "--source", src, "--store", root, "--ds", "2023-05-04"])
     no_store = spark.read.parquet(f"{src}/daily_visits.parquet").where("store_id IS NULL AND visit_date = '2023-05-04'")
-    assert spark.read.parquet(f"{aside}/2023-05-04").count() == no_store.count()
+    store.refresh()
+    assert store.read(store_visits.SET_ASIDE.name).count() == no_store.count()

@@ -106,6 +106,20 @@ def test_orders_disjoint_counts_once(store, shop_orders):
     assert sorted(tuple(r) for r in store.read("orders_summary").collect()) == [(d("2023-05-02"), 2, D("20.25"))]
 
 
+def test_late_corrections(spark):
+    def at(day):
+        return dt.datetime(2023, 5, day)
+
+    late = at(20)
+    rows = [(1, d("2023-05-01"), None, "web", at(1)),  # only null amounts, all on time: nothing to correct
+            (2, d("2023-05-03"), None, "web", at(3)), (3, d("2023-05-03"), D("8.00"), "web", late),  # stored as null
+            (4, d("2023-05-05"), D("2.00"), "web", late),  # never seen
+            (5, d("2023-05-07"), D("1.00"), "web", at(7)), (6, d("2023-05-07"), D("3.00"), "web", late)]
+    orders_ = spark.createDataFrame(rows, "order_id bigint, order_date date, total_amount decimal(18,2), channel string, loaded_at timestamp")
+    got = sorted(tuple(r) for r in orders.late_corrections(orders_, "2023-05-01", "2023-05-10").collect())
+    assert got == [(d("2023-05-03"), 2, None), (d("2023-05-05"), 2, D("4.00")), (d("2023-05-07"), 2, D("6.00"))]
+
+
 def test_orders_rerun_is_ignored(store, shop_orders):
     assert orders.run_daily_summary(store, shop_orders, "2023-05-02") is True
     assert orders.run_daily_summary(store, shop_orders, "2023-05-02") is False
@@ -189,6 +203,8 @@ def test_append_batch_quarantines_rows_breaking_key_rules(spark, store, sales, p
     quarantine = product_sales.append_batch(store, batch, products, batch_id="b1")
     assert sorted((r["id"], r["reason"]) for r in quarantine.collect()) == [
         (1, "stored_id"), (7, "repeated_id"), (7, "repeated_id"), (8, "unknown_product")]
+    again = product_sales.append_batch(store, batch, products, batch_id="b1")
+    assert again.count() == store.read(product_sales.REJECTED.name).count() == 4
     stored = store.read("product_sales")
     assert sorted(r["id"] for r in stored.collect()) == [1, 2, 3, 4, 9, 10]
     assert dict(stored.dtypes)["quantity"] == "int"

@@ -57,6 +57,14 @@ def test_typed_load_fails_whole_on_bad_line(spark, store):
         load_csv(spark, bad, accounts.ACCOUNT_SUMMARY.struct).collect()
 
 
+@pytest.mark.parametrize("line", ["3,1,2.999", "", "3,1.5,1.00", "3,1"])
+def test_typed_load_takes_values_as_written_or_fails(spark, line):
+    path = workspace(spark, "strict")
+    spark.createDataFrame([("1,2,3.50",), ("2,1,",), (line,)], "value string").coalesce(1).write.text(path)
+    with pytest.raises(Exception):
+        load_csv(spark, path, accounts.ACCOUNT_SUMMARY.struct).collect()
+
+
 def test_export_format(spark):
     path = workspace(spark, "export")
     df = spark.createDataFrame([(1, 2, D("3.50")), (2, 1, None)], accounts.ACCOUNT_SUMMARY.struct)
