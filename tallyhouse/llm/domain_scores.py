@@ -100,7 +100,7 @@ def _log_counts(block: pa.Table, sums: pa.Table) -> pa.Table:
 
 
 def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text",
-                 pair_weight: float = 0.5, block_bytes: int = 2 ** 24) -> DataFrame:
+                 pair_weight: float = 0.5, block_bytes: int = 2 ** 23) -> DataFrame:
     """Score every whole text for likeness to the target domain: (<key>, domain_score).
 
     ``target`` holds the keys of the documents that stand for the domain; null,
