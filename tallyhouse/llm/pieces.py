@@ -1,19 +1,21 @@
 """SentencePiece encoding and decoding with an Aho-Corasick automaton.
 
 The automaton holds every piece of a vocabulary. One pass over the text yields,
-at each position, all pieces that end there; each of them relaxes the best
-score up to that position (Viterbi), so the cut with the highest total score
-is known when the pass ends. Characters without a piece become byte pieces.
+at each position, all pieces that end there. The text up to that position ends
+in the one piece that merging (BPE) leaves standing next to the piece before
+it, so the model's own cut is known when the pass ends. Characters without a
+piece become byte pieces.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,10 +29,8 @@ from tallyhouse.sources import read_table
 
 #: Stands for a space in model files.
 SPACE = "▁"
-#: Scores below this mark pieces that are only for special use, such as long runs of spaces.
-_UNUSED = -1e8
-#: A byte piece scores less than any cut made of pieces.
-_BYTE_SCORE = -1e7
+#: So many pairs of pieces are remembered with whether they can stand side by side.
+_PAIRS_KEPT = 200_000
 _NONE = float("-inf")
 #: Results go back to Spark in parts of so many rows, which bounds a worker's memory.
 _ROWS_AT_ONCE = 256
@@ -38,16 +38,71 @@ _ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces, written with real spaces, with their ids and scores, and the ids of the 256 byte pieces."""
+    """Pieces, written with real spaces, with their ids and scores, and the ids of the 256 byte pieces.
+
+    Of two merges, the one that makes the piece with the higher score comes first.
+    """
 
     pieces: tuple[tuple[str, int, float], ...]
     byte_ids: tuple[int, ...]
 
+    @cached_property
+    def scores(self) -> dict[str, float]:
+        return {piece: score for piece, _, score in self.pieces}
+
+    @cached_property
+    def ids(self) -> dict[str, int]:
+        return {piece: number for piece, number, _ in self.pieces}
+
+    @cached_property
+    def halves(self) -> dict[str, tuple[str, str]]:
+        """The last two parts of each piece that merging makes: best merge first, leftmost of equals."""
+        scores, found = self.scores, {}
+        for piece in self.ids:
+            parts = list(piece)
+            while len(parts) > 2:
+                made = [scores.get(a + b, _NONE) for a, b in pairwise(parts)]
+                best = max(made)
+                if best == _NONE:
+                    break
+                i = made.index(best)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            if len(parts) == 2:
+                found[piece] = (parts[0], parts[1])
+        return found
+
+    @cached_property
+    def stay_apart(self) -> Callable[[str, str], bool]:
+        """Whether merging leaves two pieces side by side as they are.
+
+        Their merges are undone, last one first. Had the parts that then touch
+        made a piece with a better score, that merge would have come first.
+        """
+        scores, halves = self.scores, self.halves
+
+        def apart(a: str, b: str) -> bool:
+            undone = _NONE
+            while True:
+                across = scores.get(a + b)
+                if across is not None and across >= undone:
+                    return False
+                made_a = scores[a] if a in halves else -_NONE
+                made_b = scores[b] if b in halves else -_NONE
+                if made_a == made_b == -_NONE:
+                    return True
+                if made_b <= made_a:
+                    b, undone = halves[b][0], made_b
+                else:  # of equal merges the left one comes first, so one across needs a better score
+                    a, undone = halves[a][1], math.nextafter(made_a, -_NONE)
+
+        return lru_cache(_PAIRS_KEPT)(apart)
+
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
+        """All that merging can leave: the pieces that it makes, and their characters."""
         found = ahocorasick.Automaton()
-        for piece, number, score in self.pieces:
-            found.add_word(piece, (len(piece), number, score))
+        for part in {c for piece in self.ids for c in piece}.union(self.halves):
+            found.add_word(part, part)
         found.make_automaton()
         return found
 
@@ -74,27 +129,26 @@ class Vocabulary:
         return Cuts(self)
 
     def cut(self, word: str) -> tuple[int, ...]:
-        """Ids of the cut with the highest total score; of equal ones, the one whose last piece is longest."""
-        score, start, number = [0.0] + [_NONE] * len(word), [0] * (len(word) + 1), [-1] * (len(word) + 1)
-        reached = 0
-        for last, (length, piece, own) in self.automaton.iter(word):
-            end = last + 1
-            while reached < last:  # the places passed since the last match are final now
-                reached += 1
-                if score[reached] == _NONE:
-                    score[reached] = score[reached - 1] + _BYTE_SCORE
-            total = score[end - length] + own
-            if total > score[end] or total == score[end] and end - length < start[end]:
-                score[end], start[end], number[end] = total, end - length, piece
+        """Ids of the pieces that merging leaves of a word.
+
+        A row of pieces is what merging leaves exactly if each two neighbours
+        stay apart, so every place has one last piece before it.
+        """
+        last = [""] * (len(word) + 1)
+        for at, part in self.automaton.iter(word):
+            if not last[at + 1]:
+                before = last[at + 1 - len(part)]
+                if not before or self.stay_apart(before, part):
+                    last[at + 1] = part
         ids: list[int] = []
         end = len(word)
         while end:
-            if number[end] >= 0:
-                ids.append(number[end])
-                end = start[end]
+            part = last[end] or word[end - 1]
+            if part in self.ids:
+                ids.append(self.ids[part])
             else:
-                end -= 1
-                ids.extend(self.byte_ids[b] for b in reversed(word[end].encode()))
+                ids.extend(self.byte_ids[b] for b in reversed(part.encode()))
+            end -= len(part)
         return tuple(reversed(ids))
 
     def encode(self, text: str | None) -> list[int]:
@@ -124,7 +178,11 @@ class Cuts(dict):
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece model file with byte pieces. It lies with the driver; executors get its pieces."""
+    """Read a SentencePiece BPE model file with byte pieces. It lies with the driver; executors get its pieces.
+
+    Texts get the ids that SentencePiece gives them, but for the character that
+    stands for a space in model files: it becomes byte pieces, so that it is restored.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
@@ -133,7 +191,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     if len(byte_ids) != 256:
         raise ValueError(f"{path} has no byte pieces, so it cannot hold every text")
     plain = (i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)))
-    pieces = tuple((model.id_to_piece(i).replace(SPACE, " "), i, model.get_score(i)) for i in plain if model.get_score(i) > _UNUSED)
+    pieces = tuple((model.id_to_piece(i).replace(SPACE, " "), i, model.get_score(i)) for i in plain)
+    if any(score % 1 for _, _, score in pieces):
+        raise ValueError(f"{path} is no BPE model: its scores are not ranks of merges")
     return Vocabulary(pieces, byte_ids)
 
 

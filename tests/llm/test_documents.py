@@ -1,12 +1,14 @@
 """Corpus operators on small tables built here, against brute force, round trips and hand-worked cases."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.domain_scores import score_domain
@@ -70,15 +72,13 @@ def test_pieces_restore_every_text(spark):
     assert got[0]["pieces"] == [] == got[1]["pieces"]
 
 
-def test_pieces_have_the_best_total_score():
+def test_pieces_are_those_of_the_model():
     vocabulary = default_vocabulary()
-    scores = {piece: score for piece, _, score in vocabulary.pieces}
-    by_id = {number: score for _, number, score in vocabulary.pieces}
-    for word in (" unbelievable", " internationalisation", "xyzzy", " Straße"):
-        best = [0.0]
-        for end in range(1, len(word) + 1):
-            best.append(max((best[start] + scores[word[start:end]] for start in range(end) if word[start:end] in scores), default=float("-inf")))
-        assert sum(by_id[i] for i in vocabulary.cut(word)) == best[-1]
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rnd = random.Random(2)
+    texts = ["the government", "unbelievable internationalisation xyzzy Straße", "aaaa" * 50, "\n\n \tx  é漢👩\x00", words(rnd, 2000, "etaoinshrdlu")]
+    for text in texts + [" " * n + "x" for n in range(40)]:
+        assert vocabulary.encode(text) == model.encode(text)
 
 
 def test_mixture_reaches_its_targets(spark):
