@@ -19,7 +19,9 @@ from tallyhouse.sources import read_table
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
 _SPACES = re.compile(r"[ \t\n\r\f\xa0]+")
-_HIDING = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold text, not markup, up to their own end tag.
@@ -51,6 +53,16 @@ class Element:
         self.tag, self.shown, self.inside = tag, shown, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide its element: one named hidden, or the style."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    named: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        named.setdefault(name.lower(), "".join(values))
+    return "hidden" in named or bool(_HIDING_STYLE.search(unescape(named.get("style", ""))))
+
+
 def parse(html: str) -> Element:
     """The tree of a page, however incomplete its markup."""
     root = Element("html")
@@ -91,7 +103,7 @@ def parse(html: str) -> Element:
             close({"p"}, _WALLS)
         if tag in _CLOSES:
             close(*_CLOSES[tag])
-        element = Element(tag, tag not in NEVER_SHOWN and not (attributes and _HIDING.search(attributes)))
+        element = Element(tag, tag not in NEVER_SHOWN and not hides(attributes))
         open_[-1].inside.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(html, at)

@@ -124,6 +124,13 @@ def test_page_text():
     assert page_text(None) == page_text("") == "" and page_text("<div>" * 5000 + "deep") == "deep" and page_text("a < b") == "a < b"
 
 
+def test_only_hiding_attributes_hide():
+    for shown in ('title="Ten hidden gems"', "aria-label='Show hidden items'", 'data-css="display:none"', "class=hidden/x", 'style="backface-visibility: hidden"'):
+        assert page_text(f"<div {shown}>text</div>") == "text"
+    for hiding in ("hidden", "HIDDEN=''", 'title="a"hidden', "class=x hidden/", "style='color:red;DISPLAY : none'", "style=visibility:hidden"):
+        assert page_text(f"<div {hiding}>text</div>end") == "end"
+
+
 def test_pages_keep_their_columns(spark):
     assert [r["text"] for r in extract_text(spark.createDataFrame([(1, "<p>x", "old"), (2, None, "old")], "id int, html string, text string")).orderBy("id").collect()] == ["x", ""]
 
