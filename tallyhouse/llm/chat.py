@@ -62,9 +62,13 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``branches`` paths with the highest mean score are kept, ties to the smaller
     leaf; null scores count as 0. A message whose parent is null or missing
     starts a tree of its own. Messages that answer each other in a circle have
-    no root and are left out.
+    no root and are left out. Messages with a null tree form one tree together;
+    a null node is a message like others that none can answer.
     """
-    rows = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
+    # As a field of a struct, null equals null in joins.
+    tree, node, parent = (F.struct(F.col(c).alias("id")) for c in ("tree", "node", "parent"))
+    rows = messages.select(tree.alias("tree"), node.alias("node"), F.when(F.col("parent").isNotNull(), parent).alias("parent"),
+                           F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = rows.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     jumps = settled(rows.join(known, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("back"), "score", F.lit(1).cast("long").alias("length")), "replies")
@@ -88,18 +92,21 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         jump = levels[k].where("back is not null").select("tree", "node", "back")
         further = paths.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("back").alias("node"), (F.col("step") + 2 ** k).alias("step"))
         paths = settled(paths.unionByName(further), "paths")
-    return paths
+    return paths.select(F.col("tree.id").alias("tree"), F.col("leaf.id").alias("leaf"), "step", F.col("node.id").alias("node"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, turns_per_part: int = 64) -> DataFrame:
     """One conversation per chosen path: (tree, leaf, conversation).
 
     ``messages`` holds (tree, node, parent, score, role, text), with nodes
-    unique within a tree; see ``best_paths`` for the choice. Texts may hold
-    anything; null ones are empty. Long threads are first joined in parts.
+    unique within a tree; see ``best_paths`` for the choice and for null ids.
+    Texts may hold anything; null ones are empty. Long threads are first joined
+    in parts.
     """
     turn = F.concat(F.lit(TURN_START), escape_role(F.col("role")), F.lit("\n"), escape_text(F.col("text")), F.lit(TURN_END))
-    written = best_paths(messages, branches).join(messages.select("tree", "node", turn.alias("turn")), ["tree", "node"])
+    turns = messages.select(F.col("tree").alias("in_tree"), F.col("node").alias("at_node"), turn.alias("turn"))
+    written = best_paths(messages, branches).join(
+        turns, F.col("tree").eqNullSafe(F.col("in_tree")) & F.col("node").eqNullSafe(F.col("at_node")))
 
     def joined(rows: DataFrame, keys: list[str], order: str, text: str) -> DataFrame:
         in_order = F.array_sort(F.collect_list(F.struct((-F.col(order)).alias("at"), F.col(text).alias("said"))))

@@ -15,3 +15,11 @@ def test_best_branch_and_exact_round_trip(spark):
     assert [t[:2] for t in read_turns(got[1])] == [("user", tricky), ("assistant", tricky), ("a\nb\\n", "")]
     assert len(loss_spans(got[1])) == 1 and got.keys() == {1, 3}
     assert [t[1] for t in read_turns(got[3])] == [str(i) for i in range(1, 200)]
+
+
+def test_messages_without_ids_are_kept(spark):
+    # Made-up turns.
+    rows = [(None, 1, None, 0.0, "user", "question"), (None, 2, 1, 0.0, "assistant", "answer"),
+            (1, 1, None, 0.0, "user", "hello"), (1, None, 1, 0.0, "assistant", "good day")]
+    got = {r["tree"]: read_turns(r["conversation"]) for r in format_conversations(spark.createDataFrame(rows, MESSAGES)).collect()}
+    assert {tree: [t[1] for t in turns] for tree, turns in got.items()} == {None: ["question", "answer"], 1: ["hello", "good day"]}
