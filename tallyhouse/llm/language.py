@@ -131,21 +131,23 @@ def sample_languages(
 ) -> Samples:
     """Learn each language of ``docs`` from a bounded sample.
 
-    About ``snippets`` rows per language give one passage each of at most
-    ``snippet_chars`` characters, from a place set by a hash of the text. The
+    About ``snippets`` different texts per language give one passage each of at
+    most ``snippet_chars`` characters, from a place set by a hash of the text. The
     driver receives no more than that for each of the ``max_languages`` most
     frequent languages, however large ``docs`` is. Rows without language or
     text are not learned from; languages without letters are left out.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    draw = F.xxhash64("text")
+    # Copies share one draw, so the chance of a draw follows the number of different texts.
+    frequent = (known.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(draw).alias("texts"))
+                .orderBy(F.desc("rows"), "lang").limit(max_languages).collect())
     if not frequent:
         return ()
-    rows_per_language = F.create_map(*(F.lit(x) for row in frequent for x in (row["lang"], row["count"])))
-    draw = F.xxhash64("text")
+    texts_per_language = F.create_map(*(F.lit(x) for row in frequent for x in (row["lang"], row["texts"])))
     start = 1 + F.pmod(F.shiftright(draw, 20), F.greatest(F.length("text") - snippet_chars, F.lit(1)))
     drawn = (
-        known.where(F.pmod(draw, F.try_element_at(rows_per_language, "lang")) < snippets)
+        known.where(F.pmod(draw, F.try_element_at(texts_per_language, "lang")) < snippets)
         .select("lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(snippet_chars)).alias("passage"))
         .distinct()
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("draw", "passage"))).alias("drawn"))

@@ -45,6 +45,13 @@ def test_language_of_held_out_texts(spark):
     assert [r["lang_pred"] == "und" for r in odd] == [True, True, True, False, True, False, False]
 
 
+def test_copies_do_not_shrink_what_languages_are_learned_from(spark):
+    rnd = random.Random(4)
+    texts = [words(rnd, 10, "abcdeou") for _ in range(60)]
+    (_, sample), = sample_languages(table(spark, texts + ["one page again and again"] * 5000))
+    assert all(text.encode() in sample for text in texts)
+
+
 def test_nothing_to_learn_languages_from(spark):
     assert sample_languages(table(spark, [None])) == ()
     assert {r["lang_pred"] for r in identify_language(table(spark, ["text", None]), ()).collect()} == {"und"}
