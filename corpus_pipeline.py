@@ -24,9 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    kept = join_similar(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id, null last.
+
+    Rows with the same id and text count as one; other rows that share an id are documents of their own.
+    """
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    if not rows.groupBy("_row").count().where("count > 1").isEmpty():
+        rows = settled(rows.dropDuplicates(["_row"]), "rows")
+    kept = join_similar(rows, key="_row").where("component_id = _row").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

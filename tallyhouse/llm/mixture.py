@@ -92,10 +92,15 @@ def repeat_documents(docs: DataFrame, key: str = "doc_id", source: str = "source
     """The mix itself: rows of ``docs`` as often as the mix takes them, in the same columns.
 
     The document at which a source's budget ends is cut behind the last word
-    taken; an ``n_chars`` column follows its text. Keys must be unique.
+    taken; an ``n_chars`` column follows its text. Rows with a repeated or null
+    key are mixed like others, each by itself.
     """
-    plan = mix_sources(docs, key, source, text, most).where("taken > 0").select(F.col(key), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(plan, key).withColumn("_words", F.explode(F.transform(
+    rows = docs.withColumn("_row", F.col(key))
+    if not docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        # Written once, so that the numbers stay with their rows.
+        rows = settled(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    plan = mix_sources(rows, "_row", source, text, most).where("taken > 0").select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = rows.join(plan, "_row").withColumn("_words", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size"))),
         lambda i: F.least(F.col("_size"), F.col("_taken") - i * F.col("_size")))))
     # Splits before white space that follows a word: each piece but the first starts with its white space.

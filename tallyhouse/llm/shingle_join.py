@@ -198,9 +198,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     ``component_id`` is the smallest key that a document reaches over links,
     itself included. Texts of fewer than ``width`` words count as one n-gram;
     null texts and texts without words have an empty set and link with nothing.
-    Keys must be unique.
+    Keys must be unique and not null; they can be of any type that has an order.
     """
-    plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    plain = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketches = settled(sketch(plain, width, percent), "sketches")
     filled = sketches.where("n_shingles > 0")
     classes = settled(filled.groupBy("set_id").agg(

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import one_of_each
 from tallyhouse.llm.components import components
 from tallyhouse.llm.domain_scores import score_domain
 from tallyhouse.llm.html import extract_text, page_text
 from tallyhouse.llm.language import identify_language, sample_languages
-from tallyhouse.llm.mixture import mix_sources, repeat_documents
+from tallyhouse.llm.mixture import mix_sources, repeat_documents, source_targets, word_count
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import decode_pieces, default_vocabulary, encode_pieces
 from tallyhouse.llm.shards import assign_shards, even_tree, shard_slots
@@ -104,6 +105,24 @@ def test_mixture_reaches_its_targets(spark):
     assert repeat_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_null_ids_reach_the_targets_too(spark):
+    rows = [(key, "w " * n, None, s, 0, "x") for s in "ab" for key, n in [(1, 3)] * 20 + [(None, 5)] * 10 + [(2, 1), (2, 7), (3, 4)]]
+    docs = spark.createDataFrame(rows, DOCS)
+    target = {r["source"]: round(r["target"]) for r in source_targets(docs.withColumn("size", word_count("text"))).collect()}
+    got = repeat_documents(docs).groupBy("source").agg(F.sum(word_count("text")).alias("words")).collect()
+    assert {r["source"]: r["words"] for r in got} == target
+
+
+def test_one_document_of_each_group_is_kept(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (1, "another text under the same id"),
+            (None, "no id but a text"), (None, "no id and another text"), (None, "a b c d e f")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x") for i, t in rows], DOCS)
+    got = one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got.collect()) == [
+        (0, "no id and another text"), (0, "no id but a text"), (1, "a b c d e f"), (1, "another text under the same id")]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     dealt = shard_slots(assign_shards(assign_shards(rows, "doc_id", even_tree(40)), "doc_id", even_tree(41), "grown"), "doc_id", 64)
