@@ -127,7 +127,7 @@ def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
     often = docs.sparkSession.sparkContext.broadcast(frequency_filter(docs, least, bits))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words in read_words(batches):
+        for words in filter(lambda w: len(w.ids), read_words(batches)):
             known = passes(often.value, words.ids, bits)
             ids, first, n = np.unique(np.where(known, words.ids, scramble(pd.util.hash_array(words.langs))), return_index=True, return_counts=True)
             spelled = [w.decode() if k else None for w, k in zip(words.words[first], known[first], strict=True)]
