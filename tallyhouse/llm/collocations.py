@@ -1,11 +1,11 @@
 """Phrases whose words keep company: exact counts of frequent word runs, scored by association.
 
-1. Every task counts hashed words and word pairs into a table of fixed size.
-   Added up and cut at the least count, it is a filter that every frequent
-   pair passes. It is all that is ever broadcast. Once a corpus outgrows it,
-   it holds back less and the result stays the same.
-2. A second pass keeps, from each word on, the run of up to five words that
-   the filter lets through, equal runs folded into one with a count.
+1. Every task counts hashed runs of one to three words into a table of fixed
+   size. Added up and cut at the least count, it is a filter that every
+   frequent run passes. It is all that is ever broadcast. Once a corpus
+   outgrows it, it holds back less and the result stays the same.
+2. A second pass keeps, from each word on, the pair and the run of up to five
+   words that the filter lets through, equal ones folded into one with a count.
 3. Runs are routed by their three leading words and sorted there by multikey
    three-way quicksort. The weight of an equal partition is the count of a
    phrase; a partition that weighs too little is abandoned.
@@ -30,7 +30,7 @@ _WHITE, _MARKS = b" \t", b".,;:!?\n\v\f\r"
 _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[list(_WHITE)], _KINDS[list(_MARKS)] = 1, 2
 _TO_SPACES = bytes(32 if kind else c for c, kind in enumerate(_KINDS))
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _PART = 1 << 16
 _RUN = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -44,10 +44,14 @@ class Words:
     words: np.ndarray
     langs: np.ndarray
 
-    @property
-    def pairs(self) -> np.ndarray:
-        """One hash for each word and the next."""
-        return scramble(self.ids[:-1] * np.uint64(3) + self.ids[1:])
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of all runs of one, two and three words, and whether each lies in one piece."""
+        hashes, whole = self.ids, np.ones(len(self.ids), dtype=bool)
+        yield hashes, whole
+        for i in (1, 2):
+            hashes = scramble(hashes[:-1] * np.uint64(3) + self.ids[i:])
+            whole = whole[:-1] & self.goes_on[i - 1:]
+            yield hashes, whole
 
 
 def read_words(batches: Iterable[pd.DataFrame]) -> Iterator[Words]:
@@ -84,14 +88,14 @@ def _read(texts: list[bytes], langs: list[str]) -> Words:
 
 
 def frequency_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of ``2**bits`` places with the place of every word and pair that occurs ``least`` times or more."""
+    """A bitmap of ``2**bits`` places with the place of every run of one to three words that occurs ``least`` times or more."""
     kind = np.min_scalar_type(least)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(1 << bits, dtype=kind)
         for words in read_words(batches):
-            for hashes in (words.ids, words.pairs[words.goes_on]):
-                places, n = np.unique(hashes >> np.uint64(64 - bits), return_counts=True)
+            for hashes, whole in words.runs():
+                places, n = np.unique(hashes[whole] >> np.uint64(64 - bits), return_counts=True)
                 seen[places] = np.minimum(seen[places] + n, least)
         places = np.flatnonzero(seen)
         parts, starts = np.unique(places // _PART, return_index=True)
@@ -128,19 +132,20 @@ def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in filter(lambda w: len(w.ids), read_words(batches)):
-            known = passes(often.value, words.ids, bits)
+            known, pairs, triples = (np.append(whole & passes(often.value, hashes, bits), np.zeros(LONGEST, dtype=bool)) for hashes, whole in words.runs())
+            known = known[:len(words.ids)]
             ids, first, n = np.unique(np.where(known, words.ids, scramble(pd.util.hash_array(words.langs))), return_index=True, return_counts=True)
             spelled = [w.decode() if k else None for w, k in zip(words.words[first], known[first], strict=True)]
             yield pd.DataFrame({"w1": ids.view(np.int64), "n": n, "lang": words.langs[first], "word": spelled}).reindex(columns=[*_RUN, "n", "lang", "word"])
-            linked = np.append(words.goes_on & passes(often.value, words.pairs, bits), np.zeros(LONGEST, dtype=bool))
-            at = np.flatnonzero(linked)
-            run, together, hashes = [words.ids[at]], np.ones(len(at), dtype=bool), words.ids[at]
-            for i in range(1, LONGEST):
-                together &= linked[at + i - 1]
-                run.append(np.where(together, words.ids[np.minimum(at + i, len(words.ids) - 1)], np.uint64(0)))
-                hashes = scramble(hashes * np.uint64(3) + run[-1])
-            _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pd.DataFrame({name: column[first].view(np.int64) for name, column in zip(_RUN, run, strict=True)} | {"n": n, "lang": None, "word": None})
+            for at, longest in ((np.flatnonzero(pairs), 2), (np.flatnonzero(triples), LONGEST)):
+                run, hashes, together = [words.ids[at], words.ids[at + 1]], words.ids[at] * np.uint64(3) + words.ids[at + 1], np.ones(len(at), dtype=bool)
+                for i in range(2, longest):
+                    together &= triples[at + i - 2]
+                    run.append(np.where(together, words.ids[np.minimum(at + i, len(words.ids) - 1)], np.uint64(0)))
+                    hashes = scramble(hashes) * np.uint64(3) + run[-1]
+                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                run += [np.zeros(len(at), dtype=np.uint64)] * (LONGEST - longest)
+                yield pd.DataFrame({name: column[first].view(np.int64) for name, column in zip(_RUN, run, strict=True)} | {"n": n, "lang": None, "word": None})
 
     return docs.select("text", "lang").mapInPandas(runs, ", ".join(f"{w} long" for w in _RUN) + ", n long, lang string, word string")
 
@@ -172,9 +177,10 @@ def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
         rows = pd.concat([pd.DataFrame(columns=[*_RUN, "n"], dtype=np.int64), *batches])
         words = rows[_RUN].to_numpy(dtype=np.int64).T
         found = list(count_phrases(np.ascontiguousarray(words), rows["n"].to_numpy(dtype=np.int64), least, shortest=3))
-        yield pd.DataFrame({"words": [words[:length, run].tolist() for run, length, _ in found], "n": [n for *_, n in found]})
+        if found:
+            yield pd.DataFrame({"words": [words[:length, run].tolist() for run, length, _ in found], "n": [n for *_, n in found]})
 
-    pairs = runs.groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pairs = runs.where("w3 = 0").groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     # Folded first, a leading word run brings each different continuation to its task once, however often it occurs.
     longer = runs.where("w3 != 0").groupBy(*_RUN).agg(F.sum("n").alias("n"))
     return pairs.select(F.array("w1", "w2").alias("words"), "n").unionByName(
