@@ -39,7 +39,9 @@ class Run:
 
 def line_key(line: Column) -> Column:
     """What makes lines equal: white space at both ends and the case of A-Z don't count."""
-    return F.btrim(F.translate(line, _UPPER, _UPPER.lower()), F.lit(_WHITE))
+    plain = F.btrim(line, F.lit(_WHITE))
+    # In a line of ASCII alone both do the same, and lower() is several times faster.
+    return F.when(F.octet_length(plain) == F.char_length(plain), F.lower(plain)).otherwise(F.translate(plain, _UPPER, _UPPER.lower()))
 
 
 def sorted_contains(values: Column, value: Column) -> Column:
@@ -73,14 +75,13 @@ def drop_known_lines(
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
-    def long(line: Column) -> Column:
-        return F.char_length(line_key(line)) >= shortest
+    def lines(column: str) -> Column:
+        return F.split(F.coalesce(F.col(column), F.lit("")), "\n", -1)
 
-    held = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("owner"), F.explode(F.filter(lines, long)).alias("line"))
+    held = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("owner"), F.explode(F.transform(lines(text), line_key)).alias("line"))
     # One hash of 64 bits would take some different lines of a large corpus for equal.
-    hashed = held.select("owner", F.xxhash64(line_key(F.col("line"))).alias("h1"), F.xxhash64(F.lit(1), line_key(F.col("line"))).alias("h2"))
+    hashed = held.where(F.char_length("line") >= shortest).select("owner", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
     new = hashed.groupBy("h1", "h2").agg(F.min("owner").alias("owner"))
     for run in runs:
         new = new.join(spark.table(run.table).hint("merge"), ["h1", "h2"], "left_anti")
@@ -88,10 +89,10 @@ def drop_known_lines(
 
     owned = spark.table(own.table).groupBy("owner").agg(F.sort_array(F.collect_list("h1")).alias("owned"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("owner")).join(owned, "owner", "left")
-    lines = F.split(F.coalesce(F.col(f"row.`{text}`"), F.lit("")), "\n", -1)
     owned_here = F.coalesce("owned", F.array().cast("array<long>"))
-    kept = F.filter(lines, lambda line: F.col("owner").isNull() | ~long(line) | sorted_contains(owned_here, F.xxhash64(line_key(line))))
-    counted = rows.select("row", F.size(lines).alias("n_lines"), kept.alias("kept"))
+    keyed = F.transform(lines(f"row.`{text}`"), lambda line: F.struct(line.alias("line"), line_key(line).alias("key")))
+    kept = F.filter(keyed, lambda line: F.col("owner").isNull() | (F.char_length(line["key"]) < shortest) | sorted_contains(owned_here, F.xxhash64(line["key"])))
+    counted = rows.select("row", F.size(lines(f"row.`{text}`")).alias("n_lines"), F.transform(kept, lambda line: line["line"]).alias("kept"))
     rest = [F.array_join("kept", "\n").alias(c) if c == text else F.col(f"row.`{c}`")
             for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     clean = counted.select(*rest, "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"))
