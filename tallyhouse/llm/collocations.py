@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memory import released
 from tallyhouse.llm.shingles import scramble
 from tallyhouse.llm.tables import settled
 from tallyhouse.sources import read_table
@@ -110,7 +111,7 @@ def frequency_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
                 total[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=kind)
         yield pd.DataFrame({"part": list(totals), "often": [np.packbits(t >= least, bitorder="little").tobytes() for t in totals.values()]})
 
-    counted = docs.select("text", "lang").mapInPandas(count, "part long, places binary, counts binary")
+    counted = docs.select("text", "lang").mapInPandas(released(count), "part long, places binary, counts binary")
     often = np.zeros((-(-(1 << bits) // _PART), _PART // 8), dtype=np.uint8)
     for row in counted.repartition("part").mapInPandas(add_up, "part long, often binary").toLocalIterator():
         often[row["part"]] = np.frombuffer(row["often"], dtype=np.uint8)
@@ -147,7 +148,7 @@ def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
                 run += [np.zeros(len(at), dtype=np.uint64)] * (LONGEST - longest)
                 yield pd.DataFrame({name: column[first].view(np.int64) for name, column in zip(_RUN, run, strict=True)} | {"n": n, "lang": None, "word": None})
 
-    return docs.select("text", "lang").mapInPandas(runs, ", ".join(f"{w} long" for w in _RUN) + ", n long, lang string, word string")
+    return docs.select("text", "lang").mapInPandas(released(runs), ", ".join(f"{w} long" for w in _RUN) + ", n long, lang string, word string")
 
 
 def count_phrases(words: np.ndarray, weights: np.ndarray, least: int, shortest: int) -> Iterator[tuple[int, int, int]]:
@@ -184,7 +185,7 @@ def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
     # Folded first, a leading word run brings each different continuation to its task once, however often it occurs.
     longer = runs.where("w3 != 0").groupBy(*_RUN).agg(F.sum("n").alias("n"))
     return pairs.select(F.array("w1", "w2").alias("words"), "n").unionByName(
-        longer.repartition("w1", "w2", "w3").mapInPandas(sort, "words array<long>, n long"))
+        longer.repartition("w1", "w2", "w3").mapInPandas(released(sort), "words array<long>, n long"))
 
 
 def mine_collocations(

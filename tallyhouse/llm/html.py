@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import read_table
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
+#: A quote holds a value together only right after an equals sign; any other one is a character like the rest.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+|[^>=])*+)(?:>|\Z)", re.S)
 _SPACES = re.compile(r"[ \t\n\r\f\xa0]+")
 _ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
@@ -44,6 +47,8 @@ _CLOSES = {
 _WALLS = frozenset({"table", "td", "th", "button"})
 #: Elements nested deeper than this become siblings, as in browsers; their text stays.
 _DEEPEST = 200
+#: Columns of a table are padded up to this width; longer cells are written out and push the next one along.
+_WIDEST = 60
 
 
 class Element:
@@ -202,7 +207,7 @@ def table_lines(table: Element) -> list[str]:
                 gather(inner)
 
     gather(table)
-    widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0) for i in range(max(map(len, rows), default=0))]
+    widths = [min(_WIDEST, max((len(line) for row in rows if i < len(row) for line in row[i]), default=0)) for i in range(max(map(len, rows), default=0))]
     lines = [line for line in lay_out(outside) if line]
     for row in rows:
         for i in range(max(map(len, row), default=0)):

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memory import released
 from tallyhouse.sources import read_table
 
 UNDETERMINED = "und"
@@ -168,6 +169,7 @@ def identify_language(docs: DataFrame, samples: Samples, text: str = "text") ->
     names = np.array([name for name, _ in samples] + [UNDETERMINED], dtype=object)
 
     @F.pandas_udf("lang_pred string, score double")
+    @released
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [letters(t) for t in batch]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.llm.memory import released
 from tallyhouse.sources import read_table
 
 #: Stands for a space in model files.
@@ -221,7 +222,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", o
                 yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(ids, pa.list_(pa.int32()))], [*rest, output])
 
     schema = T.StructType([docs.schema[c] for c in rest]).add(output, T.ArrayType(T.IntegerType()))
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(released(encode), schema)
 
 
 def decode_pieces(docs: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", output: str = "decoded") -> DataFrame:
@@ -229,6 +230,7 @@ def decode_pieces(docs: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.byte_ids))
 
     @F.pandas_udf("string")
+    @released
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _shared(*sent.value)
         for batch in batches:

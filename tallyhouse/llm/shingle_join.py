@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
+from tallyhouse.llm.memory import released
 from tallyhouse.llm.shingles import scramble, shingle_set, word_hashes
 from tallyhouse.llm.signature_tree import at_width, bitmap, connect, possible
 from tallyhouse.llm.tables import settled
@@ -42,6 +43,7 @@ def frequent_shingles(docs: DataFrame, width: int, sample_rows: int = 8192, most
     rows = max(docs.count(), 1)
 
     @F.pandas_udf("array<long>")
+    @released
     def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([s.view(np.int64) for s in _sets(batch, width)], dtype=object)
@@ -69,6 +71,7 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((order[by_value], by_value))
 
     @F.pandas_udf("n_shingles long, set_id long, first array<long>, bits binary")
+    @released
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -122,14 +125,15 @@ def possible_links(classes: DataFrame, percent: int) -> DataFrame:
                     yield _star(ids[met], connect(sizes[met], maps[met], percent))
 
     elements = classes.select("set_id", F.explode("first").alias("element"))
-    meetings = elements.repartition("element").sortWithinPartitions("element", "set_id").mapInPandas(meet, "meeting long, set_id long").distinct()
+    meetings = elements.repartition("element").sortWithinPartitions("element", "set_id").mapInPandas(released(meet), "meeting long, set_id long").distinct()
     company = meetings.join(classes.select("set_id", "n_shingles", "bits"), "set_id")
-    return company.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(tie, "a long, b long").distinct()
+    return company.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(released(tie), "a long, b long").distinct()
 
 
 def exact_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that tie together the linked classes of each cluster; ``members`` holds (cluster, set_id, text)."""
     @F.pandas_udf("binary")
+    @released
     def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([s.tobytes() for s in _sets(batch, width)], dtype=object)
@@ -141,7 +145,7 @@ def exact_links(members: DataFrame, width: int, percent: int) -> DataFrame:
                 yield _star(rows["set_id"].to_numpy()[cluster], connect_exactly(sets, percent))
 
     sets = members.select("cluster", "set_id", elements("text").alias("elements"))
-    return sets.repartition("cluster").sortWithinPartitions("cluster").mapInPandas(join, "a long, b long")
+    return sets.repartition("cluster").sortWithinPartitions("cluster").mapInPandas(released(join), "a long, b long")
 
 
 def _runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:

@@ -143,10 +143,19 @@ def test_fingerprints(spark):
     assert near[0] == 1.0 and near[6] == 0.0 and near[7] == 1.0 and 0.5 < near[8] < 1
 
 
+def test_stray_quotes_in_tags_hide_no_text():
+    assert page_text("<p title=it's>Hello, this text isn't lost</p><p>end") == "Hello, this text isn't lost\n\nend"
+    assert page_text('<div class="a"">first paragraph</div><p>he said "yes" and left</p>') == 'first paragraph\n\nhe said "yes" and left'
+    assert page_text('<p lang=en">visible one</p><a href="x">two</a>') == "visible one\n\ntwo"
+    assert page_text('<p title = "a > b">one</p><p title=\'"\'>two</p><p a=b"c="d>three') == "one\n\ntwo\n\nthree"
+
+
 def test_page_text():
     page = """<title>no</title><h1>A &amp; b</h1><p>one<p hidden>no<p>two<br>three<ol><li>x<li>y</ol>
     <table><tr><th>Name<th>N<tr><td>long name<td>3</table><script>if (a</p>b) {}</script>end<div style="display: none">no"""
     assert page_text(page) == "A & b\n\none\n\ntwo\nthree\n\n1. x\n2. y\n\nName       N\nlong name  3\n\nend"
+    wide = page_text("<table><tr><td>" + "x" * 100_000 + "<td>y" + "<tr><td>a<td>b" * 2000 + "</table>")
+    assert len(wide) < 300_000 and wide.startswith("x" * 100_000 + "  y\n") and wide.count("a" + " " * 61 + "b") == 2000
     assert page_text(None) == page_text("") == "" and page_text("<div>" * 5000 + "deep") == "deep" and page_text("a < b") == "a < b"
 
 
