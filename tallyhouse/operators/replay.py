@@ -112,11 +112,14 @@ def first_null_run(deltas: DataFrame, keys: Sequence[str], measure: str) -> Data
     ).where(F.col("wiped_on").isNotNull())
 
 
-def missed_by_runs(date_col: str, loaded_col: str, window: str = "closed") -> Column:
+def missed_by_runs(date_col: str, loaded_col: str, window: str = "closed", last_ds: str | dt.date | None = None) -> Column:
     """Rows no daily run ever counts: loaded after the last run whose window holds their date.
 
     With a closed window the last such run is ``d + 1``, executing at
-    ``d + 2`` 00:00 UTC; with a disjoint window it is ``d`` itself.
+    ``d + 2`` 00:00 UTC; with a disjoint window it is ``d`` itself. Where the
+    runs end on ``last_ds``, that run is the last chance of its own date.
     """
     last_run = F.date_add(F.col(date_col), 1 if window == "closed" else 0)
+    if last_ds is not None:
+        last_run = F.least(last_run, F.lit(as_date(last_ds)))
     return F.col(date_col).isNotNull() & ~loaded_before_run(loaded_col, last_run)

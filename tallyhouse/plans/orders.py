@@ -116,9 +116,9 @@ def late_corrections(orders: DataFrame, first_ds, last_ds, window: str = "closed
     ).where((F.col("missing_orders") != 0) | ~F.col("same_revenue")).drop("same_revenue")
 
 
-def late_missed(orders: DataFrame, window: str = "closed") -> DataFrame:
-    """Per order date, the orders no daily run counts because they were loaded too late."""
-    missed = orders.where(missed_by_runs("order_date", "loaded_at", window))
+def late_missed(orders: DataFrame, window: str = "closed", last_ds=SPAN_END) -> DataFrame:
+    """Per order date, the orders no daily run up to ``last_ds`` counts because they were loaded too late."""
+    missed = orders.where(missed_by_runs("order_date", "loaded_at", window, last_ds))
     return summarize(missed, ["order_date"], {
         "n_missed": F.count(F.lit(1)),
         "amount_missed": F.sum("total_amount").cast(MONEY),
@@ -258,7 +258,7 @@ LATE_MISSED_SQL = """
 SELECT order_date, COUNT(*)::BIGINT AS n_missed, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS amount_missed,
        CAST(MAX(CAST(timezone('UTC', loaded_at) AS DATE) - order_date) AS INTEGER) AS max_delay_days
 FROM shop_orders
-WHERE order_date IS NOT NULL AND epoch(loaded_at) >= epoch(CAST(order_date + 2 AS TIMESTAMP))
+WHERE order_date IS NOT NULL AND epoch(loaded_at) >= epoch(CAST(LEAST(order_date + 2, DATE '2023-07-01') AS TIMESTAMP))
 GROUP BY order_date
 """
 

@@ -144,9 +144,9 @@ def replayed_summary(sales: DataFrame, products: DataFrame, first_ds, last_ds, w
     return known_products(out, products).select("product_id", F.col("total_quantity").cast("bigint").alias("total_quantity"))
 
 
-def late_missed(sales: DataFrame, window: str = "closed") -> DataFrame:
-    """Per product (null included), sale lines no daily run counts because they loaded too late."""
-    missed = sales.where(missed_by_runs("sale_date", "loaded_at", window))
+def late_missed(sales: DataFrame, window: str = "closed", last_ds=SPAN_END) -> DataFrame:
+    """Per product (null included), sale lines no daily run up to ``last_ds`` counts because they loaded too late."""
+    missed = sales.where(missed_by_runs("sale_date", "loaded_at", window, last_ds))
     return summarize(missed, ["product_id"], {
         "n_missed": F.count(F.lit(1)),
         "quantity_missed": F.sum("quantity").cast("bigint"),
@@ -300,7 +300,7 @@ GROUP BY s.product_id, p.name, p.price
 LATE_MISSED_SQL = """
 SELECT product_id, COUNT(*)::BIGINT AS n_missed, CAST(SUM(quantity) AS BIGINT) AS quantity_missed
 FROM product_sales
-WHERE sale_date IS NOT NULL AND epoch(loaded_at) >= epoch(CAST(sale_date + 2 AS TIMESTAMP))
+WHERE sale_date IS NOT NULL AND epoch(loaded_at) >= epoch(CAST(LEAST(sale_date + 2, DATE '2023-07-01') AS TIMESTAMP))
 GROUP BY product_id
 """
 
@@ -321,11 +321,6 @@ SELECT * FROM product_sales s
 WHERE s.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = s.product_id)
 """
 
-HEAVY_HITTERS_SQL = """
-SELECT product_id, COUNT(*)::BIGINT AS n_lines FROM product_sales GROUP BY product_id
-HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM product_sales)
-"""
-
 SET_ASIDE_PER_RUN_SQL = """
 WITH runs AS (
     SELECT CAST(r.range AS DATE) AS ds

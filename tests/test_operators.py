@@ -12,6 +12,7 @@ from tallyhouse.operators import (
     key_violations,
     key_violations_with_copies,
     merge_additive,
+    missed_by_runs,
     most_frequent,
     orphans,
     replay,
@@ -176,3 +177,13 @@ def test_insert_by_position_casts_to_the_spec(spark):
     df = spark.createDataFrame([("7", 3, "2023-05-01")], "a string, b bigint, c string")
     row = conform_by_position(df, spec).collect()[0]
     assert tuple(row) == (7, 3, d("2023-05-01")) and conform_by_position(df, spec).columns == ["id", "qty", "day"]
+
+
+def test_rows_missed_by_the_last_run(spark):
+    rows = spark.createDataFrame(
+        [("2023-06-29", "2023-06-30 23:59:59", "seen by the last run"), ("2023-06-29", "2023-07-01 00:00:00", "missed"),
+         ("2023-06-30", "2023-06-30 23:59:59", "seen by its own run"), ("2023-06-30", "2023-07-01 00:00:00", "missed"),
+         ("2023-06-28", "2023-06-30 00:00:00", "missed"), (None, "2023-07-05 00:00:00", "without date")],
+        "d string, t string, what string").select(F.col("d").cast("date").alias("d"), F.to_timestamp("t").alias("t"), "what")
+    missed = rows.where(missed_by_runs("d", "t", last_ds="2023-06-30"))
+    assert [r["what"] for r in missed.collect()] == ["missed"] * 3

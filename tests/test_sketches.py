@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import count_min, frequent_values, top_frequent
+from tallyhouse.plans.product_sales import heavy_hitters_job
 
 
 def _skewed(spark, n=20000):
@@ -43,3 +44,12 @@ def test_top_frequent(spark):
 def test_no_value_is_frequent(spark):
     df = spark.createDataFrame([(i,) for i in range(5000)], "k bigint").repartition(4)
     assert frequent_values(df, "k", 0.5).count() == 0
+
+def test_heavy_hitters_of_the_sale_lines(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        sales = spark.read.parquet(f"{data_dir}/{folder}/product_sales.parquet")
+        n = sales.count()
+        exact = {r["product_id"]: r["count"] for r in sales.groupBy("product_id").count().collect()}
+        got = {r["product_id"]: r["n_lines"] for r in heavy_hitters_job(spark, f"{data_dir}/{folder}").collect()}
+        assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(got)
+        assert all(exact[p] >= 0.009 * n and abs(c - exact[p]) <= 0.0005 * n for p, c in got.items())
