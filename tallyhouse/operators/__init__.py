@@ -1,6 +1,7 @@
 """Operators: plain functions from DataFrames to DataFrames, built on built-in Spark expressions."""
 
 from tallyhouse.operators.aggregate import summarize, value_counts
+from tallyhouse.operators.calendar import every_month
 from tallyhouse.operators.checks import (
     exact_copies,
     key_violations,
@@ -25,6 +26,7 @@ from tallyhouse.operators.replay import (
 
 __all__ = [
     "count_of",
+    "every_month",
     "exact_copies",
     "first_null_run",
     "fold_runs",

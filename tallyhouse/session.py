@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes. Times are compared as UTC instants, so the
 #: session time zone only affects display; it is pinned for stable output.
@@ -47,3 +47,10 @@ def shared_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one job run."""
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows from a fresh table under the shared folder: read often, computed once."""
+    path = workspace(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

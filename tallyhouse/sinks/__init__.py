@@ -1,6 +1,15 @@
 """Sinks: CSV exports and reports, external database tables."""
 
 from tallyhouse.sinks.csv import export_csv, write_report
-from tallyhouse.sinks.jdbc import jdbc_catalog, replace_jdbc_table, write_jdbc
+from tallyhouse.sinks.jdbc import create_keyed_table, jdbc_catalog, replace_jdbc_table, table_exists, update_jdbc_table, write_jdbc
 
-__all__ = ["export_csv", "jdbc_catalog", "replace_jdbc_table", "write_jdbc", "write_report"]
+__all__ = [
+    "create_keyed_table",
+    "export_csv",
+    "jdbc_catalog",
+    "replace_jdbc_table",
+    "table_exists",
+    "update_jdbc_table",
+    "write_jdbc",
+    "write_report",
+]
