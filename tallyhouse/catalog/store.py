@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,16 +163,19 @@ class SummaryStore:
         log = self._log(table)
         return log[-1] if log else None
 
-    def _append_log(self, table: str, version: int, action: str, batch_id: str | None,
+    def _append_log(self, table: str, version: int, action: str, batch_id: str | Sequence[str] | None,
                     path: str | None, schema: StructType | None, row_count: int | None) -> None:
-        entry = (version, action, batch_id, path, schema.json() if schema else None, row_count,
+        """Add the entry of one change; several batch ids get an entry each, in one write."""
+        batch_ids = [str(b) for b in batch_id] if isinstance(batch_id, (list, tuple)) else [None if batch_id is None else str(batch_id)]
+        entry = (version, action, None, path, schema.json() if schema else None, row_count,
                  dt.datetime.now(dt.timezone.utc))
-        # One literal row built in the JVM: no Python rows to serialise, a one-task write.
+        # Literal rows built in the JVM: no Python rows to serialise, a one-task write.
         row = self.spark.range(1).select(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(entry, LOG_SCHEMA.fields)])
+            *[(F.explode(F.array(*map(F.lit, batch_ids)).cast("array<string>")) if f.name == "batch_id" else F.lit(v).cast(f.dataType)).alias(f.name)
+              for v, f in zip(entry, LOG_SCHEMA.fields)])
         row.write.mode("append").partitionBy("version").parquet(self._log_path(table))
         log = self._log(table)
-        log.append(dict(zip(LOG_SCHEMA.fieldNames(), entry)))
+        log += [{**dict(zip(LOG_SCHEMA.fieldNames(), entry)), "batch_id": b} for b in batch_ids]
         if self.checkpoint_every and version % self.checkpoint_every == 0:
             # Every so many changes, all entries so far in one file: readers start from there.
             snapshot = self.spark.createDataFrame([(*[e[f] for f in LOG_SCHEMA.fieldNames()], version) for e in log],
@@ -201,16 +205,20 @@ class SummaryStore:
             return self.read(spec.name)
         return self.spark.createDataFrame([], spec.struct)
 
-    def is_applied(self, table: str, batch_id: str) -> bool:
-        """Whether a change with ``batch_id`` was published since the table was last created."""
-        applied = False
+    def applied_ids(self, table: str) -> set[str]:
+        """Batch ids published since the table was last created."""
+        applied: set[str] = set()
         for e in self._log(table):
             if e["action"] in ("create", "drop"):
-                applied = False
-            elif e["action"] == "publish" and e["batch_id"] == str(batch_id):
-                applied = True
+                applied.clear()
+            elif e["action"] == "publish" and e["batch_id"] is not None:
+                applied.add(e["batch_id"])
         return applied
 
+    def is_applied(self, table: str, batch_id: str) -> bool:
+        """Whether a change with ``batch_id`` was published since the table was last created."""
+        return str(batch_id) in self.applied_ids(table)
+
     def applied_batches(self, table: str) -> DataFrame:
         """Batch ids applied to the table, in publish order."""
         return (self.history(table).where(F.col("action") == "publish")
@@ -284,12 +292,14 @@ class SummaryStore:
             row_count += last["row_count"] or 0
         return StagedVersion(table, version, json.dumps([*previous, folder]), df.schema, row_count)
 
-    def commit(self, staged: StagedVersion, batch_id: str | None = None, action: str = "publish") -> None:
-        """Publish a staged version: one log entry, after which readers see it."""
-        self._append_log(staged.table, staged.version, action, None if batch_id is None else str(batch_id),
-                         staged.path, staged.schema, staged.row_count)
+    def commit(self, staged: StagedVersion, batch_id: str | Sequence[str] | None = None, action: str = "publish") -> None:
+        """Publish a staged version: one write to the log, after which readers see it.
+
+        A list of batch ids records all of them as applied by this change.
+        """
+        self._append_log(staged.table, staged.version, action, batch_id, staged.path, staged.schema, staged.row_count)
 
-    def publish(self, table: str, df: DataFrame, spec: TableSpec | None = None, batch_id: str | None = None,
+    def publish(self, table: str, df: DataFrame, spec: TableSpec | None = None, batch_id: str | Sequence[str] | None = None,
                 action: str = "publish", append: bool = False, check_key: bool = True,
                 unique_by_construction: bool = False,
                 references: dict[str, tuple[DataFrame, str]] | None = None) -> StagedVersion:
@@ -318,7 +328,7 @@ class SummaryStore:
         self.publish(table, df, spec, action="create")
         return True
 
-    def append(self, spec: TableSpec, rows: DataFrame, batch_id: str | None = None,
+    def append(self, spec: TableSpec, rows: DataFrame, batch_id: str | Sequence[str] | None = None,
                check_key: bool = True, references: dict[str, tuple[DataFrame, str]] | None = None) -> StagedVersion:
         """``INSERT INTO``: add rows cast to the table's types, writing only the new rows.
 

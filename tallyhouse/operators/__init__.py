@@ -9,10 +9,11 @@ from tallyhouse.operators.checks import (
     orphan_keys,
     orphans,
     rows_with_key_violations,
+    without_copies,
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import merge_additive
-from tallyhouse.operators.rank import most_frequent, top_k, top_k_per_group
+from tallyhouse.operators.rank import most_frequent, shared_rank, top_k, top_k_per_group
 from tallyhouse.operators.replay import (
     count_of,
     first_null_run,
@@ -42,9 +43,11 @@ __all__ = [
     "rows",
     "rows_with_key_violations",
     "run_deltas",
+    "shared_rank",
     "sum_of",
     "summarize",
     "top_k",
     "top_k_per_group",
     "value_counts",
+    "without_copies",
 ]

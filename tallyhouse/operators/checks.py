@@ -94,6 +94,18 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str | Sequence[str],
     return child.join(bad, [child[c] == bad[f"_ok{i}"] for i, c in enumerate(ck)], "left_semi")
 
 
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows loaded more than once kept once (all columns compared); rows that only share ``keys`` all stay.
+
+    Only rows whose key repeats are compared whole; the rest pass through
+    untouched, so the full-row shuffle is limited to the repeated keys.
+    """
+    repeated = key_violations(df, keys)
+    own = repeated.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    single = df.join(own, [df[k].eqNullSafe(own[f"_k{i}"]) for i, k in enumerate(keys)], "left_anti")
+    return single.unionByName(rows_with_keys(df, repeated, keys).distinct())
+
+
 def exact_copies(df: DataFrame, count_name: str = "copies", narrow_by: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows that occur two or more times (all columns compared, nulls equal).
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import written
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (give a unique tie-break last), optionally numbered 1..k."""
@@ -56,3 +58,22 @@ def most_frequent(df: DataFrame, column: str | Column, k: int, position: str | C
         return best.select(value_name, count_name)
     # At most k rows: numbering them in one partition is bounded by k.
     return best.select(value_name, count_name, F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+def shared_rank(df: DataFrame, groups: Sequence[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """Rank every row by ``value`` within its group: 1 + the number of rows with a higher one; null for a null value.
+
+    A window over the group would sort each group in one task. Here the rows
+    are dealt by ranges of (group, value) instead, equal values together. The
+    rank is the place within the range plus the rows of the ranges above.
+    """
+    dealt = df.repartitionByRange(*groups, F.desc_nulls_last(value)).withColumn("_range", F.spark_partition_id())
+    ranged = written(dealt, "ranges")
+    # One row per group and range: few, however many rows are ranked.
+    sizes = ranged.where(F.col(value).isNotNull()).groupBy(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_range").alias("_own")).count()
+    above = F.coalesce(F.sum("count").over(Window.partitionBy(*[f"_{g}" for g in groups]).orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.withColumn("_above", above).drop("count")
+    place = F.rank().over(Window.partitionBy(*groups, "_range").orderBy(F.desc_nulls_last(value)))
+    same = [ranged[g].eqNullSafe(sizes[f"_{g}"]) for g in groups] + [ranged["_range"] == sizes["_own"]]
+    ranked = ranged.withColumn("_place", place).join(sizes, same, "left")
+    return ranked.select(*df.columns, F.when(F.col(value).isNotNull(), F.col("_place") + F.col("_above")).cast("bigint").alias(rank_col))

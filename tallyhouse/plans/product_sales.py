@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec, conform
-from tallyhouse.functions import as_date, in_window, run_dates
+from tallyhouse.functions import MONEY, as_date, in_window, run_dates
 from tallyhouse.operators import (
     key_violations,
     run_deltas,
@@ -27,6 +27,7 @@ from tallyhouse.operators import (
     orphans,
     replay,
     rows,
+    shared_rank,
     sum_of,
     summarize,
     top_k,
@@ -135,6 +136,23 @@ def quantity_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", "name", "price", "total_quantity", "n_lines")
 
 
+def monthly_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold and returned, revenue and revenue rank of each known product and calendar month.
+
+    Quantities are summed before the price is looked up, which is the same
+    for one price per product and keeps sale lines out of the join.
+    """
+    sold = F.sum(F.when(F.col("quantity") > 0, F.col("quantity")))
+    returned = F.sum(F.when(F.col("quantity") < 0, -F.col("quantity").cast("bigint")))
+    per_month = sales.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull()).groupBy(
+        F.trunc("sale_date", "month").alias("month"), "product_id").agg(
+        F.coalesce(sold, F.lit(0)).alias("units_sold"), F.coalesce(returned, F.lit(0)).alias("units_returned"), F.sum("quantity").alias("net"))
+    priced = per_month.join(products.select(F.col("id").alias("product_id"), "name", "price"), "product_id")
+    revenue = (F.col("net").cast("decimal(19,0)") * F.col("price")).cast(MONEY)
+    return shared_rank(priced.select("month", "product_id", "name", "units_sold", "units_returned", revenue.alias("revenue")),
+                       ["month"], "revenue", "revenue_rank")
+
+
 def replayed_summary(sales: DataFrame, products: DataFrame, first_ds, last_ds, window: str = "closed",
                      as_loaded: bool = False) -> DataFrame:
     """The summary daily runs ``first_ds .. last_ds`` leave, in one job."""
@@ -261,6 +279,10 @@ def orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphans(sales, products, "product_id", "id")
 
 
+def monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_revenue(*_tables(spark, source_dir))
+
+
 # -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
@@ -335,3 +357,12 @@ SELECT ds AS run_date,
            AS n_unknown_product
 FROM hits GROUP BY ds
 """
+
+MONTHLY_REVENUE_SQL = """
+SELECT *, CASE WHEN revenue IS NOT NULL THEN RANK() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST) END AS revenue_rank
+FROM (SELECT date_trunc('month', s.sale_date)::DATE AS month, s.product_id, p.name,
+             COALESCE(SUM(s.quantity) FILTER (s.quantity > 0), 0)::BIGINT AS units_sold,
+             COALESCE(-SUM(s.quantity) FILTER (s.quantity < 0), 0)::BIGINT AS units_returned,
+             CAST(SUM(s.quantity * p.price) AS DECIMAL(18,2)) AS revenue
+      FROM product_sales s JOIN products p ON p.id = s.product_id WHERE s.sale_date IS NOT NULL GROUP BY ALL) m
+"""

@@ -17,7 +17,7 @@ first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec
@@ -34,8 +34,9 @@ from tallyhouse.operators import (
     sum_of,
     summarize,
     top_k,
+    without_copies,
 )
-from tallyhouse.operators.checks import rows_with_key_violations, rows_with_keys
+from tallyhouse.operators.checks import rows_with_key_violations
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import RUN
 from tallyhouse.operators.sketches import count_min
@@ -109,21 +110,9 @@ def rep_region_totals(transactions: DataFrame, reps: DataFrame, regions: DataFra
     return _per_rep_region(per_rep, reps, regions)
 
 
-def without_copies(transactions: DataFrame) -> DataFrame:
-    """Transactions with rows loaded more than once kept once (all columns compared).
-
-    Only rows whose id repeats are compared whole; the rest pass through
-    untouched, so the full-row shuffle is limited to the repeated ids.
-    """
-    repeated = key_violations(transactions, ["id"])
-    single = transactions.join(repeated.select(F.col("id").alias("_id")),
-                               transactions["id"].eqNullSafe(F.col("_id")), "left_anti")
-    return single.unionByName(rows_with_keys(transactions, repeated, ["id"]).distinct())
-
-
 def deduplicated_totals(transactions: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
     """Count and amount per (rep, region) over all history, each repeated load counted once."""
-    return rep_region_totals(without_copies(transactions), reps, regions)
+    return rep_region_totals(without_copies(transactions, ["id"]), reps, regions)
 
 
 def region_totals(transactions: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
@@ -186,6 +175,31 @@ def rep_report(transactions: DataFrame, reps: DataFrame, regions: DataFrame) ->
         "sales_rep_id", "name", "country", "total_sales", "no_transactions")
 
 
+def region_months(transactions: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
+    """Sales of each region and calendar month, with refunds, the best rep and the month before.
+
+    No sale is lost: those without a known rep and region form the region
+    null. Transactions loaded twice count once. Facts are folded per rep and
+    month first, so the lookups see reps, and each rep's region once.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    sales = without_copies(transactions, ["id"]).where(F.col("transaction_date").isNotNull())
+    per_rep = sales.groupBy("sales_rep_id", month).agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total_amount"),
+        F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).alias("refunds"))
+    known = reps.join(regions.select(F.col("id").alias("region_id")), "region_id", "left_semi").select(F.col("id").alias("sales_rep_id"), "region_id")
+    best = F.min(F.when(F.col("sales_rep_id").isNotNull() & F.col("total_amount").isNotNull(),
+                        F.struct((-F.col("total_amount")).alias("behind"), "sales_rep_id", "total_amount")))
+    per_region = per_rep.join(known, "sales_rep_id", "left").groupBy("region_id", "month").agg(
+        F.sum("n_sales").alias("n_sales"), F.sum("total_amount").cast(MONEY).alias("total_amount"),
+        F.coalesce(F.sum("refunds"), F.lit(0)).cast(MONEY).alias("refunds"),
+        F.count("sales_rep_id").alias("n_reps"), best.alias("best"))  # a rep has one row per month here
+    by_month = Window.partitionBy("region_id").orderBy("month")
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("total_amount").over(by_month))
+    return per_region.select("region_id", "month", "n_sales", "total_amount", "refunds", "n_reps", F.col("best.sales_rep_id").alias("best_rep"),
+                             F.col("best.total_amount").cast(MONEY).alias("best_rep_amount"), previous.alias("previous_amount"))
+
+
 def publish_rep_report(store: SummaryStore, transactions: DataFrame, reps: DataFrame, regions: DataFrame,
                        refresh: bool = False) -> bool:
     """Store the report as ``sales_reps_final``.
@@ -330,6 +344,10 @@ def regions_key_violations_job(spark: SparkSession, source_dir: str) -> DataFram
     return rows_with_key_violations(regions, ["id"]).select("id", "name", "n_rows")
 
 
+def region_months_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return region_months(*_tables(spark, source_dir))
+
+
 # -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
@@ -441,3 +459,26 @@ SELECT t.sales_rep_id, g.id AS region_id, COUNT(*)::BIGINT AS num_transactions,
 FROM once t JOIN sales_reps p ON t.sales_rep_id = p.id JOIN regions g ON p.region_id = g.id
 GROUP BY t.sales_rep_id, g.id
 """
+
+REGION_MONTHS_SQL = """
+WITH sales AS (
+    SELECT DISTINCT id, sales_rep_id, amount, date_trunc('month', transaction_date)::DATE AS month
+    FROM transactions WHERE transaction_date IS NOT NULL),
+placed AS (
+    SELECT s.*, r.region_id FROM sales s
+    LEFT JOIN (SELECT id, region_id FROM sales_reps WHERE region_id IN (SELECT id FROM regions)) r ON r.id = s.sales_rep_id),
+per_rep AS (
+    SELECT region_id, month, sales_rep_id, SUM(amount) AS amount FROM placed
+    WHERE sales_rep_id IS NOT NULL GROUP BY ALL HAVING SUM(amount) IS NOT NULL),
+best AS (
+    SELECT * FROM per_rep QUALIFY ROW_NUMBER() OVER (PARTITION BY region_id, month ORDER BY amount DESC, sales_rep_id) = 1),
+totals AS (
+    SELECT region_id, month, COUNT(*)::BIGINT AS n_sales, SUM(amount) AS total_amount,
+           COALESCE(-SUM(amount) FILTER (amount < 0), 0) AS refunds, COUNT(DISTINCT sales_rep_id)::BIGINT AS n_reps
+    FROM placed GROUP BY region_id, month)
+SELECT t.region_id, t.month, t.n_sales, CAST(t.total_amount AS DECIMAL(18,2)) AS total_amount, CAST(t.refunds AS DECIMAL(18,2)) AS refunds,
+       t.n_reps, b.sales_rep_id AS best_rep, CAST(b.amount AS DECIMAL(18,2)) AS best_rep_amount, CAST(p.total_amount AS DECIMAL(18,2)) AS previous_amount
+FROM totals t
+LEFT JOIN best b ON b.region_id IS NOT DISTINCT FROM t.region_id AND b.month = t.month
+LEFT JOIN totals p ON p.region_id IS NOT DISTINCT FROM t.region_id AND p.month = t.month - INTERVAL 1 MONTH
+"""

@@ -21,7 +21,7 @@ from tallyhouse.catalog import SummaryStore, TableSpec
 from tallyhouse.functions import as_date, loaded_before_run, on_date, run_dates
 from tallyhouse.operators import rows, run_deltas, sum_of, summarize, top_k_per_group
 from tallyhouse.operators.replay import RUN
-from tallyhouse.plans.orders import LAST_RUN
+from tallyhouse.plans.orders import LAST_RUN, SPAN_END, SPAN_START
 from tallyhouse.session import workspace
 from tallyhouse.sources import read_table
 
@@ -102,6 +102,40 @@ def run_snapshot_history(store: SummaryStore, visits: DataFrame, ds) -> bool:
     return True
 
 
+def run_snapshot_history_as_loaded(store: SummaryStore, visits: DataFrame, first_ds, last_ds) -> int:
+    """Catch up the kept history: every run date not applied yet, each as its own run would have seen it.
+
+    All missing run dates are one scan and one write, which records each of
+    them as applied; stored snapshots never change. Readings without a store
+    go to ``visits_without_store``. Returns the number of run dates added.
+    """
+    dates = run_dates(first_ds, last_ds)
+    measures = {"total_visits": rows(), "store_visitor_count": sum_of(F.col("visitor_count").cast("bigint"))}
+    applied = store.applied_ids(SNAPSHOT_HISTORY.name)
+    missing = [ds for ds in dates if str(ds) not in applied]
+    if missing:
+        seen = run_deltas(visits.where(F.col("store_id").isNotNull()), "visit_date", ["store_id"], measures, missing[0], missing[-1],
+                          window="disjoint", loaded_col="loaded_at")
+        store.append(SNAPSHOT_HISTORY, seen.where(F.col(RUN).isin(missing)), [str(ds) for ds in missing])
+    applied = store.applied_ids(SET_ASIDE.name)
+    unreported = [ds for ds in dates if str(ds) not in applied]
+    if unreported:
+        aside = visits.where(F.col("store_id").isNull() & F.col("visit_date").isin(unreported) & loaded_before_run("loaded_at", F.col("visit_date")))
+        store.append(SET_ASIDE, aside.withColumn("run_date", F.col("visit_date")), [str(ds) for ds in unreported], check_key=False)
+    return len(missing)
+
+
+def history_with_late_readings(history: DataFrame, visits: DataFrame, first_ds, last_ds) -> DataFrame:
+    """The kept snapshots beside the readings that came too late for them, per run date and store."""
+    late = visits.where(F.col("store_id").isNotNull() & F.col("visit_date").between(F.lit(as_date(first_ds)), F.lit(as_date(last_ds)))
+                        & ~loaded_before_run("loaded_at", F.col("visit_date")))
+    per_day = summarize(late.withColumnRenamed("visit_date", RUN), [RUN, "store_id"],
+                        {"late_visits": F.count(F.lit(1)), "late_visitor_count": visitors()})
+    joined = history.join(per_day, [RUN, "store_id"], "full")
+    return joined.select(RUN, "store_id", F.coalesce("total_visits", F.lit(0)).alias("total_visits"), "store_visitor_count",
+                         F.coalesce("late_visits", F.lit(0)).alias("late_visits"), "late_visitor_count")
+
+
 def daily_visits_per_store(visits: DataFrame) -> DataFrame:
     """Backfill: the snapshot of every date at once, per (store_id, visit_date)."""
     known = visits.where(F.col("store_id").isNotNull() & F.col("visit_date").isNotNull())
@@ -162,6 +196,15 @@ def snapshot_history_job(spark: SparkSession, source_dir: str, first_ds=BACKFILL
     return store.read(SNAPSHOT_HISTORY.name)
 
 
+def history_as_loaded_job(spark: SparkSession, source_dir: str, first_ds=SPAN_START, last_ds=SPAN_END,
+                          root: str | None = None) -> DataFrame:
+    """Catch up the kept history over the span; return it with the readings it missed."""
+    store = SummaryStore(spark, root or workspace(spark, "store_visits_history"))
+    visits = _visits(spark, source_dir)
+    run_snapshot_history_as_loaded(store, visits, first_ds, last_ds)
+    return history_with_late_readings(store.read(SNAPSHOT_HISTORY.name), visits, first_ds, last_ds)
+
+
 def daily_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_visits_per_store(_visits(spark, source_dir))
 
@@ -231,3 +274,12 @@ SELECT store_id, visit_date, COUNT(*)::BIGINT AS total_visits, SUM(visitor_count
 FROM daily_visits GROUP BY store_id, visit_date
 HAVING COUNT(*) > 2147483647 OR SUM(visitor_count) > 2147483647
 """
+
+HISTORY_AS_LOADED_SQL = """
+SELECT visit_date AS run_date, store_id, COUNT(*) FILTER (seen)::BIGINT AS total_visits,
+       CAST(SUM(visitor_count) FILTER (seen) AS BIGINT) AS store_visitor_count,
+       COUNT(*) FILTER (NOT seen)::BIGINT AS late_visits, CAST(SUM(visitor_count) FILTER (NOT seen) AS BIGINT) AS late_visitor_count
+FROM (SELECT *, epoch(loaded_at) < epoch(CAST(visit_date + 1 AS TIMESTAMP)) AS seen FROM daily_visits
+      WHERE store_id IS NOT NULL AND visit_date IS NOT NULL) v
+GROUP BY visit_date, store_id
+"""
