@@ -8,9 +8,10 @@ therefore a folder of immutable versions plus a log:
     <root>/<table>/_log/version=N/   one small parquet file per change
     <root>/<table>/_log_checkpoint/  every 100 changes, all entries so far in one file
 
-A version is the list of folders its log entry names: a rewrite names one
-new folder, an append names the previous folders plus one holding only the
-new rows, so appending never rewrites stored rows.
+A log entry names only the folders that its change added and those it took
+out; the folders of a version follow from the entries up to it. An append adds
+one folder with the new rows, so appending never rewrites stored rows, and the
+log grows by the same few bytes however long the table's history is.
 
 A change writes a whole new version folder, checks it (key rules, row count)
 and only then appends its log entry. The log entry is the commit: readers
@@ -19,9 +20,11 @@ one, never a mix, and a run that dies before its log entry leaves the table
 as it was. Log entries also carry the batch id (a run date, a micro-batch) so
 a retried run can tell it was already applied.
 
-A drop is a log entry too; version folders are never deleted by the store
-(retention of old versions is left to the operator of the file system). One
-writer per table at a time is assumed, as with a daily scheduled job.
+A drop is a log entry too. ``free`` removes the folders that this store object
+wrote itself and that no reader needs any more: replaced versions, dropped
+tables, attempts that failed. What earlier processes left behind is only
+listed, by ``leftovers``, for the owner of the storage to remove. One writer
+per table at a time is assumed, as with a daily scheduled job.
 """
 
 from __future__ import annotations
@@ -78,7 +81,10 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class StagedVersion:
-    """A written, checked, not yet published version (``path``: JSON list of its folders)."""
+    """A written, checked, not yet published version.
+
+    ``path`` is JSON: a list of all its folders, or what it adds to and takes from the version before.
+    """
 
     table: str
     version: int
@@ -102,6 +108,8 @@ class SummaryStore:
         # table, so after the first read it keeps the entries it commits itself
         # instead of listing the log folder again for every question.
         self._entries: dict[str, list[dict]] = {}
+        # Folders this object began to write, with their tables.
+        self._made: list[tuple[str, str]] = []
 
     # -- log -------------------------------------------------------------
     def _log_path(self, table: str) -> str:
@@ -182,6 +190,57 @@ class SummaryStore:
                                                   CHECKPOINT_SCHEMA)
             snapshot.coalesce(1).write.mode("append").partitionBy("upto").parquet(self._checkpoint_path(table))
 
+    def _versions(self, table: str, newest: int = 1) -> list[list[str]]:
+        """The folders of the newest versions that readers can still find, last one last."""
+        log = self._log(table)
+        wanted = set(sorted({e["version"] for e in log})[-newest:])
+        folders: dict[str, None] = {}
+        found: dict[int, list[str]] = {}
+        for e in log:
+            if e["action"] == "drop":
+                folders, found = {}, {}
+                continue
+            change = json.loads(e["path"])
+            if isinstance(change, list):
+                folders = dict.fromkeys(change)
+            else:
+                for old in change["out"]:
+                    folders.pop(old, None)
+                folders.update(dict.fromkeys(change["in"]))
+            if e["version"] in wanted:
+                found[e["version"]] = list(folders)
+        return list(found.values())
+
+    # -- storage ---------------------------------------------------------
+    def _new_folder(self, table: str, version: int) -> str:
+        folder = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        self._made.append((table, folder))
+        return folder
+
+    def _is_needed(self, folder: str, table: str, keep: int) -> bool:
+        return any(f == folder or f.startswith(folder + "/") for folders in self._versions(table, keep) for f in folders)
+
+    def free(self, keep: int = 2) -> list[str]:
+        """Remove the folders this object wrote that none of a table's ``keep`` newest versions names.
+
+        Call it between changes, not during one. A reader that opened the
+        version before the newest can finish with the default of two.
+        """
+        freed = [(table, folder) for table, folder in self._made if not self._is_needed(folder, table, keep)]
+        for _, folder in freed:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._made = [made for made in self._made if made not in freed]
+        return [folder for _, folder in freed]
+
+    def leftovers(self, table: str, keep: int = 2) -> list[str]:
+        """Folders in the table's storage that none of its ``keep`` newest versions names; nothing is removed."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        folders = [f"{self.root}/{table}/{name}" for name in sorted(names) if name.startswith("v")]
+        return [folder for folder in folders if not self._is_needed(folder, table, keep)]
+
     # -- reading ---------------------------------------------------------
     def exists(self, table: str) -> bool:
         last = self._latest(table)
@@ -193,7 +252,11 @@ class SummaryStore:
         if last is None or last["action"] == "drop":
             raise TableMissing(f"table {table!r} does not exist in {self.root}")
         schema = StructType.fromJson(json.loads(last["schema_json"]))
-        return self.spark.read.schema(schema).parquet(*json.loads(last["path"]))
+        return self.spark.read.schema(schema).parquet(*self.folders(table))
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold the current version, none if the table does not exist."""
+        return self._versions(table)[-1] if self.exists(table) else []
 
     def register_views(self, *tables: str) -> None:
         """Expose the current versions as temporary views, for ``spark.sql`` queries by table name."""
@@ -274,10 +337,10 @@ class SummaryStore:
                 if c in spec.key else F.col(c) for c in df.columns])
         last = self._latest(table)
         version = (last["version"] + 1) if last is not None else 1
-        folder = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(table, version)
         df.write.mode("errorifexists").parquet(folder)
         written = self.spark.read.schema(df.schema).parquet(folder)
-        previous = json.loads(last["path"]) if (append and last is not None and last["action"] != "drop") else []
+        previous = self.folders(table) if append else []
         key = list(spec.key) if (spec is not None and check_key and not inline) else []
         row_count = None  # known only where the key check counts the rows anyway
         if key:
@@ -290,7 +353,8 @@ class SummaryStore:
                                    f"e.g. {[r[0] for r in dangling]}")
         if previous and row_count is not None:
             row_count += last["row_count"] or 0
-        return StagedVersion(table, version, json.dumps([*previous, folder]), df.schema, row_count)
+        change = {"in": [folder], "out": []} if previous else [folder]
+        return StagedVersion(table, version, json.dumps(change), df.schema, row_count)
 
     def commit(self, staged: StagedVersion, batch_id: str | Sequence[str] | None = None, action: str = "publish") -> None:
         """Publish a staged version: one write to the log, after which readers see it.
@@ -376,7 +440,7 @@ class SummaryStore:
         if not self.exists(spec.name):
             self.create(spec)
         last = self._latest(spec.name)
-        folders_now = json.loads(last["path"])
+        folders_now = self.folders(spec.name)
         current = {_partition_of(f): f for f in folders_now if _partition_of(f) is not None}
         # Folders holding the whole table (its first version, or a compacted one) are folded
         # into per-partition folders by this change: all their partitions count as touched.
@@ -398,14 +462,12 @@ class SummaryStore:
             target = target.unionByName(loose_rows)
         merged = merge_additive(target, delta, list(spec.key), spec.measures, strict=strict)
         version = last["version"] + 1
-        folder = f"{self.root}/{spec.name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(spec.name, version)
         part = F.col(partition_col).cast("string").alias(_PART)
         (merged.select(*merged.columns, part).repartition(_PART)
          .write.mode("errorifexists").partitionBy(_PART).parquet(folder))
-        kept = [f for v, f in current.items() if v not in touched]
-        folders = sorted(kept + [f"{folder}/{_PART}={v}" for v in touched])
-        self._append_log(spec.name, version, "publish", None if batch_id is None else str(batch_id),
-                         json.dumps(folders), merged.schema, None)
+        change = {"in": [f"{folder}/{_PART}={v}" for v in touched], "out": old_folders + loose}
+        self._append_log(spec.name, version, "publish", batch_id, json.dumps(change), merged.schema, None)
         return True
 
     def compact(self, table: str, spec: TableSpec | None = None, files: int | None = None) -> StagedVersion:
@@ -414,7 +476,7 @@ class SummaryStore:
         Appends and per-date rewrites leave a version spread over many folders;
         reading it then lists every one. Compacting writes the rows once more,
         into ``files`` files if given, and publishes that as the next version.
-        The old folders stay in place for readers that still hold them.
+        The old folders stay in place, for readers that still hold them, until ``free`` removes them.
         """
         current = self.read(table)
         if files:
@@ -424,7 +486,7 @@ class SummaryStore:
         return staged
 
     def drop(self, table: str, if_exists: bool = False) -> bool:
-        """``DROP TABLE [IF EXISTS]``. Readers no longer find the table; its files are kept."""
+        """``DROP TABLE [IF EXISTS]``. Readers no longer find the table; ``free`` then removes its files."""
         last = self._latest(table)
         if last is None or last["action"] == "drop":
             if if_exists:

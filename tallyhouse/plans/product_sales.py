@@ -85,17 +85,19 @@ def window_delta(sales: DataFrame, ds, window: str = "closed") -> DataFrame:
 
 
 def run_daily_summary(store: SummaryStore, sales: DataFrame, products: DataFrame, ds,
-                      window: str = "closed", record_set_aside: bool = True) -> DataFrame:
+                      window: str = "closed", record_set_aside: bool = True, delta: DataFrame | None = None) -> DataFrame:
     """Daily job for run date ``ds``; returns the lines it set aside (null or unknown product).
 
     The kept lines are aggregated and added into ``product_sales_summary``
     once per run date (a retried run writes nothing). With
     ``record_set_aside`` the set-aside lines are also appended, tagged with
     the run date, to ``product_sales_set_aside`` -- the run's report, kept
-    once per run date as well.
+    once per run date as well. ``delta`` is the run's quantity per product,
+    where it has been summed before.
     """
     aside = set_aside(sales.where(in_window("sale_date", ds, window=window)), products)
-    delta = known_products(window_delta(sales, ds, window), products)
+    if delta is None:
+        delta = known_products(window_delta(sales, ds, window), products)
     store.load(SET_ASIDE.name, PRODUCT_SALES_SUMMARY.name)
     with ThreadPoolExecutor(max_workers=2) as pool:
         # The two tables are independent: their Spark jobs run side by side.

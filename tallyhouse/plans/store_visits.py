@@ -68,11 +68,12 @@ def null_store_rows(visits: DataFrame, ds) -> DataFrame:
 
 
 def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = False,
-                 record_set_aside: bool = True) -> DataFrame:
+                 record_set_aside: bool = True, stores: DataFrame | None = None) -> DataFrame:
     """Daily job for ``ds``: replace ``store_visits_summary`` in full; return the set-aside readings.
 
     With ``record_set_aside`` the readings without a store are appended,
     tagged with the run date, to ``visits_without_store`` (once per run date).
+    ``stores`` is the snapshot, where it has been summed before.
     """
     aside = null_store_rows(visits, ds)
     if as_loaded:
@@ -80,7 +81,7 @@ def run_snapshot(store: SummaryStore, visits: DataFrame, ds, as_loaded: bool = F
     store.load(SET_ASIDE.name, STORE_VISITS_SUMMARY.name)
     with ThreadPoolExecutor(max_workers=2) as pool:
         # The snapshot and the set-aside report are different tables: publish them side by side.
-        pending = [pool.submit(store.replace, STORE_VISITS_SUMMARY, snapshot(visits, ds, as_loaded), str(ds))]
+        pending = [pool.submit(store.replace, STORE_VISITS_SUMMARY, snapshot(visits, ds, as_loaded) if stores is None else stores, str(ds))]
         if record_set_aside and not store.is_applied(SET_ASIDE.name, str(ds)):
             pending.append(pool.submit(store.append, SET_ASIDE, aside.withColumn("run_date", F.lit(as_date(ds))),
                                        str(ds), False))

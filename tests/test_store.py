@@ -119,17 +119,15 @@ def test_add_with_null_key_fails_and_keeps_old_version(spark, store):
 
 
 def test_partitioned_add_rewrites_only_touched_partitions(spark, store):
-    import json
-
     spec = TableSpec("per_day", "k bigint, day date, n bigint", key=("k", "day"))
     d1, d2, d3 = dt.date(2023, 5, 1), dt.date(2023, 5, 2), dt.date(2023, 5, 3)
     def df(data):
         return spark.createDataFrame(data, "k bigint, day date, n bigint")
 
     store.add_to_partitions(spec, df([(1, d1, 1), (2, d1, 1), (1, d2, 5)]), "day", "b1")
-    first = json.loads(store.history("per_day").orderBy(F.desc("version")).first()["path"])
+    first = store.folders("per_day")
     store.add_to_partitions(spec, df([(1, d1, 2), (3, d3, 7)]), "day", "b2")
-    second = json.loads(store.history("per_day").orderBy(F.desc("version")).first()["path"])
+    second = store.folders("per_day")
     kept = [f for f in first if f.endswith("=2023-05-02")]
     assert kept and kept[0] in second and len(second) == 3
     assert [f for f in first if f.endswith("=2023-05-01")][0] not in second
@@ -139,14 +137,12 @@ def test_partitioned_add_rewrites_only_touched_partitions(spark, store):
 
 
 def test_compact_keeps_rows_and_applied_batches(spark, store):
-    import json
-
     for i in range(4):
         store.append(SPEC, spark.createDataFrame([(i, i)], "k bigint, n bigint"), batch_id=f"b{i}")
-    assert len(json.loads(store.history("totals").orderBy(F.desc("version")).first()["path"])) == 5
+    assert len(store.folders("totals")) == 5
     store.compact("totals", SPEC, files=1)
     assert rows(store) == [(0, 0), (1, 1), (2, 2), (3, 3)]
-    assert len(json.loads(store.history("totals").orderBy(F.desc("version")).first()["path"])) == 1
+    assert len(store.folders("totals")) == 1
     assert store.is_applied("totals", "b2")
 
 
