@@ -28,6 +28,8 @@ _LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(2
 _HAS_ASCII_LETTER = frozenset(range(97, 123))
 #: Texts are parsed in blocks of this many bytes, side by side; a block starts a new phrase.
 _BLOCK = 512
+#: So many blocks are parsed at once, which bounds a worker's memory however long the texts are.
+_SIDE_BY_SIDE = 8192
 
 Samples = tuple[tuple[str, bytes], ...]
 
@@ -118,11 +120,13 @@ def code_lengths(texts: list[bytes], samples: Samples) -> np.ndarray:
     blocks = [t[i:i + _BLOCK] for t in texts for i in range(0, len(t), _BLOCK)]
     lengths = np.fromiter(map(len, blocks), dtype=np.int64, count=len(blocks))
     order = np.argsort(-lengths, kind="stable")
-    joined = b"".join(blocks[i].ljust(_BLOCK) for i in order)
-    columns = np.ascontiguousarray(np.frombuffer(joined, dtype=np.uint8).reshape(-1, _BLOCK).T)
     out = np.zeros((len(texts), len(samples)))
-    for i, counter in enumerate(_counters(samples)):
-        out[:, i] = np.bincount(owner[order], counter.code_bits(columns, lengths[order]), minlength=len(texts))
+    for first in range(0, len(order), _SIDE_BY_SIDE):
+        part = order[first:first + _SIDE_BY_SIDE]
+        joined = b"".join(blocks[i].ljust(_BLOCK) for i in part)
+        columns = np.ascontiguousarray(np.frombuffer(joined, dtype=np.uint8).reshape(-1, _BLOCK).T)
+        for i, counter in enumerate(_counters(samples)):
+            out[:, i] += np.bincount(owner[part], counter.code_bits(columns, lengths[part]), minlength=len(texts))
     return out
 
 
