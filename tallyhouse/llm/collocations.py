@@ -33,6 +33,8 @@ _KINDS[list(_WHITE)], _KINDS[list(_MARKS)] = 1, 2
 _TO_SPACES = bytes(32 if kind else c for c, kind in enumerate(_KINDS))
 _BATCH_BYTES = 4 << 20
 _PART = 1 << 16
+#: A task adds up the counts of this many different runs before it passes them on.
+_ROWS_HELD = 300_000
 _RUN = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -124,6 +126,25 @@ def passes(often: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return (often[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def folded(counted: Iterable[tuple[np.ndarray, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    """Add up the counts ``n`` of rows with equal hashes, for a bounded number of rows at a time."""
+    held: list[tuple[np.ndarray, pd.DataFrame]] = []
+
+    def fold() -> tuple[np.ndarray, pd.DataFrame]:
+        rows = pd.concat([table for _, table in held], ignore_index=True)
+        hashes, first, group = np.unique(np.concatenate([h for h, _ in held]), return_index=True, return_inverse=True)
+        return hashes, rows.iloc[first].assign(n=np.bincount(group, rows["n"]).astype(np.int64))
+
+    for part in counted:
+        held.append(part)
+        if sum(len(h) for h, _ in held) > _ROWS_HELD:
+            held = [fold()]
+            if len(held[0][0]) > _ROWS_HELD // 2:
+                yield held.pop()[1]
+    if held:
+        yield fold()[1]
+
+
 def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
     """Counted rows of two kinds: single words with ``lang`` and ``word``, and runs w1, w2, ... without them.
 
@@ -131,24 +152,29 @@ def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
     """
     often = docs.sparkSession.sparkContext.broadcast(frequency_filter(docs, least, bits))
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, pd.DataFrame]]:
         for words in filter(lambda w: len(w.ids), read_words(batches)):
             known, pairs, triples = (np.append(whole & passes(often.value, hashes, bits), np.zeros(LONGEST, dtype=bool)) for hashes, whole in words.runs())
             known = known[:len(words.ids)]
             ids, first, n = np.unique(np.where(known, words.ids, scramble(pd.util.hash_array(words.langs))), return_index=True, return_counts=True)
             spelled = [w.decode() if k else None for w, k in zip(words.words[first], known[first], strict=True)]
-            yield pd.DataFrame({"w1": ids.view(np.int64), "n": n, "lang": words.langs[first], "word": spelled}).reindex(columns=[*_RUN, "n", "lang", "word"])
+            single = {"w1": ids.view(np.int64)} | {w: np.zeros(len(ids), dtype=np.int64) for w in _RUN[1:]}
+            yield ids, pd.DataFrame(single | {"n": n, "lang": words.langs[first], "word": np.array(spelled, dtype=object)})
             for at, longest in ((np.flatnonzero(pairs), 2), (np.flatnonzero(triples), LONGEST)):
                 run, hashes, together = [words.ids[at], words.ids[at + 1]], words.ids[at] * np.uint64(3) + words.ids[at + 1], np.ones(len(at), dtype=bool)
                 for i in range(2, longest):
                     together &= triples[at + i - 2]
                     run.append(np.where(together, words.ids[np.minimum(at + i, len(words.ids) - 1)], np.uint64(0)))
                     hashes = scramble(hashes) * np.uint64(3) + run[-1]
-                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
                 run += [np.zeros(len(at), dtype=np.uint64)] * (LONGEST - longest)
-                yield pd.DataFrame({name: column[first].view(np.int64) for name, column in zip(_RUN, run, strict=True)} | {"n": n, "lang": None, "word": None})
+                several = {name: column[first].view(np.int64) for name, column in zip(_RUN, run, strict=True)}
+                yield hashes, pd.DataFrame(several | {"n": n, "lang": None, "word": None})
+
+    def added_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return folded(runs(batches))
 
-    return docs.select("text", "lang").mapInPandas(released(runs), ", ".join(f"{w} long" for w in _RUN) + ", n long, lang string, word string")
+    return docs.select("text", "lang").mapInPandas(released(added_up), ", ".join(f"{w} long" for w in _RUN) + ", n long, lang string, word string")
 
 
 def count_phrases(words: np.ndarray, weights: np.ndarray, least: int, shortest: int) -> Iterator[tuple[int, int, int]]:
