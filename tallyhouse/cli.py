@@ -21,7 +21,7 @@ import sys
 
 from tallyhouse.catalog import SummaryStore
 from tallyhouse.functions import as_date, run_dates
-from tallyhouse.plans import accounts, occupations, orders, product_sales, rep_sales, store_visits
+from tallyhouse.plans import accounts, nightly, occupations, orders, product_sales, rep_sales, store_visits
 from tallyhouse.session import build_session
 from tallyhouse.sources import read_table
 
@@ -60,15 +60,18 @@ def _daily_run(args, spark, ds) -> None:
         rep_sales.run_daily_summary(store, t("transactions"), t("sales_reps"), t("regions"), ds, args.window)
     elif args.job == "store-visits-snapshot":
         store_visits.run_snapshot(store, t("daily_visits"), ds)
+    elif args.job == "nightly":
+        nightly.run_night(store, {name: t(name) for name in nightly.FACTS}, ds)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("job", choices=["orders-summary", "product-sales-summary", "rep-region-summary",
-                                        "store-visits-snapshot", "rep-report", "replay-orders",
+                                        "store-visits-snapshot", "nightly", "rep-report", "replay-orders", "reconcile-accounts",
                                         "account-summary-csv", "top-occupations", "check-key", "check-reference",
                                         *STREAMS])
     parser.add_argument("--source", required=True, help="folder of <table>.parquet files, or a CSV feed")
+    parser.add_argument("--target", help="reconcile-accounts: JDBC URL of the database to update (--source: of the one with the movements)")
     parser.add_argument("--store", help="summary store root (shared storage)")
     parser.add_argument("--ds", help="run date, YYYY-MM-DD")
     parser.add_argument("--window", default="closed", choices=["closed", "disjoint"])
@@ -85,11 +88,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(f"tallyhouse-{args.job}")
     if args.job in ("orders-summary", "product-sales-summary", "rep-region-summary", "store-visits-snapshot",
-                    "rep-report"):
+                    "nightly", "rep-report"):
         _daily(args, spark)
     elif args.job == "replay-orders":
         out = orders.replayed_summary(read_table(spark, args.source, "shop_orders"), args.first, args.last)
         out.write.mode("errorifexists").parquet(args.out)
+    elif args.job == "reconcile-accounts":
+        changes = accounts.reconcile_in_database(spark, args.source, args.target)
+        if args.out:
+            changes.write.mode("errorifexists").parquet(args.out)
     elif args.job == "account-summary-csv":
         accounts.csv_handoff(SummaryStore(spark, args.store), read_table(spark, args.source, "trans"), args.out)
     elif args.job == "top-occupations":
