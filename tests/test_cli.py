@@ -67,16 +67,6 @@ def test_report_once_or_refreshed_and_snapshot_set_aside(spark, data_dir):
     assert store.read(store_visits.SET_ASIDE.name).count() == no_store.count()
 
 
-def test_a_night_and_a_reconciliation(spark, data_dir, tmp_path):
-    source, target = (f"jdbc:derby:memory:cli{name}{tmp_path.name};create=true".replace("-", "_") for name in "st")
-    trans = spark.createDataFrame([(1, 7, 2.5)], "trans_id bigint, account_id bigint, amount double")
-    write_jdbc(trans.withColumn("amount", trans["amount"].cast("decimal(18,2)")), source, "trans", mode="overwrite")
-    assert main(["reconcile-accounts", "--source", source, "--target", target, "--out", f"{tmp_path}/changes"]) == 0
-    assert [r["change"] for r in spark.read.parquet(f"{tmp_path}/changes").collect()] == ["added"]
-    assert main(["nightly", "--source", f"{data_dir}/odd", "--store", f"{tmp_path}/store", "--ds", "2023-05-04"]) == 0
-    assert SummaryStore(spark, f"{tmp_path}/store").read("nightly_report").count() == 4
-
-
 def test_a_night_and_a_reconciliation(spark, data_dir, tmp_path):
     source, target = (f"jdbc:derby:memory:cli_{name}_{tmp_path.parent.name.replace('-', '_')};create=true" for name in "st")
     trans = spark.createDataFrame([(1, 7, 2.5)], "trans_id bigint, account_id bigint, amount double")
