@@ -1,6 +1,6 @@
 """Phrases whose words keep company: exact counts of frequent word runs, scored by association.
 
-1. Every task counts hashed runs of one to three words into a table of fixed
+1. Every task counts hashed runs of one to five words into a table of fixed
    size. Added up and cut at the least count, it is a filter that every
    frequent run passes. It is all that is ever broadcast. Once a corpus
    outgrows it, it holds back less and the result stays the same.
@@ -48,10 +48,10 @@ class Words:
     langs: np.ndarray
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hashes of all runs of one, two and three words, and whether each lies in one piece."""
+        """Hashes of all runs of one, two, ... words, and whether each lies in one piece."""
         hashes, whole = self.ids, np.ones(len(self.ids), dtype=bool)
         yield hashes, whole
-        for i in (1, 2):
+        for i in range(1, LONGEST):
             hashes = scramble(hashes[:-1] * np.uint64(3) + self.ids[i:])
             whole = whole[:-1] & self.goes_on[i - 1:]
             yield hashes, whole
@@ -91,7 +91,7 @@ def _read(texts: list[bytes], langs: list[str]) -> Words:
 
 
 def frequency_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of ``2**bits`` places with the place of every run of one to three words that occurs ``least`` times or more."""
+    """A bitmap of ``2**bits`` places with the place of every run of one to five words that occurs ``least`` times or more."""
     kind = np.min_scalar_type(least)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,16 +154,16 @@ def frequent_runs(docs: DataFrame, least: int, bits: int) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, pd.DataFrame]]:
         for words in filter(lambda w: len(w.ids), read_words(batches)):
-            known, pairs, triples = (np.append(whole & passes(often.value, hashes, bits), np.zeros(LONGEST, dtype=bool)) for hashes, whole in words.runs())
+            known, *longer = (np.append(whole & passes(often.value, hashes, bits), np.zeros(LONGEST, dtype=bool)) for hashes, whole in words.runs())
             known = known[:len(words.ids)]
             ids, first, n = np.unique(np.where(known, words.ids, scramble(pd.util.hash_array(words.langs))), return_index=True, return_counts=True)
             spelled = [w.decode() if k else None for w, k in zip(words.words[first], known[first], strict=True)]
             single = {"w1": ids.view(np.int64)} | {w: np.zeros(len(ids), dtype=np.int64) for w in _RUN[1:]}
             yield ids, pd.DataFrame(single | {"n": n, "lang": words.langs[first], "word": np.array(spelled, dtype=object)})
-            for at, longest in ((np.flatnonzero(pairs), 2), (np.flatnonzero(triples), LONGEST)):
+            for at, longest in ((np.flatnonzero(longer[0]), 2), (np.flatnonzero(longer[1]), LONGEST)):
                 run, hashes, together = [words.ids[at], words.ids[at + 1]], words.ids[at] * np.uint64(3) + words.ids[at + 1], np.ones(len(at), dtype=bool)
                 for i in range(2, longest):
-                    together &= triples[at + i - 2]
+                    together &= longer[i - 1][at]
                     run.append(np.where(together, words.ids[np.minimum(at + i, len(words.ids) - 1)], np.uint64(0)))
                     hashes = scramble(hashes) * np.uint64(3) + run[-1]
                 hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
