@@ -3,6 +3,8 @@
     python -m tallyhouse.cli orders-summary --source /data/raw --store /data/summaries --ds 2023-05-04
     python -m tallyhouse.cli orders-summary --source /data/raw --store /data/summaries --first 2023-04-28 --last 2023-05-04
     python -m tallyhouse.cli store-visits-snapshot --source /data/raw --store /data/summaries --ds 2023-05-04
+    python -m tallyhouse.cli close-month --source /data/raw --store /data/summaries --ds 2023-04-01
+    python -m tallyhouse.cli clean-feeds --source /data/raw --store /data/clean
     python -m tallyhouse.cli replay-orders --source /data/raw --first 2022-05-01 --last 2023-06-30 --out /data/x
     python -m tallyhouse.cli stream-orders --source '/data/incoming/orders/*.parquet' --store /data/summaries
 
@@ -21,7 +23,7 @@ import sys
 
 from tallyhouse.catalog import SummaryStore
 from tallyhouse.functions import as_date, run_dates
-from tallyhouse.plans import accounts, nightly, occupations, orders, product_sales, rep_sales, store_visits
+from tallyhouse.plans import accounts, cleansing, closing, nightly, occupations, orders, product_sales, rep_sales, store_visits
 from tallyhouse.session import build_session
 from tallyhouse.sources import read_table
 
@@ -62,12 +64,14 @@ def _daily_run(args, spark, ds) -> None:
         store_visits.run_snapshot(store, t("daily_visits"), ds)
     elif args.job == "nightly":
         nightly.run_night(store, {name: t(name) for name in nightly.FACTS}, ds)
+    elif args.job == "close-month":
+        closing.close_month(store, {name: t(name) for name in closing.FEEDS}, ds)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("job", choices=["orders-summary", "product-sales-summary", "rep-region-summary",
-                                        "store-visits-snapshot", "nightly", "rep-report", "replay-orders", "reconcile-accounts",
+                                        "store-visits-snapshot", "nightly", "close-month", "clean-feeds", "rep-report", "replay-orders", "reconcile-accounts",
                                         "account-summary-csv", "top-occupations", "check-key", "check-reference",
                                         *STREAMS])
     parser.add_argument("--source", required=True, help="folder of <table>.parquet files, or a CSV feed")
@@ -88,8 +92,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(f"tallyhouse-{args.job}")
     if args.job in ("orders-summary", "product-sales-summary", "rep-region-summary", "store-visits-snapshot",
-                    "nightly", "rep-report"):
+                    "nightly", "close-month", "rep-report"):
         _daily(args, spark)
+    elif args.job == "clean-feeds":
+        names = {name for feed in cleansing.FEEDS for name in (feed.name, feed.dimension) if name}
+        cleansing.publish_clean_feeds(SummaryStore(spark, args.store), {name: read_table(spark, args.source, name) for name in names})
     elif args.job == "replay-orders":
         out = orders.replayed_summary(read_table(spark, args.source, "shop_orders"), args.first, args.last)
         out.write.mode("errorifexists").parquet(args.out)

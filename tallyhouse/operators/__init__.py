@@ -1,7 +1,7 @@
 """Operators: plain functions from DataFrames to DataFrames, built on built-in Spark expressions."""
 
 from tallyhouse.operators.aggregate import summarize, value_counts
-from tallyhouse.operators.calendar import every_month
+from tallyhouse.operators.calendar import every_day, every_month
 from tallyhouse.operators.checks import (
     exact_copies,
     key_violations,
@@ -9,11 +9,12 @@ from tallyhouse.operators.checks import (
     orphan_keys,
     orphans,
     rows_with_key_violations,
+    rows_with_keys,
     without_copies,
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import merge_additive
-from tallyhouse.operators.rank import most_frequent, shared_rank, top_k, top_k_per_group
+from tallyhouse.operators.rank import most_frequent, running_total, shared_rank, top_k, top_k_per_group
 from tallyhouse.operators.replay import (
     count_of,
     first_null_run,
@@ -27,6 +28,7 @@ from tallyhouse.operators.replay import (
 
 __all__ = [
     "count_of",
+    "every_day",
     "every_month",
     "exact_copies",
     "first_null_run",
@@ -42,7 +44,9 @@ __all__ = [
     "replay",
     "rows",
     "rows_with_key_violations",
+    "rows_with_keys",
     "run_deltas",
+    "running_total",
     "shared_rank",
     "sum_of",
     "summarize",

@@ -77,3 +77,23 @@ def shared_rank(df: DataFrame, groups: Sequence[str], value: str, rank_col: str
     same = [ranged[g].eqNullSafe(sizes[f"_{g}"]) for g in groups] + [ranged["_range"] == sizes["_own"]]
     ranked = ranged.withColumn("_place", place).join(sizes, same, "left")
     return ranked.select(*df.columns, F.when(F.col(value).isNotNull(), F.col("_place") + F.col("_above")).cast("bigint").alias(rank_col))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, place_col: str = "place", earlier_col: str = "earlier") -> DataFrame:
+    """Number the rows from 1 in ``order`` and add up ``value`` over all rows before each one (0 for the first).
+
+    ``order`` must tell all rows apart. The rows are dealt by ranges of it, so
+    no task sorts them all: a row's figures are those within its range plus
+    the totals of the ranges before.
+    """
+    dealt = written(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    # One row per range: few, however many rows are numbered.
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    numbered = dealt.withColumn("_place", F.row_number().over(within)).withColumn(
+        "_earlier", F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return numbered.join(totals, "_range").select(
+        *df.columns, (F.col("_place") + F.col("_rows_before")).alias(place_col), (F.col("_earlier") + F.col("_sum_before")).alias(earlier_col))

@@ -27,6 +27,7 @@ from tallyhouse.operators import (
     orphans,
     replay,
     rows,
+    running_total,
     shared_rank,
     sum_of,
     summarize,
@@ -35,7 +36,7 @@ from tallyhouse.operators import (
 from tallyhouse.operators.replay import RUN
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.plans.orders import FIRST_RUN, LAST_RUN, SPAN_END, SPAN_START
-from tallyhouse.session import workspace
+from tallyhouse.session import workspace, written
 from tallyhouse.sources import read_table
 
 PRODUCT_SALES_SUMMARY = TableSpec(
@@ -217,6 +218,28 @@ def _append_new_batch(store: SummaryStore, batch: DataFrame, products: DataFrame
     store.append(PRODUCT_SALES, flagged.where(F.col("reason").isNull()).drop("reason"), batch_id=batch_id, check_key=False)
 
 
+def range_review(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its all-time revenue, its place by revenue and its class: A, B or C.
+
+    Returns reduce a product's revenue. Class A are the best sellers that bring
+    in the first 80% of all revenue, B those up to 95%, C the long tail.
+    Products without revenue, or without a price, have no place.
+    """
+    per_product = summarize(sales.where(F.col("product_id").isNotNull()), ["product_id"], {
+        "quantity": F.sum("quantity"), "last_sold": F.max(F.when(F.col("quantity") > 0, F.col("sale_date")))})
+    revenue = (F.coalesce("quantity", F.lit(0)) * F.col("price")).cast(MONEY)
+    review = written(products.withColumnRenamed("id", "product_id").join(per_product, "product_id", "left").select(
+        "product_id", "name", "last_sold", revenue.alias("revenue")), "product-revenue")
+    selling = review.where(F.col("revenue") > 0).select("product_id", "revenue")
+    whole = F.lit(selling.agg(F.sum("revenue")).first()[0]).cast("decimal(38,2)")
+    earlier = F.col("earlier").cast("decimal(38,2)")
+    placed = running_total(selling, [F.desc("revenue"), F.asc("product_id")], "revenue").select(
+        "product_id", F.col("place").cast("bigint").alias("place"),
+        ((earlier + F.col("revenue")).cast("double") / whole.cast("double")).alias("revenue_share"),
+        F.when(earlier * 100 < whole * 80, "A").when(earlier * 100 < whole * 95, "B").otherwise("C").alias("abc_class"))
+    return review.join(placed, "product_id", "left")
+
+
 # -- jobs over a folder of source tables ------------------------------------
 
 def window_delta_job(spark: SparkSession, source_dir: str, ds=LAST_RUN) -> DataFrame:
@@ -285,6 +308,10 @@ def monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_revenue(*_tables(spark, source_dir))
 
 
+def range_review_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return range_review(*_tables(spark, source_dir))
+
+
 # -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 # Used by the tests to check the jobs above on whole tables.
 
@@ -368,3 +395,17 @@ FROM (SELECT date_trunc('month', s.sale_date)::DATE AS month, s.product_id, p.na
              CAST(SUM(s.quantity * p.price) AS DECIMAL(18,2)) AS revenue
       FROM product_sales s JOIN products p ON p.id = s.product_id WHERE s.sale_date IS NOT NULL GROUP BY ALL) m
 """
+
+RANGE_REVIEW_SQL = """
+WITH review AS (
+    SELECT p.id AS product_id, p.name, MAX(s.sale_date) FILTER (s.quantity > 0) AS last_sold,
+           CAST(COALESCE(SUM(s.quantity), 0) * p.price AS DECIMAL(18,2)) AS revenue
+    FROM products p LEFT JOIN product_sales s ON s.product_id = p.id GROUP BY p.id, p.name, p.price),
+placed AS (
+    SELECT product_id, revenue, ROW_NUMBER() OVER best AS place, SUM(revenue) OVER best AS so_far, SUM(revenue) OVER () AS whole
+    FROM review WHERE revenue > 0 WINDOW best AS (ORDER BY revenue DESC, product_id))
+SELECT r.*, p.place, p.so_far::DOUBLE / p.whole::DOUBLE AS revenue_share,
+       CASE WHEN (p.so_far - p.revenue) * 100 < p.whole * 80 THEN 'A' WHEN (p.so_far - p.revenue) * 100 < p.whole * 95 THEN 'B'
+            WHEN p.place IS NOT NULL THEN 'C' END AS abc_class
+FROM review r LEFT JOIN placed p ON p.product_id = r.product_id
+"""

@@ -14,15 +14,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SummaryStore, TableSpec
 from tallyhouse.functions import as_date, loaded_before_run, on_date, run_dates
-from tallyhouse.operators import rows, run_deltas, sum_of, summarize, top_k_per_group
+from tallyhouse.operators import every_day, rows, run_deltas, sum_of, summarize, top_k_per_group
 from tallyhouse.operators.replay import RUN
 from tallyhouse.plans.orders import LAST_RUN, SPAN_END, SPAN_START
-from tallyhouse.session import workspace
+from tallyhouse.session import workspace, written
 from tallyhouse.sources import read_table
 
 STORE_VISITS_SUMMARY = TableSpec(
@@ -173,6 +173,22 @@ def overflow_check(visits: DataFrame, limit: int = INT32_MAX) -> DataFrame:
     return per_day.where((F.col("total_visits") > limit) | (F.col("store_visitor_count") > limit))
 
 
+def visitor_norms(visits: DataFrame, weeks: int = 8) -> DataFrame:
+    """Each store's visitors per day beside what it usually sees on that weekday.
+
+    Days run without gaps from a store's first reading, so a counter that has
+    fallen silent shows as days without visits. The usual number is the median
+    of the same weekday in the ``weeks`` weeks before; the day itself has no say.
+    """
+    days = every_day(written(daily_visits_per_store(visits), "store-days"), ["store_id"], "visit_date")
+    # Without gaps, the rows before a day on its weekday are the weeks before it.
+    weeks_before = Window.partitionBy("store_id", F.weekday("visit_date")).orderBy("visit_date").rowsBetween(-weeks, -1)
+    return days.select(
+        "store_id", "visit_date", F.coalesce("total_visits", F.lit(0)).alias("total_visits"), "store_visitor_count",
+        F.count("store_visitor_count").over(weeks_before).cast("int").alias("n_compared"),
+        F.percentile("store_visitor_count", F.lit(0.5)).over(weeks_before).alias("usual_visitors"))
+
+
 # -- jobs over a folder of source tables ------------------------------------
 
 def snapshot_job(spark: SparkSession, source_dir: str, ds=LAST_RUN, root: str | None = None,
@@ -219,6 +235,10 @@ def top_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_stores(_visits(spark, source_dir))
 
 
+def visitor_norms_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitor_norms(_visits(spark, source_dir))
+
+
 def null_store_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_store_check(_visits(spark, source_dir))
 
@@ -284,3 +304,14 @@ FROM (SELECT *, epoch(loaded_at) < epoch(CAST(visit_date + 1 AS TIMESTAMP)) AS s
       WHERE store_id IS NOT NULL AND visit_date IS NOT NULL) v
 GROUP BY visit_date, store_id
 """
+
+VISITOR_NORMS_SQL = """
+WITH per_day AS (""" + DAILY_VISITS_SQL + """),
+days AS (SELECT store_id, CAST(UNNEST(generate_series(MIN(visit_date), (SELECT MAX(visit_date) FROM per_day), INTERVAL 1 DAY)) AS DATE) AS visit_date
+         FROM per_day GROUP BY store_id),
+usual AS (SELECT d.store_id, d.visit_date, COUNT(p.store_visitor_count)::INTEGER AS n_compared, MEDIAN(p.store_visitor_count)::DOUBLE AS usual_visitors
+          FROM days d LEFT JOIN per_day p ON p.store_id = d.store_id AND p.visit_date BETWEEN d.visit_date - 56 AND d.visit_date - 7
+               AND (d.visit_date - p.visit_date) % 7 = 0 GROUP BY ALL)
+SELECT u.store_id, u.visit_date, COALESCE(p.total_visits, 0) AS total_visits, p.store_visitor_count, u.n_compared, u.usual_visitors
+FROM usual u LEFT JOIN per_day p ON p.store_id = u.store_id AND p.visit_date = u.visit_date
+"""

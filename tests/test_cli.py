@@ -75,3 +75,13 @@ def test_a_night_and_a_reconciliation(spark, data_dir, tmp_path):
     assert [r["change"] for r in spark.read.parquet(f"{tmp_path}/changes").collect()] == ["added"]
     assert main(["nightly", "--source", f"{data_dir}/odd", "--store", f"{tmp_path}/store", "--ds", "2023-05-04"]) == 0
     assert SummaryStore(spark, f"{tmp_path}/store").read("nightly_report").count() == 4
+
+
+def test_close_a_month_and_clean_the_feeds(spark, data_dir, tmp_path):
+    root = f"{tmp_path}/store"
+    for _ in range(2):
+        assert main(["close-month", "--source", f"{data_dir}/odd", "--store", root, "--ds", "2023-04-01"]) == 0
+    assert main(["clean-feeds", "--source", f"{data_dir}/odd", "--store", root]) == 0
+    store = SummaryStore(spark, root)
+    assert store.history("sales_close").where("batch_id is not null").count() == 1
+    assert store.read("cleansing_report").count() == 4
