@@ -6,6 +6,11 @@ form a chain, and the hashes of all chains are the text's fingerprint. Changing
 a passage changes only the chains near it, so the share of common chains
 (Jaccard) tells how much two texts have in common.
 
+Names, lists and other languages can go on for long without a common word. The
+words that no chain reaches are therefore parted at words whose hash falls in a
+fixed class, and each part counts as a signature too: every word of a text has
+a say in its fingerprint.
+
 Everything here is a column expression, so it runs inside Spark's own engine.
 """
 
@@ -24,8 +29,8 @@ ANCHORS = {
     "es": "el los las y se del con una su para al lo como más pero sus o este ha".split(),
 }
 _ANCHOR = " (?:" + "|".join(sorted({word for words in ANCHORS.values() for word in words})) + ")(?= |$)"
-#: Anchors looked past for the words of one chain.
-_REACH = 8
+#: One word in so many parts the words that no chain reaches.
+_PART_WORDS = 4
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,19 +44,27 @@ def spot_signatures(text: Column, chain: int = 3) -> Column:
     The start of a text counts as an anchor too, so short texts have a
     signature. Case, marks and white space make no difference, except in texts
     without any content word, which are hashed as they are. Null and empty
-    texts have no signature. The whole text is read.
+    texts have no signature. Every content word is part of a signature.
     """
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Punct}]+", " ")))
 
     def hashed(c: Column) -> Column:
         return F.pmod(F.xxhash64(c), F.lit(2 ** 40))
 
-    def chains(between: Column) -> Column:  # one stretch of content words behind each anchor
-        found = F.transform(between, lambda _, i: F.substring_index(F.ltrim(F.array_join(F.slice(between, i + 1, _REACH), "")), " ", chain))
+    def parts(stretch: Column) -> Column:  # the words behind the chain, parted
+        words = F.split(stretch, " ")  # the first is empty: a stretch starts with a space
+        marked = F.transform(F.slice(words, chain + 2, F.greatest(F.size(words), F.lit(1))), lambda word: F.when(
+            F.pmod(F.xxhash64(word), F.lit(_PART_WORDS)) == 0, F.concat(F.lit("\n"), word)).otherwise(word))
+        return F.split(F.array_join(marked, " "), " ?\n")
+
+    def signatures(stretches: Column) -> Column:  # the content words behind each anchor, where there are any
+        chains = F.transform(stretches, lambda _, i: F.substring_index(F.ltrim(F.array_join(F.slice(stretches, i + 1, chain), "")), " ", chain))
+        found = F.concat(chains, F.flatten(F.transform(stretches, parts)))
         return F.array_distinct(F.transform(F.filter(found, lambda c: c != ""), hashed))
 
     bare = F.when(F.length(text) > 0, F.array(hashed(text))).otherwise(F.array().cast("array<bigint>"))
-    return _once(_once(F.split(plain, _ANCHOR), chains), lambda found: F.when(F.size(found) > 0, found).otherwise(bare))
+    filled = F.filter(F.split(plain, _ANCHOR), lambda stretch: stretch != "")
+    return _once(_once(filled, signatures), lambda found: F.when(F.size(found) > 0, found).otherwise(bare))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -143,6 +143,19 @@ def test_fingerprints(spark):
     assert near[0] == 1.0 and near[6] == 0.0 and near[7] == 1.0 and 0.5 < near[8] < 1
 
 
+def test_every_word_counts_in_the_fingerprint(spark):
+    rnd = random.Random(6)
+    plain = [f"w{rnd.randrange(10 ** 6)}" for _ in range(60)]  # no word of it is an anchor
+    mixed = [rnd.choice(["the", "of", "and", w]) for w in plain]
+    texts = [" ".join(["edited" if i == at else w for i, w in enumerate(words)]) for words in (plain, mixed)
+             for at in (None, *[i for i, w in enumerate(words) if w not in ("the", "of", "and")])]
+    docs = table(spark, texts).select("doc_id", spot_signatures(F.col("text")).alias("s"))
+    first = docs.where("doc_id = 0").select(F.col("s").alias("whole"))
+    assert docs.select(fingerprint(F.col("s"))).distinct().count() == len(texts)
+    near = docs.where("doc_id between 1 and 60").join(first).select(likeness(F.col("s"), F.col("whole"))).toPandas().iloc[:, 0]
+    assert near.max() < 1 and near.min() > 0.5
+
+
 def test_stray_quotes_in_tags_hide_no_text():
     assert page_text("<p title=it's>Hello, this text isn't lost</p><p>end") == "Hello, this text isn't lost\n\nend"
     assert page_text('<div class="a"">first paragraph</div><p>he said "yes" and left</p>') == 'first paragraph\n\nhe said "yes" and left'
