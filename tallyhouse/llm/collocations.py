@@ -33,6 +33,8 @@ _KINDS[list(_WHITE)], _KINDS[list(_MARKS)] = 1, 2
 _TO_SPACES = bytes(32 if kind else c for c, kind in enumerate(_KINDS))
 _BATCH_BYTES = 4 << 20
 _PART = 1 << 16
+#: Places of the filter that a task packs up at once.
+_STRETCH = 64 * _PART
 #: A task adds up the counts of this many different runs before it passes them on.
 _ROWS_HELD = 300_000
 _RUN = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -100,10 +102,12 @@ def frequency_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
             for hashes, whole in words.runs():
                 places, n = np.unique(hashes[whole] >> np.uint64(64 - bits), return_counts=True)
                 seen[places] = np.minimum(seen[places] + n, least)
-        places = np.flatnonzero(seen)
-        parts, starts = np.unique(places // _PART, return_index=True)
-        own = np.split(places, starts[1:])[:len(parts)]
-        yield pd.DataFrame({"part": parts, "places": [(p % _PART).astype(np.uint16).tobytes() for p in own], "counts": [seen[p].tobytes() for p in own]})
+        for start in range(0, len(seen), _STRETCH):
+            places = np.flatnonzero(seen[start:start + _STRETCH]) + start
+            if len(places):
+                parts, starts = np.unique(places // _PART, return_index=True)
+                own = np.split(places, starts[1:])
+                yield pd.DataFrame({"part": parts, "places": [(p % _PART).astype(np.uint16).tobytes() for p in own], "counts": [seen[p].tobytes() for p in own]})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}
