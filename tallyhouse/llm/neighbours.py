@@ -8,7 +8,9 @@ candidates; those are ranked by their exact cosine.
 
 The indexed rows are dealt at random into blocks of bounded size, each with a
 forest of its own, and every query visits every block. No block depends on
-how the vectors cluster, so a vector repeated a million times skews nothing.
+how the vectors cluster. Of a vector repeated a million times only the smallest
+keys can be among the nearest, so the others are not indexed: they would fill a
+search with candidates of one kind.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tables import settled
 from tallyhouse.sources import read_table
 
 _BITS = 64
@@ -79,8 +82,8 @@ def nearest_neighbours(
     scores go to the smaller key. A query never finds the row with its own key,
     and gets fewer than ``k`` rows only where the index holds no more. In each
     block a query climbs until the trees together have met ``meets_per_row``
-    times the block's rows, copies counted: more finds more true neighbours and
-    costs more time. Vectors that are null, zero or hold a null or non-finite
+    times the block's rows, each once per tree: more finds more true neighbours
+    and costs more time. Repeated rows count once. Vectors that are null, zero or hold a null or non-finite
     component take no part, nor do null keys; vectors of another length than
     the query's are not compared with it.
     """
@@ -90,7 +93,9 @@ def nearest_neighbours(
         return (rows.select(F.col(key).cast("long").alias("id"), doubles.alias("vector"))
                 .where(F.col("id").isNotNull() & finite & F.exists(F.col("vector"), lambda x: x != 0)))
 
-    indexed = usable(index)
+    # Equal vectors are equally near: k of them, and one more in case the query is among them, fill every place.
+    smallest = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    indexed = settled(usable(index).withColumn("copy", smallest).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     blocks = max(1, -(-indexed.count() // block_rows))
     dealt = indexed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("asks", F.lit(False))
     asked = usable(queries).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("asks", F.lit(True))
@@ -98,7 +103,7 @@ def nearest_neighbours(
     def search(block: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
         for _, same_length in block.groupby(block["vector"].map(len)):
-            rows, asking = same_length[~same_length["asks"]], same_length[same_length["asks"]]
+            rows, asking = (kind.drop_duplicates("id") for kind in (same_length[~same_length["asks"]], same_length[same_length["asks"]]))
             if rows.empty or asking.empty:
                 continue
             vectors, wanted = np.stack(rows["vector"].to_numpy()), np.stack(asking["vector"].to_numpy())

@@ -72,6 +72,24 @@ def test_neighbours_find_nearly_all_true_ones(spark):
     assert np.mean([len(true[q] & set(got[q])) / 5 for q in true]) >= 0.9
 
 
+def test_copies_do_not_crowd_out_true_neighbours(spark):
+    rnd = np.random.default_rng(9)
+    vectors = rnd.standard_normal((900, 24))
+    vectors[::3] = vectors[0] + 0.0  # a third of the rows are one vector, near to all queries
+    vectors[1::30] += 0.3 * vectors[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries = rows.where("vec_id % 30 = 1 or vec_id = 3")
+    got = defaultdict(list)
+    for r in nearest_neighbours(rows.unionByName(rows.where("vec_id < 40")), queries.unionByName(queries), block_rows=512).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    assert got.pop(3) == [0, 6, 9, 12, 15]
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    ids = np.arange(900)
+    true = {q: np.lexsort((ids, np.where(ids == q, 2, -(unit @ unit[q]).round(12))))[:5] for q in range(1, 900, 30)}
+    assert got.keys() == true.keys() and all(len(set(found)) == 5 for found in got.values())
+    assert np.mean([len(set(true[q]) & set(got[q])) / 5 for q in true]) >= 0.9
+
+
 def test_pieces_restore_every_text(spark):
     vocabulary = default_vocabulary()
     texts = ODD + ["def f(x):\n\treturn  x", "word " * 5000]
