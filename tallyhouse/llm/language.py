@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.memory import released
+from tallyhouse.llm.memory import one_model, released
 from tallyhouse.sources import read_table
 
 UNDETERMINED = "und"
@@ -30,6 +29,8 @@ _HAS_ASCII_LETTER = frozenset(range(97, 123))
 _BLOCK = 512
 #: So many blocks are parsed at once, which bounds a worker's memory however long the texts are.
 _SIDE_BY_SIDE = 8192
+#: So many texts are folded to letters at once, for the same reason.
+_TEXTS_AT_ONCE = 1024
 
 Samples = tuple[tuple[str, bytes], ...]
 
@@ -109,7 +110,7 @@ class PhraseCounter:
         return phrases * self.bits
 
 
-@lru_cache(maxsize=1)
+@one_model
 def _counters(samples: Samples) -> list[PhraseCounter]:
     return [PhraseCounter(sample) for _, sample in samples]
 
@@ -172,18 +173,22 @@ def identify_language(docs: DataFrame, samples: Samples, text: str = "text") ->
     """
     names = np.array([name for name, _ in samples] + [UNDETERMINED], dtype=object)
 
-    @F.pandas_udf("lang_pred string, score double")
+    def best_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        best, score = np.full(len(texts), len(samples)), np.zeros(len(texts))
+        readable = np.flatnonzero([bool(t) for t in texts])
+        if len(readable) and samples:
+            bits = code_lengths([texts[i] for i in readable], samples)
+            best[readable] = bits.argmin(axis=1)
+            score[readable] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        return names[best], score
+
+    @F.arrow_udf("lang_pred string, score double")
     @released
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [letters(t) for t in batch]
-            best, score = np.full(len(texts), len(samples)), np.zeros(len(texts))
-            readable = np.flatnonzero([bool(t) for t in texts])
-            if len(readable) and samples:
-                bits = code_lengths([texts[i] for i in readable], samples)
-                best[readable] = bits.argmin(axis=1)
-                score[readable] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+            parts = [best_of([letters(t) for t in batch.slice(first, _TEXTS_AT_ONCE).to_pylist()]) for first in range(0, len(batch), _TEXTS_AT_ONCE)]
+            found = [np.concatenate(column) for column in zip(*parts, strict=True)] or [names[:0], np.zeros(0)]
+            yield pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())], ["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "_language")]
     return docs.withColumn("_language", predict(F.col(text))).select(*rest, "_language.*")

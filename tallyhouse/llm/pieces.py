@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.llm.memory import released
+from tallyhouse.llm.memory import one_model, released
 from tallyhouse.sources import read_table
 
 #: Stands for a space in model files.
@@ -198,7 +198,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids)
 
 
-@lru_cache(maxsize=1)
+@one_model
 def _shared(pieces: tuple, byte_ids: tuple) -> Vocabulary:
     """One vocabulary per worker process, with its automaton and remembered words."""
     return Vocabulary(pieces, byte_ids)
