@@ -19,38 +19,49 @@ FEEDS = {"regions": None, "sales_reps": None, "products": None, "product_sales":
          "daily_visits": None, "trans": None, "principals": "\\N"}
 
 
+#: A task folds about this many values at once, which bounds its memory.
+VALUES_PER_TASK = 2_000_000
+
+
 def column_quality(df: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Per column: rows, missing values, different values as stored and folded, and untidy ones.
 
-    One scan: rows become (column, value) pairs, which are folded to their
-    different values per task before anything is shuffled, so a value that
-    half of all rows share costs no more than a rare one. Folded values have
-    no spaces at their ends and no upper case; untidy is text that is empty
-    or has such spaces. Values other than text are compared as they are.
+    Rows become (column, value) pairs, which are folded to their different
+    values per task before they are shuffled, so a value that half of all rows
+    share costs no more than a rare one. Large tables are first dealt out
+    evenly, since a task holds all values of a column that never repeats.
+    Folded values have no spaces at their ends and no upper case; untidy is
+    text that is empty or has such spaces. Values other than text are compared
+    as they are.
     """
     def value(field) -> F.Column:
         # The text of an instant can repeat when clocks are put back.
         return F.unix_micros(field.name) if isinstance(field.dataType, TimestampType) else F.col(f"`{field.name}`")
 
     fields = df.schema.fields
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-                               value(f).cast("string").alias("value")) for f in fields])
-    values = df.select(F.explode(pairs).alias("p")).groupBy("p.column_name", "p.is_text", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    tasks = -(-df.count() * len(fields) // VALUES_PER_TASK)
+    if tasks > 1:
+        df = df.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row").drop("_row")
+    pairs = F.array(*[F.struct(F.lit(i).alias("at"), value(f).cast("string").alias("value")) for i, f in enumerate(fields)])
+    values = df.select(F.explode(pairs).alias("p")).groupBy("p.at", "p.value").agg(F.count(F.lit(1)).alias("n"))
     # Each column has its row even if the table has none.
-    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f.name) for f in fields])).alias("column_name"), F.lit(False).alias("is_text"),
-                                            F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    names = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("at"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    is_text = F.array(*[F.lit(isinstance(f.dataType, StringType)) for f in fields])[F.col("at")]
     missing = F.col("value").isNull() | F.coalesce(F.col("value") == F.lit(missing_text), F.lit(False))
-    untidy = F.col("is_text") & ((F.col("value") == "") | F.col("value").startswith(" ") | F.col("value").endswith(" "))
-    folded = F.when(F.col("is_text"), F.lower(F.trim("value"))).otherwise(F.col("value"))
-    per_folded = values.unionByName(names).groupBy("column_name", missing.alias("missing"), F.when(~missing, folded).alias("folded")).agg(
+    untidy = is_text & ((F.col("value") == "") | F.col("value").startswith(" ") | F.col("value").endswith(" "))
+    # Only text can fold, so other columns need no second look at each value.
+    per_folded = values.unionByName(names).groupBy("at", missing.alias("missing"), F.when(~missing & is_text, F.lower(F.trim("value"))).alias("folded")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"), F.sum(F.when(untidy, F.col("n")).otherwise(0)).alias("untidy"))
 
     def present(c: str) -> F.Column:
         return F.sum(F.when(F.col("missing"), 0).otherwise(F.col(c)))
 
-    return per_folded.groupBy("column_name").agg(
+    measured = per_folded.groupBy("at").agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("n_missing"), present("values").alias("n_distinct"),
-        F.count(F.when(~F.col("missing"), 1)).alias("n_folded"), present("untidy").alias("n_untidy"))
+        F.count(F.when(~F.col("missing"), 1)).alias("n_texts"), present("untidy").alias("n_untidy"))
+    name = F.array(*[F.lit(f.name) for f in fields])[F.col("at")]
+    return measured.select(name.alias("column_name"), "n_rows", "n_missing", "n_distinct",
+                           F.when(is_text, F.col("n_texts")).otherwise(F.col("n_distinct")).alias("n_folded"), "n_untidy")
 
 
 def delay_profile(df: DataFrame, date_col: str, loaded_col: str = "loaded_at") -> DataFrame:

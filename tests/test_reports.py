@@ -63,6 +63,14 @@ def test_column_quality(spark):
     assert sorted(map(tuple, feeds.column_quality(rows.limit(0)).collect())) == [("n", 0, 0, 0, 0, 0), ("t", 0, 0, 0, 0, 0)]
 
 
+def test_column_quality_deals_out_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "VALUES_PER_TASK", 50)
+    rows = spark.range(0, 100, 1, 1).select("id", F.concat(F.lit("A "), F.col("id") % 3).alias("t"))
+    quality = feeds.column_quality(rows)
+    assert sorted(map(tuple, quality.collect())) == [("id", 100, 0, 100, 100, 0), ("t", 100, 0, 3, 3, 0)]
+    assert "RepartitionByExpression" in quality._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_delays_rise_to_one(spark):
     rows = spark.createDataFrame([("2023-01-02", "2023-01-01 23:00:00"), ("2023-01-02", "2023-01-02 00:00:00"), ("2023-01-02", "2023-01-02 23:59:59"),
                                   ("2023-01-02", "2023-01-12 00:00:00"), (None, "2023-01-02 00:00:00")], "d string, t string")
