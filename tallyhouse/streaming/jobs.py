@@ -128,6 +128,18 @@ def store_day_visits(spark: SparkSession, source: str, schema: StructType, root:
                 max_files_per_trigger, merge=merge)
 
 
+def counts_and_first(batch: DataFrame) -> DataFrame:
+    """Rows per category and the first arrival of each.
+
+    Rows are counted per file first: there the first one is a plain number, so
+    memory follows the number of categories. Positions of several parts would
+    have to be sorted with all rows.
+    """
+    per_file = batch.groupBy("category", "_arrived", "_file").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_row"))
+    seen = F.struct(F.col("_arrived").alias("arrived"), F.col("_file").alias("file"), F.col("_row").alias("row"))
+    return per_file.groupBy(F.col("category").alias("occupation")).agg(F.sum("n").alias("count"), F.min(seen).alias("first_seen"))
+
+
 def top_occupations(spark: SparkSession, source: str, schema: StructType, root: str, report_path: str,
                     k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counts per category with each value's first arrival; a fresh top-k CSV report after each batch.
@@ -140,11 +152,6 @@ def top_occupations(spark: SparkSession, source: str, schema: StructType, root:
     report, and the function returns it. A batch replayed after a crash
     writes a fresh folder, so a half-written one is never published.
     """
-    def delta(batch: DataFrame) -> DataFrame:
-        seen = F.struct(F.col("_arrived").alias("arrived"), F.col("_file").alias("file"), F.col("_row").alias("row"))
-        return batch.groupBy(F.col("category").alias("occupation")).agg(
-            F.count(F.lit(1)).alias("count"), F.min(seen).alias("first_seen"))
-
     def report(store: SummaryStore, key: str) -> None:
         order = [F.col("count").desc(), F.col("first_seen").asc()]
         best = store.read(OCCUPATION_STATE.name).orderBy(*order).limit(k)
@@ -156,6 +163,6 @@ def top_occupations(spark: SparkSession, source: str, schema: StructType, root:
     store = SummaryStore(spark, root)
     stream = file_stream(spark, source, schema, max_files_per_trigger).select(
         "category", F.col("_metadata.file_modification_time").alias("_arrived"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    maintain_summary(stream, store, OCCUPATION_STATE, delta, f"{root}/_checkpoints/{OCCUPATION_STATE.name}",
+    maintain_summary(stream, store, OCCUPATION_STATE, counts_and_first, f"{root}/_checkpoints/{OCCUPATION_STATE.name}",
                      merge=merge_counts_and_first, after_batch=report)
     return read_report(spark, store.read(REPORT_LOCATION.name).first()["folder"])

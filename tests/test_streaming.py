@@ -102,3 +102,14 @@ def test_two_streams_into_one_summary_count_every_row(spark, store):
         maintain_summary(file_stream(spark, f"{root}/{name}", _orders(spark, 0, 1).schema), store, ORDERS_SUMMARY,
                          daily_totals, f"{root}/checkpoint-{name}")
     assert store.read("orders_summary").agg(F.sum("total_orders")).first()[0] == 200
+
+
+def test_occupations_are_counted_without_sorting_rows(spark):
+    rows = spark.createDataFrame([("actor", 2, "b", 0), ("actor", 1, "z", 7), ("actor", 1, "z", 5), ("writer", 1, "a", 1)],
+                                 "category string, seconds long, _file string, _row long")
+    counted = jobs.counts_and_first(rows.withColumn("_arrived", F.timestamp_seconds("seconds")))
+    assert sorted((r["occupation"], r["count"], r["first_seen"]["file"], r["first_seen"]["row"]) for r in counted.collect()) == [
+        ("actor", 3, "z", 5), ("writer", 1, "a", 1)]
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    aggregates = [line.split("Aggregate(")[0].split()[-1].lstrip("+-:") for line in plan.splitlines() if "Aggregate(" in line]
+    assert aggregates[-1] == "Hash"  # the one that reads the rows
