@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 
 import ahocorasick
 import numpy as np
@@ -119,6 +119,15 @@ class Vocabulary:
         alone = "".join(c for c in "\n\t\r" if c not in letters)
         return re.compile(f" +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else ""))
 
+    @cached_property
+    def marks(self) -> str:
+        """The full stop and every character that pieces join to it, directly or over others; none if a letter is among them."""
+        together = [set(piece) - {" "} for piece in self.ids]
+        found = {"."}
+        while more := {c for chars in together if not found.isdisjoint(chars) for c in chars} - found:
+            found |= more
+        return "" if any(map(str.isalpha, found)) else "".join(sorted(found))
+
     @cached_property
     def strings(self) -> dict[int, bytes]:
         """What each id stands for, as UTF-8."""
@@ -135,22 +144,24 @@ class Vocabulary:
         A row of pieces is what merging leaves exactly if each two neighbours
         stay apart, so every place has one last piece before it.
         """
+        apart, known = self.stay_apart, self.ids
         last = [""] * (len(word) + 1)
         for at, part in self.automaton.iter(word):
-            if not last[at + 1]:
-                before = last[at + 1 - len(part)]
-                if not before or self.stay_apart(before, part):
-                    last[at + 1] = part
+            end = at + 1
+            if not last[end]:
+                before = last[end - len(part)]
+                if not before or apart(before, part):
+                    last[end] = part
         ids: list[int] = []
         end = len(word)
         while end:
             part = last[end] or word[end - 1]
-            if part in self.ids:
-                ids.append(self.ids[part])
+            if part in known:
+                ids.append(known[part])
             else:
-                ids.extend(self.byte_ids[b] for b in reversed(part.encode()))
+                ids.extend([self.byte_ids[b] for b in reversed(part.encode())])
             end -= len(part)
-        return tuple(reversed(ids))
+        return tuple(ids[::-1])
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text, which gets a space in front; null and empty texts have none."""
@@ -158,8 +169,11 @@ class Vocabulary:
 
     def decode(self, ids: Iterable[int] | None) -> str:
         """The text that ``encode`` got; ids outside the vocabulary are left out."""
-        known = self.strings
-        return b"".join([known.get(i, b"") for i in (() if ids is None else ids)])[1:].decode("utf-8", "replace")
+        if ids is None:
+            return ""
+        # Plain numbers are looked up faster than those of an array.
+        numbers = ids.tolist() if isinstance(ids, np.ndarray) else ids
+        return b"".join(map(self.strings.get, numbers, repeat(b"")))[1:].decode("utf-8", "replace")
 
 
 class Cuts(dict):
@@ -172,7 +186,11 @@ class Cuts(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.vocabulary.cut(word)
+        bare = word.rstrip(self.vocabulary.marks)
+        if bare and bare != word and bare[-1] != " ":  # no piece reaches from a word into the marks behind it
+            ids = self[bare] + self[word[len(bare):]]
+        else:
+            ids = self.vocabulary.cut(word)
         if len(self) < self.KEPT:
             self[word] = ids
         return ids

@@ -17,7 +17,7 @@ from tallyhouse.llm.html import extract_text, page_text
 from tallyhouse.llm.language import identify_language, sample_languages
 from tallyhouse.llm.mixture import mix_sources, repeat_documents, source_targets, word_count
 from tallyhouse.llm.neighbours import nearest_neighbours
-from tallyhouse.llm.pieces import decode_pieces, default_vocabulary, encode_pieces
+from tallyhouse.llm.pieces import Vocabulary, decode_pieces, default_vocabulary, encode_pieces
 from tallyhouse.llm.shards import assign_shards, even_tree, shard_slots
 from tallyhouse.llm.shingle_join import join_similar
 from tallyhouse.llm.spots import fingerprint, likeness, spot_signatures
@@ -107,6 +107,22 @@ def test_pieces_are_those_of_the_model():
         assert vocabulary.encode(text) == model.encode(text)
 
 
+def test_marks_behind_a_word_do_not_have_it_cut_again(monkeypatch):
+    vocabulary, cut = default_vocabulary(), []
+    plain = Vocabulary.cut
+    monkeypatch.setattr(Vocabulary, "cut", lambda self, word: cut.append(word) or plain(self, word))
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for text in ["governmental", "governmental.", "governmental...", 'governmental."', "governmental?!", "x². .", " ... .\"x\"), 3.5", "it's ''."]:
+        assert vocabulary.encode(text) == model.encode(text)
+    assert [word for word in cut if "governmental" in word] == [" governmental"]
+
+
+def test_words_are_cut_whole_where_pieces_join_letters_to_marks():
+    pieces = tuple((piece, i, -float(i)) for i, piece in enumerate(["b.", "a", "b", ".", " "]))
+    vocabulary = Vocabulary(pieces, tuple(range(100, 356)))
+    assert vocabulary.encode("ab.") == [4, 1, 0]
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * (i % 9), None, s, 0, "x") for i, s in enumerate(["a"] * 300 + ["b"] * 60 + ["c"] * 20 + [None] * 40)]
     docs = spark.createDataFrame(rows, DOCS)
